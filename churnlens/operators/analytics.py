@@ -372,9 +372,10 @@ def account_segments(account_tbl: DataFrame, keep: list[str] | None = None) -> D
     Position r (1..n) orders by value then account id; the bucket is
     ``max(1, ceil(3(r-1)/(n-1)))``, so n tied rows split as evenly as the formula allows.
     """
-    keep = keep or []
+    sources = [src for _, src in SEGMENT_SOURCES]
+    keep = [c for c in (keep or []) if c not in sources and c != "account_id"]
     n = account_tbl.count()
-    df = account_tbl.select("account_id", *[src for _, src in SEGMENT_SOURCES], *keep)
+    df = account_tbl.select("account_id", *sources, *keep)
     for label_col, src in SEGMENT_SOURCES:
         df = global_position(df, [F.col(src).asc(), F.col("account_id").asc()], "_r")
         if n <= 1:
@@ -385,7 +386,7 @@ def account_segments(account_tbl: DataFrame, keep: list[str] | None = None) -> D
             label_col,
             F.when(bucket == 1, "Low").when(bucket == 2, "Medium").otherwise("High"),
         ).drop("_r")
-    return df.select("account_id", *[c for c, _ in SEGMENT_SOURCES], *keep)
+    return df.select("account_id", *[c for c, _ in SEGMENT_SOURCES], *keep, *sources)
 
 
 def churn_by_segment(segmented: DataFrame) -> DataFrame:
