@@ -20,9 +20,11 @@ FALSE_TOKENS = ("0", "false", "no", "n")
 
 # A plain decimal number: optional sign, digits, optional fraction.  No exponent, no commas.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Unicode-aware whitespace, so no-break spaces count as padding.
-_BLANK = r"(?U)^\s*$"
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Characters treated as padding: the Unicode whitespace set, so no-break spaces count too.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 _ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 _MDY_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
@@ -31,9 +33,9 @@ _COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
 _EPOCH_SECONDS = r"^[0-9]{10}$"
 _EPOCH_MILLIS = r"^[0-9]{13}$"
 # Date followed by whitespace and H:mm or H:mm:ss.
-_TIME = r"(?U)\s+([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?$"
-_ISO_DATETIME = r"(?U)^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME[4:]
-_MDY_DATETIME = r"(?U)^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME[4:]
+_TIME = r"\s+[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"
+_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME
+_MDY_DATETIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME
 
 SERIAL_ORIGIN = "1899-12-30"  # day zero of spreadsheet serial dates
 SERIAL_MIN, SERIAL_MAX = 20000, 60000  # numbers in this range are read as serial days
@@ -51,10 +53,15 @@ def strict_text(c) -> Column:
     return F.nullif(F.trim(_col(c)), F.lit(""))
 
 
+def strip_whitespace(c) -> Column:
+    """Remove leading and trailing whitespace (Unicode-aware, no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
+
+
 def is_missing(c) -> Column:
     """True for null, empty, all-whitespace or a whole-value null token."""
     c = _col(c)
-    return c.isNull() | c.rlike(_BLANK) | c.isin(*NULL_TOKENS)
+    return c.isNull() | (strip_whitespace(c) == "") | c.isin(*NULL_TOKENS)
 
 
 def lenient_text(c) -> Column:
@@ -69,13 +76,12 @@ def normalized(c) -> Column:
     Applied before lenient date and flag parsing, where exports write ``20240131.0``
     or ``1.0``.
     """
-    stripped = F.regexp_replace(_col(c), _EDGE_SPACE, "")
-    kept = F.when((stripped != "") & ~stripped.isin(*NULL_TOKENS), stripped)
-    return F.regexp_replace(kept, r"\.0$", "")
+    kept = _stripped(c)
+    return F.when(kept.endswith(".0"), F.substring(kept, F.lit(1), F.length(kept) - 2)).otherwise(kept)
 
 
 def _stripped(c) -> Column:
-    stripped = F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    stripped = strip_whitespace(c)
     return F.when((stripped != "") & ~stripped.isin(*NULL_TOKENS), stripped)
 
 
@@ -141,15 +147,13 @@ def _date_from_parts(y: Column, m: Column, d: Column) -> Column:
     return F.try_to_date(F.concat_ws("-", y, m, d), "y-M-d")
 
 
-def _parts(v: Column, pattern: str, *groups: int) -> list[Column]:
-    return [F.regexp_extract(v, pattern, g) for g in groups]
-
-
 def _timestamp_from_parts(y, m, d, hh, mm, ss) -> Column:
-    sec = F.when(ss == "", F.lit(0)).otherwise(ss.try_cast("int"))
+    """Timestamp from text fields; absent time fields (null or empty) count as zero."""
+    def num(x):
+        return F.coalesce(F.nullif(x, F.lit("")).try_cast("int"), F.lit(0))
     return F.try_make_timestamp_ntz(
         y.try_cast("int"), m.try_cast("int"), d.try_cast("int"),
-        hh.try_cast("int"), mm.try_cast("int"), sec.cast("decimal(16,6)"),
+        num(hh), num(mm), num(ss).cast("decimal(16,6)"),
     )
 
 
@@ -157,16 +161,50 @@ def _at_midnight(date: Column) -> Column:
     return date.cast("timestamp_ntz")
 
 
+def _time_fields(t: Column) -> list[Column]:
+    """Hour, minute and second text of ``H:mm`` or ``H:mm:ss`` (empty when absent)."""
+    colons = F.length(t) - F.length(F.replace(t, F.lit(":"), F.lit("")))
+    hh = F.substring_index(t, ":", 1)
+    mm = F.substring_index(F.substring_index(t, ":", 2), ":", -1)
+    ss = F.when(colons == 2, F.substring_index(t, ":", -1)).otherwise(F.lit(""))
+    return [F.when(colons >= 1, hh).otherwise(F.lit("")), F.when(colons >= 1, mm).otherwise(F.lit("")), ss]
+
+
+def _year_first_fields(v: Column) -> list[Column]:
+    """y, m, d, H, mm, ss of a value already matched as ``yyyy?MM?dd[<space>H:mm[:ss]]``."""
+    time_text = strip_whitespace(F.substring(v, 11, 64))
+    return [F.substring(v, 1, 4), F.substring(v, 6, 2), F.substring(v, 9, 2), *_time_fields(time_text)]
+
+
+def _month_first_fields(v: Column) -> list[Column]:
+    """y, m, d, H, mm, ss of a value already matched as ``M/d/yyyy[<space>H:mm[:ss]]``."""
+    after = F.substring_index(v, "/", -1)
+    time_text = strip_whitespace(F.substring(after, 5, 64))
+    return [
+        F.substring(after, 1, 4), F.substring_index(v, "/", 1),
+        F.substring_index(F.substring_index(v, "/", 2), "/", -1), *_time_fields(time_text),
+    ]
+
+
 def strict_date(c, iso_only: bool = False) -> Column:
     """``yyyy-MM-dd`` or ``M/d/yyyy`` (space-trimmed) that is a real date, else null."""
     v = F.trim(_col(c))
-    expr = F.when(v.rlike(_ISO_DATE), _date_from_parts(*_parts(v, _ISO_DATE, 1, 2, 3)))
+    expr = F.when(v.rlike(_ISO_DATE), _date_from_parts(*_year_first_fields(v)[:3]))
     if not iso_only:
-        y_m_d = _parts(v, _MDY_DATE, 3, 1, 2)
-        expr = expr.when(v.rlike(_MDY_DATE), _date_from_parts(*y_m_d))
+        expr = expr.when(v.rlike(_MDY_DATE), _date_from_parts(*_month_first_fields(v)[:3]))
     return expr
 
 
+# Shapes the strict timestamp parser can accept, as (pattern, field reader, has time).
+_STRICT_SHAPES = {
+    "iso_date": (_ISO_DATE, _year_first_fields, False),
+    "mdy_date": (_MDY_DATE, _month_first_fields, False),
+    "iso_seconds": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", _year_first_fields, True),
+    "iso_minutes": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$", _year_first_fields, True),
+    "mdy_minutes": (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$", _month_first_fields, True),
+}
+
+
 def strict_timestamp(c, formats: tuple[str, ...]) -> Column:
     """Accept only the listed shapes, separated by single spaces, else null.
 
@@ -175,31 +213,11 @@ def strict_timestamp(c, formats: tuple[str, ...]) -> Column:
     ``mdy_minutes`` (``M/d/yyyy H:mm``).
     """
     v = F.trim(_col(c))
-    shapes = {
-        "iso_date": (_ISO_DATE, (1, 2, 3), None),
-        "mdy_date": (_MDY_DATE, (3, 1, 2), None),
-        "iso_seconds": (
-            r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$",
-            (1, 2, 3), (4, 5, 6),
-        ),
-        "iso_minutes": (
-            r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$", (1, 2, 3), (4, 5, None),
-        ),
-        "mdy_minutes": (
-            r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$",
-            (3, 1, 2), (4, 5, None),
-        ),
-    }
     expr = None
     for name in formats:
-        pattern, date_groups, time_groups = shapes[name]
-        ymd = _parts(v, pattern, *date_groups)
-        if time_groups is None:
-            value = _at_midnight(_date_from_parts(*ymd))
-        else:
-            hh, mm = _parts(v, pattern, time_groups[0], time_groups[1])
-            ss = F.regexp_extract(v, pattern, time_groups[2]) if time_groups[2] else F.lit("")
-            value = _timestamp_from_parts(*ymd, hh, mm, ss)
+        pattern, reader, has_time = _STRICT_SHAPES[name]
+        fields = reader(v)
+        value = _timestamp_from_parts(*fields) if has_time else _at_midnight(_date_from_parts(*fields[:3]))
         expr = F.when(v.rlike(pattern), value) if expr is None else expr.when(v.rlike(pattern), value)
     return expr
 
@@ -209,26 +227,27 @@ def _serial_number(v: Column) -> Column:
     return F.when(v.rlike(PLAIN_NUMBER) & n.between(SERIAL_MIN, SERIAL_MAX), n)
 
 
-def lenient_timestamp(c) -> Column:
+def lenient_timestamp(c, normalized_input: bool = False) -> Column:
     """Parse any export form of a point in time, keeping the time of day.
 
     Forms, tried in order: ISO or month-first dates with an optional ``H:mm[:ss]`` after
     whitespace, ``yyyy/MM/dd``, ``yyyyMMdd``, 10-digit epoch seconds, 13-digit epoch
     milliseconds (UTC), and numbers in [20000, 60000] as spreadsheet serial days whose
     fraction is the time of day.  Impossible values and any other text give null.
+
+    ``normalized_input`` says the column already went through :func:`normalized`; table
+    cleaning does that in a lower projection so the normalisation runs once per value.
     """
-    v = normalized(c)
-    iso = _parts(v, _ISO_DATETIME, 1, 2, 3, 4, 5, 6)
-    mdy = _parts(v, _MDY_DATETIME, 3, 1, 2, 4, 5, 6)
+    v = _col(c) if normalized_input else normalized(c)
+    ymd_hms = _year_first_fields(v)
+    mdy_hms = _month_first_fields(v)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     serial = _serial_number(v)
     return (
-        F.when(v.rlike(_ISO_DATE), _at_midnight(_date_from_parts(*_parts(v, _ISO_DATE, 1, 2, 3))))
-        .when(v.rlike(_ISO_DATETIME), _timestamp_from_parts(*iso))
-        .when(v.rlike(_SLASH_ISO_DATE), _at_midnight(_date_from_parts(*_parts(v, _SLASH_ISO_DATE, 1, 2, 3))))
-        .when(v.rlike(_MDY_DATE), _at_midnight(_date_from_parts(*_parts(v, _MDY_DATE, 3, 1, 2))))
-        .when(v.rlike(_MDY_DATETIME), _timestamp_from_parts(*mdy))
-        .when(v.rlike(_COMPACT_DATE), _at_midnight(_date_from_parts(*_parts(v, _COMPACT_DATE, 1, 2, 3))))
+        F.when(v.rlike(_ISO_DATE) | v.rlike(_ISO_DATETIME) | v.rlike(_SLASH_ISO_DATE),
+               _timestamp_from_parts(*ymd_hms))
+        .when(v.rlike(_MDY_DATE) | v.rlike(_MDY_DATETIME), _timestamp_from_parts(*mdy_hms))
+        .when(v.rlike(_COMPACT_DATE), _at_midnight(F.try_to_date(v, "yyyyMMdd")))
         .when(v.rlike(_EPOCH_SECONDS), F.timestamp_add("SECOND", v.cast("bigint"), epoch))
         .when(v.rlike(_EPOCH_MILLIS), F.timestamp_add("MILLISECOND", v.cast("bigint"), epoch))
         .when(
@@ -242,6 +261,6 @@ def lenient_timestamp(c) -> Column:
     )
 
 
-def lenient_date(c) -> Column:
+def lenient_date(c, normalized_input: bool = False) -> Column:
     """Parse any export form of a date, as :func:`lenient_timestamp`, keeping the date only."""
-    return F.to_date(lenient_timestamp(c))
+    return F.to_date(lenient_timestamp(c, normalized_input))

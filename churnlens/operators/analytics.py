@@ -13,10 +13,12 @@ from pyspark.sql.window import Window
 
 from churnlens.functions.arith import as_int_flag
 from churnlens.functions.parse import flag_number
+from churnlens.operators.comoments import pairwise_correlation
 from churnlens.operators.frames import side_by_side, unpivot_columns, with_scalars
 from churnlens.operators.frames import union_all as _union
 from churnlens.operators.quality import describe_long, is_zero_revenue
 from churnlens.operators.ranking import global_position, top_k
+from churnlens.session import ensure_checkpoint_dir
 
 
 def _sum_dec(c: str) -> Column:
@@ -371,22 +373,33 @@ def account_segments(account_tbl: DataFrame, keep: list[str] | None = None) -> D
 
     Position r (1..n) orders by value then account id; the bucket is
     ``max(1, ceil(3(r-1)/(n-1)))``, so n tied rows split as evenly as the formula allows.
+    The four measures are ranked in one distributed pass over their long form
+    (measure, value, account id), then pivoted back to one row per account row.
     """
     sources = [src for _, src in SEGMENT_SOURCES]
     keep = [c for c in (keep or []) if c not in sources and c != "account_id"]
-    n = account_tbl.count()
-    df = account_tbl.select("account_id", *sources, *keep)
-    for label_col, src in SEGMENT_SOURCES:
-        df = global_position(df, [F.col(src).asc(), F.col("account_id").asc()], "_r")
-        if n <= 1:
-            bucket = F.lit(1)
-        else:
-            bucket = F.greatest(F.lit(1), F.ceil(F.lit(3) * (F.col("_r") - 1) / F.lit(n - 1)))
-        df = df.withColumn(
-            label_col,
-            F.when(bucket == 1, "Low").when(bucket == 2, "Medium").otherwise("High"),
-        ).drop("_r")
-    return df.select("account_id", *[c for c, _ in SEGMENT_SOURCES], *keep, *sources)
+    ensure_checkpoint_dir(account_tbl.sparkSession)
+    base = (
+        account_tbl.select("account_id", *sources, *keep)
+        .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    n = base.count()
+    measures = F.array(*[
+        F.struct(F.lit(label).alias("_segment"), F.col(src).cast("double").alias("_value"))
+        for label, src in SEGMENT_SOURCES
+    ])
+    long = base.select("_row", "account_id", F.inline(measures))
+    ranked = global_position(long, [F.col("_segment"), F.col("_value"), F.col("account_id")], "_pos")
+    start = ranked.groupBy("_segment").agg(F.min("_pos").alias("_start"))
+    r = F.col("_pos") - F.col("_start") + 1
+    bucket = F.lit(1) if n <= 1 else F.greatest(F.lit(1), F.ceil(F.lit(3) * (r - 1) / F.lit(n - 1)))
+    labelled = ranked.join(F.broadcast(start), "_segment").select(
+        "_row", "_segment",
+        F.when(bucket == 1, "Low").when(bucket == 2, "Medium").otherwise("High").alias("_label"),
+    )
+    wide = labelled.groupBy("_row").pivot("_segment", [c for c, _ in SEGMENT_SOURCES]).agg(F.first("_label"))
+    return base.join(wide, "_row").select("account_id", *[c for c, _ in SEGMENT_SOURCES], *keep, *sources)
 
 
 def churn_by_segment(segmented: DataFrame) -> DataFrame:
@@ -418,36 +431,9 @@ CORRELATION_MEASURES = (
 
 
 def correlation_matrix(df: DataFrame, cols: list[str] | tuple[str, ...] = CORRELATION_MEASURES) -> DataFrame:
-    """Pearson correlation of every ordered pair, each over rows where both are present.
-
-    Each row is exploded into its (i <= j) value pairs and all pairs are reduced in one
-    aggregation (co-moments merge map-side), then mirrored.  A pair with zero variance or
-    fewer than two rows gives null instead of an error.
-    """
-    cols = list(cols)
-    pairs = F.array(*[
-        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                 F.col(a).cast("double").alias("xv"), F.col(b).cast("double").alias("yv"))
-        for i, a in enumerate(cols) for b in cols[i:]
-    ])
-    long = df.select(F.inline(pairs))
-    stats = long.groupBy("x", "y").agg(
-        F.regr_count("yv", "xv").alias("n"),
-        F.regr_sxy("yv", "xv").alias("sxy"),
-        F.regr_sxx("yv", "xv").alias("sxx"),
-        F.regr_syy("yv", "xv").alias("syy"),
-    )
-    corr = stats.select(
-        "x", "y",
-        F.when(
-            (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-            F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
-        ).alias("correlation"),
-    )
-    mirrored = corr.where(F.col("x") != F.col("y")).select(
-        F.col("y").alias("x"), F.col("x").alias("y"), "correlation"
-    )
-    return corr.unionByName(mirrored)
+    """Pearson correlation of every ordered pair (diagonal included), each over the rows
+    where both values are present; null for zero variance or fewer than two rows."""
+    return pairwise_correlation(df, list(cols))
 
 
 def risk_score_top(account_tbl: DataFrame, k: int = 15) -> DataFrame:

@@ -30,22 +30,34 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def global_position(df: DataFrame, order: list[Column], position_col: str = "position",
-                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    """Add the 1-based position of each row in ``order`` over the whole DataFrame.
+def _range_layout(df: DataFrame, order: list[Column], rows_per_range: int | None) -> DataFrame:
+    """Rows range-partitioned on ``order`` with their partition number, checkpointed.
 
-    Rows equal in every sort column are interchangeable and get consecutive positions in
-    an unspecified order.
+    The number of ranges follows ``rows_per_range`` when given (one count of the input),
+    else the session's shuffle partition setting.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = df.count()
-    ranges = max(1, min(MAX_RANGES, -(-n // rows_per_range)))
-    laid_out = (
+    if rows_per_range:
+        ranges = max(1, min(MAX_RANGES, -(-df.count() // rows_per_range)))
+    else:
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return (
         df.repartitionByRange(ranges, *order)
         .withColumn("_range", F.spark_partition_id())
         .checkpoint(eager=True)
     )
+
+
+def global_position(df: DataFrame, order: list[Column], position_col: str = "position",
+                    rows_per_range: int | None = None) -> DataFrame:
+    """Add the 1-based position of each row in ``order`` over the whole DataFrame.
+
+    Rows equal in every sort column are interchangeable and get consecutive positions in
+    an unspecified order.
+    """
+    spark = df.sparkSession
+    laid_out = _range_layout(df, order, rows_per_range)
     sizes = laid_out.groupBy("_range").agg(F.count(F.lit(1)).alias("_size")).collect()
     offsets, running = [], 0
     for row in sorted(sizes, key=lambda r: r["_range"]):
@@ -61,7 +73,7 @@ def global_position(df: DataFrame, order: list[Column], position_col: str = "pos
 
 
 def running_total(df: DataFrame, order: list[Column], weight: str, out_col: str = "before",
-                  rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                  rows_per_range: int | None = None) -> DataFrame:
     """Add the sum of ``weight`` over all rows strictly before each row in ``order``.
 
     Same layout as :func:`global_position`: range partitions checkpointed to shared
@@ -69,14 +81,7 @@ def running_total(df: DataFrame, order: list[Column], weight: str, out_col: str
     Rows must be distinct in the sort columns for "strictly before" to be well defined.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = df.count()
-    ranges = max(1, min(MAX_RANGES, -(-n // rows_per_range)))
-    laid_out = (
-        df.repartitionByRange(ranges, *order)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    laid_out = _range_layout(df, order, rows_per_range)
     sizes = laid_out.groupBy("_range").agg(F.sum(weight).alias("_size")).collect()
     offsets, running = [], 0
     for row in sorted(sizes, key=lambda r: r["_range"]):

@@ -43,7 +43,8 @@ def strict_column(table: str, column: str):
     raise ValueError(kind)
 
 
-def lenient_column(table: str, column: str):
+def lenient_column(table: str, column: str, source: str | None = None):
+    """Lenient parse of ``column``; ``source`` names a pre-normalised copy for dates."""
     kind = kind_of(table, column)
     c = F.col(column)
     if kind == "text":
@@ -59,9 +60,9 @@ def lenient_column(table: str, column: str):
     if kind == "hours":
         return P.lenient_decimal(c, "decimal(10,2)")
     if kind == "date":
-        return P.lenient_date(c)
+        return P.lenient_date(F.col(source), True) if source else P.lenient_date(c)
     if kind == "timestamp":
-        return P.lenient_timestamp(c)
+        return P.lenient_timestamp(F.col(source), True) if source else P.lenient_timestamp(c)
     raise ValueError(kind)
 
 
@@ -76,7 +77,13 @@ def clean_table(raw: DataFrame, table: str) -> DataFrame:
     Support tickets also get ``satisfaction_score_analytical``, the score with 0
     ("not rated") turned into null, so means can skip unrated tickets.
     """
-    out = raw.select([lenient_column(table, c).alias(c) for c in RAW_COLUMNS[table]])
+    timed = [c for c in RAW_COLUMNS[table] if kind_of(table, c) in ("date", "timestamp")]
+    # Normalise date and time text once, in its own projection, before the format ladder.
+    staged = raw.withColumns({f"_norm_{c}": P.normalized(c) for c in timed})
+    out = staged.select([
+        lenient_column(table, c, f"_norm_{c}" if c in timed else None).alias(c)
+        for c in RAW_COLUMNS[table]
+    ])
     if table == "support_tickets":
         out = out.withColumn(
             "satisfaction_score_analytical",

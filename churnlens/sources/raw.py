@@ -15,13 +15,27 @@ from churnlens.schemas import TABLES, raw_schema
 _NO_NULL_TOKEN = "\u0000"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A raw export stored as one unsplittable file (a single Parquet row group, say) scans in
+    one task, and every row-local parsing step after it would run on one core.  Such
+    inputs are small, so a round-robin repartition is cheap; large inputs already scan in
+    many tasks and are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Scan one raw table with its all-text schema."""
     schema = raw_schema(table)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return spread(spark.read.schema(schema).parquet(path))
     if fmt == "csv":
-        return (
+        return spread(
             spark.read.schema(schema)
             .option("header", True)
             .option("multiLine", True)
