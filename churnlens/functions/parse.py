@@ -1,10 +1,14 @@
-"""Column expressions that type raw export text.
+"""Expressions that type raw export text.
 
-Two families live here.  *Strict* parsers reproduce a staging load: spaces trimmed,
-only a few exact shapes accepted, everything else null.  *Lenient* parsers serve the
-analysis layer: they recognise every value form the exports are known to use.  Both are
-plain Spark SQL expressions (regex guards, ``try_*`` functions and date arithmetic) so they
-stay inside whole-stage code generation and never depend on the session time zone.
+Two families live here.  *Strict* parsers reproduce a staging load: spaces trimmed, only a
+few exact shapes accepted, everything else null.  *Lenient* parsers serve the analysis
+layer: they recognise every value form the exports are known to use.
+
+Each parser is written as Spark SQL text (the ``*_sql`` functions) and wrapped as a
+``Column`` for DataFrame users.  Text keeps plan construction to one call per column, and
+each date branch is one or two built-in calls with a fixed format, which keeps the
+generated code small enough for the JIT compiler.  Nothing depends on the session time
+zone: dates come from ``try_to_date`` and wall-clock times from ``to_timestamp_ntz``.
 """
 
 from __future__ import annotations
@@ -19,248 +23,294 @@ TRUE_TOKENS = ("1", "true", "yes", "y")
 FALSE_TOKENS = ("0", "false", "no", "n")
 
 # A plain decimal number: optional sign, digits, optional fraction.  No exponent, no commas.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 # Characters treated as padding: the Unicode whitespace set, so no-break spaces count too.
 WHITESPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
     "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_MDY_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_SLASH_ISO_DATE = r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$"
-_COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
-_EPOCH_SECONDS = r"^[0-9]{10}$"
-_EPOCH_MILLIS = r"^[0-9]{13}$"
-# Date followed by whitespace and H:mm or H:mm:ss.
-_TIME = r"\s+[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"
-_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME
-_MDY_DATETIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+SLASH_ISO_DATE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+COMPACT_DATE = r"^[0-9]{8}$"
+EPOCH_SECONDS = r"^[0-9]{10}$"
+EPOCH_MILLIS = r"^[0-9]{13}$"
+# A time of day after one space (whitespace runs are collapsed first).
+_TIME = r" [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME
+MDY_DATETIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME
 
 SERIAL_ORIGIN = "1899-12-30"  # day zero of spreadsheet serial dates
 SERIAL_MIN, SERIAL_MAX = 20000, 60000  # numbers in this range are read as serial days
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+# ---------------------------------------------------------------- SQL text helpers
 
 
-# ---------------------------------------------------------------- text and missing values
+def lit_sql(value: str) -> str:
+    """A Spark SQL string literal; non-ASCII and control characters as ``\\uXXXX``."""
+    out = []
+    for ch in value:
+        if ch == "\\":
+            out.append("\\\\")
+        elif ch == "'":
+            out.append("\\'")
+        elif ch.isascii() and ch.isprintable():
+            out.append(ch)
+        else:
+            out.append("\\u%04x" % ord(ch))
+    return "'" + "".join(out) + "'"
 
 
-def strict_text(c) -> Column:
-    """Trim leading and trailing spaces (tabs kept); an empty result is null."""
-    return F.nullif(F.trim(_col(c)), F.lit(""))
+def col_sql(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def strip_whitespace(c) -> Column:
-    """Remove leading and trailing whitespace (Unicode-aware, no regular expression)."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+def _in_list(values) -> str:
+    return "(" + ", ".join(lit_sql(v) for v in values) + ")"
 
 
-def is_missing(c) -> Column:
-    """True for null, empty, all-whitespace or a whole-value null token."""
-    c = _col(c)
-    return c.isNull() | (strip_whitespace(c) == "") | c.isin(*NULL_TOKENS)
+def _expr(c) -> str:
+    """SQL text of a column given by name."""
+    return col_sql(c)
 
 
-def lenient_text(c) -> Column:
-    """Null for missing values; any other text is kept exactly as given."""
-    c = _col(c)
-    return F.when(~is_missing(c), c)
+_WS = lit_sql(WHITESPACE)
+_TOKENS = _in_list(NULL_TOKENS)
 
 
-def normalized(c) -> Column:
-    """Whitespace stripped, null tokens removed and one trailing ``.0`` dropped.
+# ---------------------------------------------------------------- text and missing values
 
-    Applied before lenient date and flag parsing, where exports write ``20240131.0``
-    or ``1.0``.
-    """
-    kept = _stripped(c)
-    return F.when(kept.endswith(".0"), F.substring(kept, F.lit(1), F.length(kept) - 2)).otherwise(kept)
 
+def strict_text_sql(c: str) -> str:
+    """Trim leading and trailing spaces (tabs kept); an empty result is null."""
+    return f"nullif(trim({c}), '')"
 
-def _stripped(c) -> Column:
-    stripped = strip_whitespace(c)
-    return F.when((stripped != "") & ~stripped.isin(*NULL_TOKENS), stripped)
 
+def strip_whitespace_sql(c: str) -> str:
+    return f"btrim({c}, {_WS})"
 
-# ---------------------------------------------------------------- flags
 
+def is_missing_sql(c: str) -> str:
+    """True for null, empty, all-whitespace or a whole-value null token."""
+    return f"({c} IS NULL OR btrim({c}, {_WS}) = '' OR {c} IN {_TOKENS})"
 
-def _flag_from(v: Column) -> Column:
-    low = F.lower(v)
-    return F.when(low.isin(*TRUE_TOKENS), F.lit(True)).when(low.isin(*FALSE_TOKENS), F.lit(False))
 
+def lenient_text_sql(c: str) -> str:
+    """Null for missing values; any other text is kept exactly as given."""
+    return f"(CASE WHEN NOT {is_missing_sql(c)} THEN {c} END)"
 
-def strict_flag(c) -> Column:
-    """Space-trimmed, lower-cased token to boolean; unknown tokens are null."""
-    return _flag_from(F.trim(_col(c)))
 
+def _stripped_sql(c: str) -> str:
+    s = strip_whitespace_sql(c)
+    return f"(CASE WHEN {s} <> '' AND {s} NOT IN {_TOKENS} THEN {s} END)"
 
-def lenient_flag(c) -> Column:
-    """Like :func:`strict_flag` after :func:`normalized`, so ``' YES '`` and ``1.0`` parse."""
-    return _flag_from(normalized(c))
 
+def normalized_sql(c: str) -> str:
+    """Whitespace stripped, null tokens removed and one trailing ``.0`` dropped."""
+    s = _stripped_sql(c)
+    return f"(CASE WHEN endswith({s}, '.0') THEN substring({s}, 1, length({s}) - 2) ELSE {s} END)"
 
-def flag_number(c) -> Column:
-    """1.0 when the flag is true, else 0.0 (null counts as 0)."""
-    return F.when(_col(c), F.lit(1.0)).otherwise(F.lit(0.0))
 
+_WHITESPACE_RUN = r"\s+"
 
-# ---------------------------------------------------------------- numbers
 
+def single_spaced_sql(c: str) -> str:
+    """Runs of whitespace inside a value collapsed to one space (for date-time text)."""
+    return f"regexp_replace({c}, {lit_sql(_WHITESPACE_RUN)}, ' ')"
 
-def _rounded_integer(v: Column, type_name: str) -> Column:
-    # Decimal arithmetic rounds half away from zero; try_cast turns overflow into null.
-    exact = v.try_cast("decimal(38,10)")
-    return F.when(v.rlike(PLAIN_NUMBER), F.round(exact, 0).try_cast(type_name))
 
+# ---------------------------------------------------------------- flags and numbers
 
-def _decimal(v: Column, type_name: str) -> Column:
-    return F.when(v.rlike(PLAIN_NUMBER), v.try_cast(type_name))
 
+def _flag_sql(v: str) -> str:
+    return (f"(CASE WHEN lower({v}) IN {_in_list(TRUE_TOKENS)} THEN true "
+            f"WHEN lower({v}) IN {_in_list(FALSE_TOKENS)} THEN false END)")
 
-def strict_int(c, type_name: str = "int") -> Column:
-    """Space-trimmed plain decimal number rounded half away from zero, else null."""
-    return _rounded_integer(F.trim(_col(c)), type_name)
 
+def strict_flag_sql(c: str) -> str:
+    return _flag_sql(f"trim({c})")
 
-def lenient_int(c, type_name: str = "int") -> Column:
-    """Whitespace-stripped plain decimal number rounded half away from zero, else null."""
-    return _rounded_integer(_stripped(c), type_name)
 
+def lenient_flag_sql(c: str) -> str:
+    return _flag_sql(normalized_sql(c))
 
-def strict_decimal(c, type_name: str = "decimal(12,2)") -> Column:
-    """Space-trimmed plain decimal number at the target scale; commas give null."""
-    return _decimal(F.trim(_col(c)), type_name)
 
+def _rounded_integer_sql(v: str, type_name: str) -> str:
+    # Decimal rounding is half away from zero; try_cast turns overflow into null.
+    return (f"(CASE WHEN {v} RLIKE {lit_sql(PLAIN_NUMBER)} THEN "
+            f"try_cast(round(try_cast({v} AS DECIMAL(38,10)), 0) AS {type_name}) END)")
 
-def lenient_decimal(c, type_name: str = "decimal(12,2)") -> Column:
-    return _decimal(_stripped(c), type_name)
 
+def _decimal_sql(v: str, type_name: str) -> str:
+    return f"(CASE WHEN {v} RLIKE {lit_sql(PLAIN_NUMBER)} THEN try_cast({v} AS {type_name}) END)"
 
-# ---------------------------------------------------------------- dates and timestamps
 
+def strict_int_sql(c: str, type_name: str = "INT") -> str:
+    return _rounded_integer_sql(f"trim({c})", type_name)
 
-def _date_from_parts(y: Column, m: Column, d: Column) -> Column:
-    return F.try_to_date(F.concat_ws("-", y, m, d), "y-M-d")
 
+def lenient_int_sql(c: str, type_name: str = "INT") -> str:
+    return _rounded_integer_sql(_stripped_sql(c), type_name)
 
-def _timestamp_from_parts(y, m, d, hh, mm, ss) -> Column:
-    """Timestamp from text fields; absent time fields (null or empty) count as zero."""
-    def num(x):
-        return F.coalesce(F.nullif(x, F.lit("")).try_cast("int"), F.lit(0))
-    return F.try_make_timestamp_ntz(
-        y.try_cast("int"), m.try_cast("int"), d.try_cast("int"),
-        num(hh), num(mm), num(ss).cast("decimal(16,6)"),
-    )
+
+def strict_decimal_sql(c: str, type_name: str = "DECIMAL(12,2)") -> str:
+    return _decimal_sql(f"trim({c})", type_name)
 
 
-def _at_midnight(date: Column) -> Column:
-    return date.cast("timestamp_ntz")
+def lenient_decimal_sql(c: str, type_name: str = "DECIMAL(12,2)") -> str:
+    return _decimal_sql(_stripped_sql(c), type_name)
 
 
-def _time_fields(t: Column) -> list[Column]:
-    """Hour, minute and second text of ``H:mm`` or ``H:mm:ss`` (empty when absent)."""
-    colons = F.length(t) - F.length(F.replace(t, F.lit(":"), F.lit("")))
-    hh = F.substring_index(t, ":", 1)
-    mm = F.substring_index(F.substring_index(t, ":", 2), ":", -1)
-    ss = F.when(colons == 2, F.substring_index(t, ":", -1)).otherwise(F.lit(""))
-    return [F.when(colons >= 1, hh).otherwise(F.lit("")), F.when(colons >= 1, mm).otherwise(F.lit("")), ss]
+# ---------------------------------------------------------------- dates and timestamps
+
 
+def _date_sql(v: str, fmt: str) -> str:
+    return f"try_to_date({v}, {lit_sql(fmt)})"
 
-def _year_first_fields(v: Column) -> list[Column]:
-    """y, m, d, H, mm, ss of a value already matched as ``yyyy?MM?dd[<space>H:mm[:ss]]``."""
-    time_text = strip_whitespace(F.substring(v, 11, 64))
-    return [F.substring(v, 1, 4), F.substring(v, 6, 2), F.substring(v, 9, 2), *_time_fields(time_text)]
 
+def _timestamp_sql(v: str, fmt: str) -> str:
+    """Validity from ``try_to_timestamp``; the wall-clock value from ``to_timestamp_ntz``."""
+    f = lit_sql(fmt)
+    return f"(CASE WHEN try_to_timestamp({v}, {f}) IS NOT NULL THEN to_timestamp_ntz({v}, {f}) END)"
 
-def _month_first_fields(v: Column) -> list[Column]:
-    """y, m, d, H, mm, ss of a value already matched as ``M/d/yyyy[<space>H:mm[:ss]]``."""
-    after = F.substring_index(v, "/", -1)
-    time_text = strip_whitespace(F.substring(after, 5, 64))
-    return [
-        F.substring(after, 1, 4), F.substring_index(v, "/", 1),
-        F.substring_index(F.substring_index(v, "/", 2), "/", -1), *_time_fields(time_text),
-    ]
 
+def _midnight_sql(date_sql: str) -> str:
+    return f"CAST({date_sql} AS TIMESTAMP_NTZ)"
 
-def strict_date(c, iso_only: bool = False) -> Column:
+
+def strict_date_sql(c: str, iso_only: bool = False) -> str:
     """``yyyy-MM-dd`` or ``M/d/yyyy`` (space-trimmed) that is a real date, else null."""
-    v = F.trim(_col(c))
-    expr = F.when(v.rlike(_ISO_DATE), _date_from_parts(*_year_first_fields(v)[:3]))
+    v = f"trim({c})"
+    out = f"WHEN {v} RLIKE {lit_sql(ISO_DATE)} THEN {_date_sql(v, 'yyyy-MM-dd')} "
     if not iso_only:
-        expr = expr.when(v.rlike(_MDY_DATE), _date_from_parts(*_month_first_fields(v)[:3]))
-    return expr
+        out += f"WHEN {v} RLIKE {lit_sql(MDY_DATE)} THEN {_date_sql(v, 'M/d/yyyy')} "
+    return f"(CASE {out}END)"
 
 
-# Shapes the strict timestamp parser can accept, as (pattern, field reader, has time).
-_STRICT_SHAPES = {
-    "iso_date": (_ISO_DATE, _year_first_fields, False),
-    "mdy_date": (_MDY_DATE, _month_first_fields, False),
-    "iso_seconds": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", _year_first_fields, True),
-    "iso_minutes": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$", _year_first_fields, True),
-    "mdy_minutes": (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$", _month_first_fields, True),
+# Shapes the strict timestamp parser can accept: (guarding pattern, format, has time).
+STRICT_SHAPES = {
+    "iso_date": (ISO_DATE, "yyyy-MM-dd", False),
+    "mdy_date": (MDY_DATE, "M/d/yyyy", False),
+    "iso_seconds": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss", True),
+    "iso_minutes": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm", True),
+    "mdy_minutes": (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$", "M/d/yyyy H:mm", True),
 }
 
 
-def strict_timestamp(c, formats: tuple[str, ...]) -> Column:
+def strict_timestamp_sql(c: str, formats: tuple[str, ...]) -> str:
     """Accept only the listed shapes, separated by single spaces, else null.
 
     Shapes: ``iso_date``, ``mdy_date`` (both read as midnight), ``iso_seconds``
     (``yyyy-MM-dd HH:mm:ss``), ``iso_minutes`` (``yyyy-MM-dd HH:mm``) and
     ``mdy_minutes`` (``M/d/yyyy H:mm``).
     """
-    v = F.trim(_col(c))
-    expr = None
+    v = f"trim({c})"
+    branches = []
     for name in formats:
-        pattern, reader, has_time = _STRICT_SHAPES[name]
-        fields = reader(v)
-        value = _timestamp_from_parts(*fields) if has_time else _at_midnight(_date_from_parts(*fields[:3]))
-        expr = F.when(v.rlike(pattern), value) if expr is None else expr.when(v.rlike(pattern), value)
-    return expr
-
+        pattern, fmt, has_time = STRICT_SHAPES[name]
+        value = _timestamp_sql(v, fmt) if has_time else _midnight_sql(_date_sql(v, fmt))
+        branches.append(f"WHEN {v} RLIKE {lit_sql(pattern)} THEN {value}")
+    return "(CASE " + " ".join(branches) + " END)"
 
-def _serial_number(v: Column) -> Column:
-    n = v.try_cast("decimal(20,10)")
-    return F.when(v.rlike(PLAIN_NUMBER) & n.between(SERIAL_MIN, SERIAL_MAX), n)
 
+def lenient_timestamp_sql(v: str) -> str:
+    """Parse ``v`` (already normalised and single-spaced) as any export form of a time.
 
-def lenient_timestamp(c, normalized_input: bool = False) -> Column:
-    """Parse any export form of a point in time, keeping the time of day.
-
-    Forms, tried in order: ISO or month-first dates with an optional ``H:mm[:ss]`` after
-    whitespace, ``yyyy/MM/dd``, ``yyyyMMdd``, 10-digit epoch seconds, 13-digit epoch
-    milliseconds (UTC), and numbers in [20000, 60000] as spreadsheet serial days whose
-    fraction is the time of day.  Impossible values and any other text give null.
-
-    ``normalized_input`` says the column already went through :func:`normalized`; table
-    cleaning does that in a lower projection so the normalisation runs once per value.
+    Forms, tried in order: ISO or month-first dates with an optional ``H:mm[:ss]``,
+    ``yyyy/MM/dd``, ``yyyyMMdd``, 10-digit epoch seconds, 13-digit epoch milliseconds
+    (UTC), and numbers in [20000, 60000] as spreadsheet serial days whose fraction is the
+    time of day.  Impossible values and any other text give null.
     """
-    v = _col(c) if normalized_input else normalized(c)
-    ymd_hms = _year_first_fields(v)
-    mdy_hms = _month_first_fields(v)
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    serial = _serial_number(v)
+    serial = f"try_cast({v} AS DECIMAL(20,10))"
+    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    origin = f"TIMESTAMP_NTZ '{SERIAL_ORIGIN} 00:00:00'"
     return (
-        F.when(v.rlike(_ISO_DATE) | v.rlike(_ISO_DATETIME) | v.rlike(_SLASH_ISO_DATE),
-               _timestamp_from_parts(*ymd_hms))
-        .when(v.rlike(_MDY_DATE) | v.rlike(_MDY_DATETIME), _timestamp_from_parts(*mdy_hms))
-        .when(v.rlike(_COMPACT_DATE), _at_midnight(F.try_to_date(v, "yyyyMMdd")))
-        .when(v.rlike(_EPOCH_SECONDS), F.timestamp_add("SECOND", v.cast("bigint"), epoch))
-        .when(v.rlike(_EPOCH_MILLIS), F.timestamp_add("MILLISECOND", v.cast("bigint"), epoch))
-        .when(
-            serial.isNotNull(),
-            F.timestamp_add(
-                "MICROSECOND",
-                F.round(serial * F.lit(86_400_000_000), 0).cast("bigint"),
-                F.lit(f"{SERIAL_ORIGIN} 00:00:00").cast("timestamp_ntz"),
-            ),
-        )
+        "(CASE "
+        f"WHEN {v} RLIKE {lit_sql(ISO_DATE)} THEN {_midnight_sql(_date_sql(v, 'yyyy-MM-dd'))} "
+        f"WHEN {v} RLIKE {lit_sql(ISO_DATETIME)} THEN {_timestamp_sql(v, 'yyyy-MM-dd H:mm[:ss]')} "
+        f"WHEN {v} RLIKE {lit_sql(SLASH_ISO_DATE)} THEN {_midnight_sql(_date_sql(v, 'yyyy/MM/dd'))} "
+        f"WHEN {v} RLIKE {lit_sql(MDY_DATE)} THEN {_midnight_sql(_date_sql(v, 'M/d/yyyy'))} "
+        f"WHEN {v} RLIKE {lit_sql(MDY_DATETIME)} THEN {_timestamp_sql(v, 'M/d/yyyy H:mm[:ss]')} "
+        f"WHEN {v} RLIKE {lit_sql(COMPACT_DATE)} THEN {_midnight_sql(_date_sql(v, 'yyyyMMdd'))} "
+        f"WHEN {v} RLIKE {lit_sql(EPOCH_SECONDS)} THEN timestampadd(SECOND, CAST({v} AS BIGINT), {epoch}) "
+        f"WHEN {v} RLIKE {lit_sql(EPOCH_MILLIS)} THEN timestampadd(MILLISECOND, CAST({v} AS BIGINT), {epoch}) "
+        f"WHEN {v} RLIKE {lit_sql(PLAIN_NUMBER)} AND {serial} BETWEEN {SERIAL_MIN} AND {SERIAL_MAX} "
+        f"THEN timestampadd(MICROSECOND, CAST(round({serial} * 86400000000, 0) AS BIGINT), {origin}) "
+        "END)"
     )
 
 
-def lenient_date(c, normalized_input: bool = False) -> Column:
-    """Parse any export form of a date, as :func:`lenient_timestamp`, keeping the date only."""
-    return F.to_date(lenient_timestamp(c, normalized_input))
+def lenient_date_sql(v: str) -> str:
+    """As :func:`lenient_timestamp_sql`, keeping the date only."""
+    return f"to_date({lenient_timestamp_sql(v)})"
+
+
+def prepared_datetime_sql(c: str) -> str:
+    """The normalised, single-spaced text that the lenient date ladder reads."""
+    return single_spaced_sql(normalized_sql(c))
+
+
+# ---------------------------------------------------------------- Column wrappers
+
+
+def strict_text(c: str) -> Column:
+    return F.expr(strict_text_sql(_expr(c)))
+
+
+def is_missing(c: str) -> Column:
+    return F.expr(is_missing_sql(_expr(c)))
+
+
+def lenient_text(c: str) -> Column:
+    return F.expr(lenient_text_sql(_expr(c)))
+
+
+def normalized(c: str) -> Column:
+    return F.expr(normalized_sql(_expr(c)))
+
+
+def strict_flag(c: str) -> Column:
+    return F.expr(strict_flag_sql(_expr(c)))
+
+
+def lenient_flag(c: str) -> Column:
+    return F.expr(lenient_flag_sql(_expr(c)))
+
+
+def flag_number(c: str) -> Column:
+    """1.0 when the flag is true, else 0.0 (null counts as 0)."""
+    return F.expr(f"(CASE WHEN {_expr(c)} THEN 1.0D ELSE 0.0D END)")
+
+
+def strict_int(c: str, type_name: str = "INT") -> Column:
+    return F.expr(strict_int_sql(_expr(c), type_name))
+
+
+def lenient_int(c: str, type_name: str = "INT") -> Column:
+    return F.expr(lenient_int_sql(_expr(c), type_name))
+
+
+def strict_decimal(c: str, type_name: str = "DECIMAL(12,2)") -> Column:
+    return F.expr(strict_decimal_sql(_expr(c), type_name))
+
+
+def lenient_decimal(c: str, type_name: str = "DECIMAL(12,2)") -> Column:
+    return F.expr(lenient_decimal_sql(_expr(c), type_name))
+
+
+def strict_date(c: str, iso_only: bool = False) -> Column:
+    return F.expr(strict_date_sql(_expr(c), iso_only))
+
+
+def strict_timestamp(c: str, formats: tuple[str, ...]) -> Column:
+    return F.expr(strict_timestamp_sql(_expr(c), formats))
+
+
+def lenient_timestamp(c: str) -> Column:
+    return F.expr(lenient_timestamp_sql(prepared_datetime_sql(_expr(c))))
+
+
+def lenient_date(c: str) -> Column:
+    return F.expr(lenient_date_sql(prepared_datetime_sql(_expr(c))))

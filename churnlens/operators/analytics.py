@@ -459,3 +459,40 @@ def risk_score_top(account_tbl: DataFrame, k: int = 15) -> DataFrame:
     best = top_k(scored, [F.desc("risk_score"), F.asc("account_id")], k)
     return best.select("rank", "account_id", "risk_score", "churn_flag_num", "total_error_count",
                        "ticket_count", "avg_satisfaction_score", "unique_features_used")
+
+
+# ---------------------------------------------------------------------------- approximate
+
+
+def approx_feature_reach(usage: DataFrame, subscriptions: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct subscriptions and accounts reached per feature (HyperLogLog++).
+
+    Subscriptions are counted over all usage rows.  For accounts, usage is first reduced
+    to distinct (feature, subscription) pairs, combined map-side, so the hottest
+    subscription contributes one row per feature before the lookup join to its owners.
+    """
+    u = usage.where(F.col("feature_name").isNotNull())
+    subs_reached = u.groupBy("feature_name").agg(
+        F.approx_count_distinct("subscription_id", rsd).alias("subscriptions_reached"))
+    pairs = u.where(F.col("subscription_id").isNotNull()).select("feature_name", "subscription_id").distinct()
+    owners = subscriptions.where(
+        F.col("subscription_id").isNotNull() & F.col("account_id").isNotNull()
+    ).select("subscription_id", "account_id").distinct()
+    accounts_reached = pairs.join(owners, "subscription_id").groupBy("feature_name").agg(
+        F.approx_count_distinct("account_id", rsd).alias("accounts_reached"))
+    return subs_reached.join(accounts_reached, "feature_name", "left").select(
+        "feature_name", "subscriptions_reached",
+        F.coalesce("accounts_reached", F.lit(0).cast("bigint")).alias("accounts_reached"),
+    )
+
+
+def approx_duration_quantiles(usage: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of session duration per feature.
+
+    Greenwald-Khanna sketches merge map-side; each answer is a value present in the data
+    whose rank is within ``n / accuracy`` of the exact rank.
+    """
+    q = F.percentile_approx(F.col("usage_duration_secs").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return usage.where(F.col("feature_name").isNotNull() & F.col("usage_duration_secs").isNotNull()).groupBy(
+        "feature_name").agg(q.alias("_q")).select(
+        "feature_name", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))

@@ -18,7 +18,7 @@ from churnlens.functions.parse import is_missing
 from churnlens.schemas import FOREIGN_KEYS, PRIMARY_KEYS, RAW_COLUMNS, kind_of
 from churnlens.operators.frames import side_by_side, unpivot_columns
 from churnlens.operators.frames import union_all as _union
-from churnlens.operators.typing import lenient_column
+from churnlens.operators.typing import lenient_column_sql
 
 # ------------------------------------------------------------------ missing values, repeats
 
@@ -143,7 +143,7 @@ def unparsed_values(raw_tables: dict[str, DataFrame]) -> DataFrame:
         typed_cols = [c for c in RAW_COLUMNS[name] if kind_of(name, c) != "text"]
         cells = F.array(*[
             F.when(
-                ~is_missing(F.col(c)) & lenient_column(name, c).isNull(),
+                ~is_missing(c) & F.expr(lenient_column_sql(name, c)).isNull(),
                 F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")),
             )
             for c in typed_cols

@@ -3,13 +3,13 @@
 ``typed_table`` is the strict staging load: spaces trimmed, only a few exact value shapes
 accepted and everything else null.  ``clean_table`` is the lenient analysis load: it
 recognises every value form the exports use.  Both keep every input row, repeats included,
-and are one projection each, so they fuse with the scan and cost one pass over the data.
+and are plain projections written as SQL expressions, so they fuse with the scan and cost
+one pass over the data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from churnlens.functions import parse as P
 from churnlens.schemas import RAW_COLUMNS, kind_of
@@ -19,56 +19,53 @@ STRICT_TIMESTAMP_FORMATS = {
     "submitted_at": ("iso_date", "mdy_date"),
     "closed_at": ("iso_seconds", "iso_minutes", "mdy_minutes", "mdy_date"),
 }
+_SQL_TYPES = {"int": "INT", "score": "TINYINT", "money": "DECIMAL(12,2)", "hours": "DECIMAL(10,2)"}
 
 
-def strict_column(table: str, column: str):
+def strict_column_sql(table: str, column: str) -> str:
+    """SQL text of the strict parse of one raw column."""
     kind = kind_of(table, column)
-    c = F.col(column)
+    c = P.col_sql(column)
     if kind == "text":
-        return P.strict_text(c)
+        return P.strict_text_sql(c)
     if kind == "flag":
-        return P.strict_flag(c)
-    if kind == "int":
-        return P.strict_int(c)
-    if kind == "score":
-        return P.strict_int(c, "tinyint")
-    if kind == "money":
-        return P.strict_decimal(c, "decimal(12,2)")
-    if kind == "hours":
-        return P.strict_decimal(c, "decimal(10,2)")
+        return P.strict_flag_sql(c)
+    if kind in ("int", "score"):
+        return P.strict_int_sql(c, _SQL_TYPES[kind])
+    if kind in ("money", "hours"):
+        return P.strict_decimal_sql(c, _SQL_TYPES[kind])
     if kind == "date":
-        return P.strict_date(c, iso_only=(table, column) == ("accounts", "signup_date"))
+        return P.strict_date_sql(c, iso_only=(table, column) == ("accounts", "signup_date"))
     if kind == "timestamp":
-        return P.strict_timestamp(c, STRICT_TIMESTAMP_FORMATS[column])
+        return P.strict_timestamp_sql(c, STRICT_TIMESTAMP_FORMATS[column])
     raise ValueError(kind)
 
 
-def lenient_column(table: str, column: str, source: str | None = None):
-    """Lenient parse of ``column``; ``source`` names a pre-normalised copy for dates."""
+def lenient_column_sql(table: str, column: str, prepared: str | None = None) -> str:
+    """SQL text of the lenient parse of one raw column.
+
+    For dates and timestamps ``prepared`` may name a column that already holds the
+    normalised, single-spaced text, so that preparation runs once per value.
+    """
     kind = kind_of(table, column)
-    c = F.col(column)
+    c = P.col_sql(column)
     if kind == "text":
-        return P.lenient_text(c)
+        return P.lenient_text_sql(c)
     if kind == "flag":
-        return P.lenient_flag(c)
-    if kind == "int":
-        return P.lenient_int(c)
-    if kind == "score":
-        return P.lenient_int(c, "tinyint")
-    if kind == "money":
-        return P.lenient_decimal(c, "decimal(12,2)")
-    if kind == "hours":
-        return P.lenient_decimal(c, "decimal(10,2)")
-    if kind == "date":
-        return P.lenient_date(F.col(source), True) if source else P.lenient_date(c)
-    if kind == "timestamp":
-        return P.lenient_timestamp(F.col(source), True) if source else P.lenient_timestamp(c)
+        return P.lenient_flag_sql(c)
+    if kind in ("int", "score"):
+        return P.lenient_int_sql(c, _SQL_TYPES[kind])
+    if kind in ("money", "hours"):
+        return P.lenient_decimal_sql(c, _SQL_TYPES[kind])
+    if kind in ("date", "timestamp"):
+        v = P.col_sql(prepared) if prepared else P.prepared_datetime_sql(c)
+        return P.lenient_date_sql(v) if kind == "date" else P.lenient_timestamp_sql(v)
     raise ValueError(kind)
 
 
 def typed_table(raw: DataFrame, table: str) -> DataFrame:
     """Strictly typed staging form of a raw table, one row per input row."""
-    return raw.select([strict_column(table, c).alias(c) for c in RAW_COLUMNS[table]])
+    return raw.selectExpr(*[f"{strict_column_sql(table, c)} AS {P.col_sql(c)}" for c in RAW_COLUMNS[table]])
 
 
 def clean_table(raw: DataFrame, table: str) -> DataFrame:
@@ -77,18 +74,20 @@ def clean_table(raw: DataFrame, table: str) -> DataFrame:
     Support tickets also get ``satisfaction_score_analytical``, the score with 0
     ("not rated") turned into null, so means can skip unrated tickets.
     """
-    timed = [c for c in RAW_COLUMNS[table] if kind_of(table, c) in ("date", "timestamp")]
-    # Normalise date and time text once, in its own projection, before the format ladder.
-    staged = raw.withColumns({f"_norm_{c}": P.normalized(c) for c in timed})
-    out = staged.select([
-        lenient_column(table, c, f"_norm_{c}" if c in timed else None).alias(c)
-        for c in RAW_COLUMNS[table]
-    ])
+    cols = RAW_COLUMNS[table]
+    timed = [c for c in cols if kind_of(table, c) in ("date", "timestamp")]
+    # Prepare date and time text once, in its own projection, before the format ladder.
+    staged = raw.selectExpr(
+        *[P.col_sql(c) for c in cols],
+        *[f"{P.prepared_datetime_sql(P.col_sql(c))} AS `_prep_{c}`" for c in timed],
+    )
+    exprs = [
+        f"{lenient_column_sql(table, c, f'_prep_{c}' if c in timed else None)} AS {P.col_sql(c)}"
+        for c in cols
+    ]
+    out = staged.selectExpr(*exprs)
     if table == "support_tickets":
-        out = out.withColumn(
-            "satisfaction_score_analytical",
-            F.nullif(F.col("satisfaction_score"), F.lit(0).cast("tinyint")),
-        )
+        out = out.selectExpr("*", "nullif(satisfaction_score, CAST(0 AS TINYINT)) AS satisfaction_score_analytical")
     return out
 
 

@@ -133,7 +133,8 @@ def split_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     def build():
         frame = modelling_frame(spark, source_dir)
         numeric = SEL.as_numeric(frame, candidates(frame))
-        return stratified_split(numeric, LABEL, "account_id").cache()
+        return publish(stratified_split(numeric, LABEL, "account_id"), "account_split",
+                       new_run_dir(spark, "account_modelling"))
     return _memo(spark, source_dir, "split", build)
 
 
@@ -166,7 +167,7 @@ def _enriched(spark, source_dir):
     """Split frame plus enrichment of the pruned features (statistics over all rows)."""
     def build():
         df, feats = FE.enrich_account_features(split_frame(spark, source_dir), kept(spark, source_dir))
-        return df.cache(), feats
+        return publish(df, "account_enriched", new_run_dir(spark, "account_modelling")), feats
     return _memo(spark, source_dir, "enriched", build)
 
 
@@ -273,7 +274,7 @@ def _comparison_scores(spark, source_dir) -> DataFrame:
         scored = union_all([
             m.score(test, keep=[LABEL]).withColumn("model", F.lit(name)) for name, m in models.items()
         ])
-        return scored.cache(), len(feats)
+        return publish(scored, "resampling_scores", new_run_dir(spark, "account_modelling")), len(feats)
     return _memo(spark, source_dir, "comparison", build)
 
 
@@ -336,7 +337,7 @@ def subscription_churn_experiments(spark: SparkSession, source_dir: str) -> Data
     table = publish(table, "subscription_feature_table", run_dir)
     feats = SEL.numeric_candidates(table.schema, SEL.SUBSCRIPTION_EXCLUDED)
     numeric = SEL.as_numeric(table, feats)
-    split = stratified_split(numeric, SUB_LABEL, "subscription_id").cache()
+    split = publish(stratified_split(numeric, SUB_LABEL, "subscription_id"), "subscription_split", run_dir)
     train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
     fits = {
         "logreg": fit_logistic(train, feats, SUB_LABEL),

@@ -149,3 +149,12 @@ def subscription_table_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.class_balance(account_table(spark, source_dir), subscription_table(spark, source_dir))
+
+
+def approx_feature_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = clean(spark, source_dir)
+    return A.approx_feature_reach(c["feature_usage"], c["subscriptions"])
+
+
+def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_duration_quantiles(clean(spark, source_dir)["feature_usage"])

@@ -1,0 +1,17 @@
+"""Streaming jobs over the usage exports folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from churnlens.streaming import usage
+
+
+def usage_stream_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-subscription usage measures from the usage exports read as a stream."""
+    return usage.usage_stream_rollup(spark, source_dir)
+
+
+def daily_feature_usage_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and feature usage measures from the usage exports read as a stream."""
+    return usage.daily_feature_usage_stream(spark, source_dir)
