@@ -24,7 +24,7 @@ def _unit_hash(*parts: Column) -> Column:
     return h.cast("double") / F.lit(float(16 ** 13))
 
 
-def test_quota(class_sizes: dict[int, int], test_share: float = 0.2) -> dict[int, int]:
+def holdout_quota(class_sizes: dict[int, int], test_share: float = 0.2) -> dict[int, int]:
     """Test rows per class: ``ceil(share * n)`` in total, shared by largest remainder."""
     n = sum(class_sizes.values())
     total = math.ceil(round(test_share * n, 9))
@@ -44,7 +44,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     first quota rows go to test.
     """
     sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quota = test_quota(sizes, test_share)
+    quota = holdout_quota(sizes, test_share)
     ordered = global_position(
         df.withColumn("_h", _unit_hash(F.lit(seed), F.col(key))),
         [F.col(label).asc(), F.col("_h").asc(), F.col(key).asc()], "_pos",
