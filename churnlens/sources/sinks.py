@@ -54,7 +54,8 @@ def _timestamp_text(c):
 def export_csv(df: DataFrame, path: str) -> None:
     """Write headered CSV: fixed date formats, blank nulls, quoting for commas, quotes, newlines.
 
-    An empty string is written as ``""`` so it stays distinct from a blank null.
+    Blank fields mean null, so an empty string cannot survive a round trip; the typed and
+    cleaned tables never hold one (both turn blank text into null).
     """
     (
         _csv_ready(df).write.mode("errorifexists")
