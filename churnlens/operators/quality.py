@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnlens.functions.parse import is_missing
+from churnlens.functions.parse import col_sql, is_missing_sql
 from churnlens.schemas import FOREIGN_KEYS, PRIMARY_KEYS, RAW_COLUMNS, kind_of
 from churnlens.operators.frames import side_by_side, unpivot_columns
 from churnlens.operators.frames import union_all as _union
@@ -135,23 +135,25 @@ def temporal_violations(clean: dict[str, DataFrame]) -> DataFrame:
 def unparsed_values(raw_tables: dict[str, DataFrame]) -> DataFrame:
     """Raw values, not missing, that lenient cleaning turns into null, with row counts.
 
-    Raw and cleaned values are computed side by side in one projection of the raw scan,
-    then exploded and counted per distinct value with map-side combining.
+    One projection of each raw scan flags every typed cell that failed to parse; the
+    flagged (column, raw value) cells are then exploded and counted per distinct value with
+    map-side combining.  Parsing stays in the projection, so the generator only handles
+    plain columns.
     """
     frames = []
     for name, df in raw_tables.items():
         typed_cols = [c for c in RAW_COLUMNS[name] if kind_of(name, c) != "text"]
-        cells = F.array(*[
-            F.when(
-                ~is_missing(c) & F.expr(lenient_column_sql(name, c)).isNull(),
-                F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")),
-            )
+        flags = df.selectExpr(*[
+            f"CASE WHEN NOT {is_missing_sql(col_sql(c))} AND {lenient_column_sql(name, c)} IS NULL "
+            f"THEN {col_sql(c)} END AS `_bad_{c}`"
             for c in typed_cols
         ])
-        failed = df.select(F.explode(cells).alias("cell")).where(F.col("cell").isNotNull())
+        cells = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_bad_{c}").alias("raw_value")) for c in typed_cols
+        ])
+        failed = flags.select(F.inline(cells)).where(F.col("raw_value").isNotNull())
         frames.append(
-            failed.groupBy(F.col("cell.column_name").alias("column_name"),
-                           F.col("cell.raw_value").alias("raw_value"))
+            failed.groupBy("column_name", "raw_value")
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("table_name"), "column_name", "raw_value", "row_count")
         )
