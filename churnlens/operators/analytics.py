@@ -496,3 +496,32 @@ def approx_duration_quantiles(usage: DataFrame, accuracy: int = 10_000) -> DataF
     return usage.where(F.col("feature_name").isNotNull() & F.col("usage_duration_secs").isNotNull()).groupBy(
         "feature_name").agg(q.alias("_q")).select(
         "feature_name", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+# ---------------------------------------------------------------------------- trends
+
+
+def cohort_churn(account_tbl: DataFrame) -> DataFrame:
+    """Accounts, churned accounts, churn rate and mean MRR per signup-month cohort.
+
+    Accounts whose sign-up date did not parse form the cohort with a null month.
+    """
+    return account_tbl.groupBy(F.trunc("signup_date", "month").alias("signup_month")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("churn_flag_num").cast("bigint").alias("churned_accounts"),
+        F.avg("churn_flag_num").alias("churn_rate"),
+        _mean("total_mrr").alias("mean_total_mrr"),
+    )
+
+
+def churn_reason_trend(churn: DataFrame) -> DataFrame:
+    """Churn events, refunds and reactivations per reason code and calendar quarter."""
+    dated = churn.where(F.col("reason_code").isNotNull() & F.col("churn_date").isNotNull())
+    return dated.groupBy(
+        "reason_code", F.trunc("churn_date", "quarter").alias("quarter_start")
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.coalesce(_sum_dec("refund_amount_usd"), F.lit(0).cast("decimal(22,2)")).alias("total_refund"),
+        F.count_if(F.col("is_reactivation")).alias("reactivations"),
+        F.count_distinct("account_id").alias("accounts"),
+    )

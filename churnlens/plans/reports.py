@@ -94,7 +94,9 @@ def churn_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def account_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.account_segments(account_table(spark, source_dir))
+    """Low, Medium or High label of every account row in four measures."""
+    labels = [c for c, _ in A.SEGMENT_SOURCES]
+    return A.account_segments(account_table(spark, source_dir)).select("account_id", *labels)
 
 
 def churn_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,3 +160,11 @@ def approx_feature_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.approx_duration_quantiles(clean(spark, source_dir)["feature_usage"])
+
+
+def cohort_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.cohort_churn(account_table(spark, source_dir))
+
+
+def churn_reason_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.churn_reason_trend(clean(spark, source_dir)["churn_events"])

@@ -1,0 +1,73 @@
+"""Staging queries against their DuckDB reference SQL, row for row (as multisets)."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+from decimal import Decimal
+
+import duckdb
+import pytest
+
+from churnlens.plans import cleaning, staging
+from churnlens.plans.staging_sql import STAGING_REFERENCE_SQL
+from churnlens.schemas import TABLES
+
+QUERIES = {
+    "typed_accounts": staging.typed_accounts,
+    "typed_subscriptions": staging.typed_subscriptions,
+    "typed_feature_usage": staging.typed_feature_usage,
+    "typed_support_tickets": staging.typed_support_tickets,
+    "typed_churn_events": staging.typed_churn_events,
+    "usage_summary": staging.usage_summary,
+    "support_summary": staging.support_summary,
+    "churn_summary": staging.churn_summary,
+    "account_subscription_base": staging.account_subscription_base,
+    "analytical_customer_base": staging.analytical_customer_base,
+    "key_profile": staging.key_profile,
+    "duplicate_keys": staging.duplicate_keys,
+    "orphan_counts": staging.orphan_counts,
+    "raw_table_census": staging.raw_table_census,
+    "duplicate_row_counts": cleaning.duplicate_row_counts,
+}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, Decimal):
+        return round(float(v), 6)
+    if isinstance(v, bool):
+        return int(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return v
+
+
+def _bag(rows):
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def source(request, data_dir):
+    path = data_dir / request.param
+    if not path.exists():
+        pytest.skip(f"{path} not present")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
+    return str(path), con
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_sql(spark, source, name):
+    path, con = source
+    ours = QUERIES[name](spark, path)
+    theirs = con.execute(STAGING_REFERENCE_SQL[name])
+    cols = [d[0] for d in theirs.description]
+    expected = _bag(theirs.fetchall())
+    got = _bag(tuple(r[c] for c in cols) for r in ours.collect())
+    assert got == expected
