@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 from decimal import Decimal
 
 import duckdb
 import pytest
 
-from churnlens.plans import cleaning, staging
+from churnlens.plans import cleaning, reports, staging
+from churnlens.plans.cleaning_sql import CLEANING_REFERENCE_SQL
 from churnlens.plans.staging_sql import STAGING_REFERENCE_SQL
 from churnlens.schemas import TABLES
 
@@ -30,14 +30,29 @@ QUERIES = {
     "orphan_counts": staging.orphan_counts,
     "raw_table_census": staging.raw_table_census,
     "duplicate_row_counts": cleaning.duplicate_row_counts,
+    "clean_accounts": cleaning.clean_accounts,
+    "clean_subscriptions": cleaning.clean_subscriptions,
+    "clean_feature_usage": cleaning.clean_feature_usage,
+    "clean_support_tickets": cleaning.clean_support_tickets,
+    "clean_churn_events": cleaning.clean_churn_events,
+    "subscription_rollup": reports.subscription_rollup,
+    "account_usage_rollup": reports.account_usage_rollup,
+    "subscription_usage_rollup": reports.subscription_usage_rollup,
+    "support_rollup": reports.support_rollup,
+    "churn_rollup": reports.churn_rollup,
+    "account_table": reports.account_table_report,
+    "revenue_kpis": reports.revenue_kpis,
+    "usage_kpis": reports.usage_kpis,
+    "churn_comparison": reports.churn_comparison,
 }
+REFERENCE_SQL = {**STAGING_REFERENCE_SQL, **CLEANING_REFERENCE_SQL}
 
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, dt.datetime):
@@ -47,8 +62,25 @@ def _norm(v):
     return v
 
 
-def _bag(rows):
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _sorted(rows):
+    """Normalised rows in a stable order (floats rounded only for ordering)."""
+    normed = [tuple(_norm(v) for v in r) for r in rows]
+
+    def key(row):
+        return tuple((v is None, round(v, 4) if isinstance(v, float) else v if v is not None else 0,
+                      type(v).__name__) for v in row)
+
+    return sorted(normed, key=lambda r: repr(key(r)))
+
+
+def _same(got, expected):
+    assert len(got) == len(expected)
+    for a, b in zip(got, expected):
+        for x, y in zip(a, b):
+            if isinstance(x, float) or isinstance(y, float):
+                assert x == pytest.approx(y, rel=1e-9, abs=1e-9)
+            else:
+                assert x == y
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -57,6 +89,8 @@ def source(request, data_dir):
     if not path.exists():
         pytest.skip(f"{path} not present")
     con = duckdb.connect()
+    con.execute("SET enable_progress_bar = false")
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
     return str(path), con
@@ -66,8 +100,8 @@ def source(request, data_dir):
 def test_matches_reference_sql(spark, source, name):
     path, con = source
     ours = QUERIES[name](spark, path)
-    theirs = con.execute(STAGING_REFERENCE_SQL[name])
+    theirs = con.execute(REFERENCE_SQL[name])
     cols = [d[0] for d in theirs.description]
-    expected = _bag(theirs.fetchall())
-    got = _bag(tuple(r[c] for c in cols) for r in ours.collect())
-    assert got == expected
+    expected = _sorted(theirs.fetchall())
+    got = _sorted(tuple(r[c] for c in cols) for r in ours.collect())
+    _same(got, expected)
