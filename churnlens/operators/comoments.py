@@ -1,10 +1,11 @@
 """Pairwise-complete co-moments of many columns in one pass.
 
-Each task turns its rows into a matrix and computes, for every column pair, the count, sums,
-sums of squares and cross products over the rows where both values are present (a few
-matrix products in NumPy).  Tasks emit one row per column pair, which a grouped sum merges;
-nothing but p*p partial sums per task is shuffled.  Columns are shifted by a constant first
-(their overall mean) to keep the sums well conditioned.
+Each Arrow batch becomes a matrix.  For every column pair the batch reports, over the
+rows where both values are present, the count, the two means and the centred second
+moments (computed about the batch's own column means, so sums stay well conditioned).
+Batches emit one row per pair; the exact parallel merge of centred moments (Chan et al.)
+is then two small grouped aggregations in SQL.  Nothing but p*p partial moments per batch
+is shuffled, and the input is read once.
 """
 
 from __future__ import annotations
@@ -14,35 +15,40 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SCHEMA = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+_SCHEMA = "i int, j int, n double, mx double, my double, m2x double, m2y double, cxy double"
 
 
-def _partial_moments(cols: list[str], shift: list[float]):
+def _batch_moments(cols: list[str]):
     p = len(cols)
-    shift_arr = np.asarray(shift, dtype="float64")
+    ii, jj = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
 
     def run(batches):
-        acc = None
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan) - shift_arr
+            x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan)
+            if x.shape[0] == 0:
+                continue
             m = ~np.isnan(x)
-            xz = np.where(m, x, 0.0)
+            with np.errstate(invalid="ignore"):
+                shift = np.where(m.any(axis=0), np.nanmean(np.where(m, x, np.nan), axis=0), 0.0)
+            xz = np.where(m, x - shift, 0.0)
             mf = m.astype("float64")
-            part = (mf.T @ mf, xz.T @ mf, (xz * xz).T @ mf, xz.T @ xz)
-            acc = part if acc is None else tuple(a + b for a, b in zip(acc, part))
-        if acc is None:
-            return
-        n, sx_by_j, sxx_by_j, sxy = acc
-        ii, jj = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
-        yield pd.DataFrame({
-            "i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"),
-            "n": n.ravel(),
-            "sx": sx_by_j.ravel(),           # sum of column i over rows where i and j are present
-            "sy": sx_by_j.T.ravel(),         # sum of column j over the same rows
-            "sxx": sxx_by_j.ravel(),
-            "syy": sxx_by_j.T.ravel(),
-            "sxy": sxy.ravel(),
-        })
+            n = mf.T @ mf                      # rows where i and j are both present
+            sx = xz.T @ mf                     # sum of shifted column i over those rows
+            sxx = (xz * xz).T @ mf
+            sxy = xz.T @ xz
+            sy, syy = sx.T, sxx.T
+            with np.errstate(invalid="ignore", divide="ignore"):
+                mx = np.where(n > 0, sx / n, 0.0)
+                my = np.where(n > 0, sy / n, 0.0)
+            yield pd.DataFrame({
+                "i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"),
+                "n": n.ravel(),
+                "mx": (mx + shift[:, None]).ravel(),
+                "my": (my + shift[None, :]).ravel(),
+                "m2x": (sxx - n * mx * mx).ravel(),
+                "m2y": (syy - n * my * my).ravel(),
+                "cxy": (sxy - n * mx * my).ravel(),
+            })
 
     return run
 
@@ -55,22 +61,32 @@ def pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     cols = list(cols)
     spark = df.sparkSession
-    numeric = df.select([F.col(c).cast("double").alias(f"c{k}") for k, c in enumerate(cols)])
     names = [f"c{k}" for k in range(len(cols))]
-    means = numeric.agg(*[F.avg(c).alias(c) for c in names]).first()
-    shift = [float(means[c]) if means[c] is not None else 0.0 for c in names]
-    partial = numeric.mapInPandas(_partial_moments(names, shift), _SCHEMA)
-    total = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
-    n = F.col("n")
-    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    # Relative tolerance: a constant column leaves only rounding noise in its co-moment.
-    tol = F.lit(1e-12)
-    valid = (n >= 2) & (cxx > tol * F.col("sxx")) & (cyy > tol * F.col("syy")) & (cxx > 0) & (cyy > 0)
-    corr = F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy))))
+    numeric = df.select([F.col(c).cast("double").alias(n) for c, n in zip(cols, names)])
+    parts = numeric.mapInPandas(_batch_moments(names), _SCHEMA).where(F.col("n") > 0)
+    # Exact merge of centred moments: pooled means first, then moments about them.
+    pooled = parts.groupBy("i", "j").agg(
+        F.sum("n").alias("pool_n"),
+        (F.sum(F.col("n") * F.col("mx")) / F.sum("n")).alias("pool_mx"),
+        (F.sum(F.col("n") * F.col("my")) / F.sum("n")).alias("pool_my"),
+    )
+    dx = F.col("mx") - F.col("pool_mx")
+    dy = F.col("my") - F.col("pool_my")
+    merged = parts.join(pooled, ["i", "j"]).groupBy("i", "j", "pool_n", "pool_mx", "pool_my").agg(
+        F.sum(F.col("m2x") + F.col("n") * dx * dx).alias("pool_m2x"),
+        F.sum(F.col("m2y") + F.col("n") * dy * dy).alias("pool_m2y"),
+        F.sum(F.col("cxy") + F.col("n") * dx * dy).alias("pool_cxy"),
+    )
+    n, m2x, m2y = F.col("pool_n"), F.col("pool_m2x"), F.col("pool_m2y")
+    # A constant column leaves only rounding noise in its second moment.
+    noise_x = F.lit(1e-12) * n * (F.abs(F.col("pool_mx")) + 1.0) ** 2
+    noise_y = F.lit(1e-12) * n * (F.abs(F.col("pool_my")) + 1.0) ** 2
+    valid = (n >= 2) & (m2x > noise_x) & (m2y > noise_y)
+    corr = F.col("pool_cxy") / F.sqrt(m2x * m2y)
+    scored = merged.select(
+        "i", "j", F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("correlation")
+    )
     lookup = spark.createDataFrame(list(enumerate(cols)), "k int, name string")
-    out = total.select("i", "j", corr.alias("correlation"))
-    out = out.join(F.broadcast(lookup.withColumnRenamed("k", "i").withColumnRenamed("name", "x")), "i")
+    out = scored.join(F.broadcast(lookup.withColumnRenamed("k", "i").withColumnRenamed("name", "x")), "i")
     out = out.join(F.broadcast(lookup.withColumnRenamed("k", "j").withColumnRenamed("name", "y")), "j")
     return out.select("x", "y", "correlation")

@@ -44,18 +44,19 @@ def mann_whitney(df: DataFrame, features: list[str] | tuple[str, ...], label: st
         F.col("value").isNotNull() & F.col(label).isNotNull()
     ).withColumnRenamed("column_name", "feature")
 
-    summary = long.groupBy("feature").agg(
-        F.avg(F.when(F.col(label) == 0, F.col("value"))).alias("retained_mean"),
-        F.avg(F.when(F.col(label) == 1, F.col("value"))).alias("churned_mean"),
-        F.median(F.when(F.col(label) == 0, F.col("value"))).alias("retained_median"),
-        F.median(F.when(F.col(label) == 1, F.col("value"))).alias("churned_median"),
-    )
-
     per_value = long.groupBy("feature", "value").agg(
         F.count_if(F.col(label) == 0).cast("double").alias("c0"),
         F.count_if(F.col(label) == 1).cast("double").alias("c1"),
     ).withColumn("t", F.col("c0") + F.col("c1"))
     ordered = running_total(per_value, [F.col("feature"), F.col("value")], "t", "before")
+    # Class means and medians come from the same per-value counts (weighted), so the
+    # input is aggregated once.
+    summary = ordered.groupBy("feature").agg(
+        F.try_divide(F.sum(F.col("value") * F.col("c0")), F.sum("c0")).alias("retained_mean"),
+        F.try_divide(F.sum(F.col("value") * F.col("c1")), F.sum("c1")).alias("churned_mean"),
+        F.percentile(F.when(F.col("c0") > 0, F.col("value")), F.lit(0.5), F.col("c0").cast("long")).alias("retained_median"),
+        F.percentile(F.when(F.col("c1") > 0, F.col("value")), F.lit(0.5), F.col("c1").cast("long")).alias("churned_median"),
+    )
     start = ordered.groupBy("feature").agg(F.min("before").alias("_start"))
     ranked = ordered.join(F.broadcast(start), "feature").withColumn(
         "mid_rank", F.col("before") - F.col("_start") + (F.col("t") + 1) / 2
@@ -68,12 +69,12 @@ def mann_whitney(df: DataFrame, features: list[str] | tuple[str, ...], label: st
     )
     n = F.col("n0") + F.col("n1")
     u = F.col("r0") - F.col("n0") * (F.col("n0") + 1) / 2
-    variance = F.col("n0") * F.col("n1") / 12 * ((n + 1) - F.col("ties") / (n * (n - 1)))
+    variance = F.col("n0") * F.col("n1") / 12 * ((n + 1) - F.try_divide(F.col("ties"), n * (n - 1)))
     ok = (F.col("n0") > 0) & (F.col("n1") > 0)
     tested = sums.select(
         "feature",
         F.when(ok, u).alias("u_statistic"),
-        F.when(ok & (variance > 0), (F.abs(u - F.col("n0") * F.col("n1") / 2) - 0.5) / F.sqrt(variance)).alias("_z"),
+        F.when(ok & (variance > 0), F.try_divide(F.abs(u - F.col("n0") * F.col("n1") / 2) - 0.5, F.sqrt(variance))).alias("_z"),
     ).withColumn("p_value", F.when(F.col("_z").isNotNull(), normal_two_sided_p(F.greatest(F.col("_z"), F.lit(0.0)))))
 
     return summary.join(tested, "feature", "left").select(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import integrate as I
 from churnlens.operators import quality as Q
-from churnlens.operators.frames import side_by_side
 from churnlens.operators.typing import clean_table
 from churnlens.plans.tables import clean, raw
 from churnlens.session import new_run_dir
@@ -98,14 +97,17 @@ def export_datasets(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
     }
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row: the number of rows of ``a`` and of ``b`` that have no equal row in the other.
+def fingerprint(df: DataFrame) -> DataFrame:
+    """One row: the row count and two order-independent sums of 64-bit row hashes.
 
-    Rows are compared as whole rows with multiplicity (``exceptAll`` both ways).
+    Two tables with the same rows (as a multiset) have the same fingerprint; comparing
+    fingerprints costs one aggregation per table instead of shuffling every row.
     """
-    return side_by_side(
-        a.exceptAll(b).agg(F.count(F.lit(1)).alias("_a")),
-        b.exceptAll(a).agg(F.count(F.lit(1)).alias("_b")),
+    cols = [F.col(c) for c in df.columns]
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"),
     )
 
 
@@ -133,11 +135,10 @@ def run_cleaning_export(spark: SparkSession, source_dir: str, output_dir: str |
         path = f"{run_dir}/csv/{name}"
         export_csv(snapshot, path)
         back = read_back_csv(spark, path, snapshot.schema)
-        count = snapshot.count()
-        diff = _same_rows(snapshot, back).first()
-        if back.count() != count or diff["_a"] or diff["_b"]:
+        written, read = fingerprint(snapshot).first(), fingerprint(back).first()
+        if written != read:
             raise ValueError(f"export {name} does not read back unchanged")
-        rows.append((name, count))
+        rows.append((name, written["rows"]))
     reports["exports"] = spark.createDataFrame(rows, "dataset string, row_count bigint")
     return reports
 

@@ -187,3 +187,21 @@ def test_approximate_reports_are_close(spark, small_dir):
         F.count_distinct("subscription_id").alias("s")).collect()
     for r in exact:
         assert abs(approx[r["feature_name"]]["subscriptions_reached"] - r["s"]) <= max(1, 0.05 * r["s"])
+
+
+def test_fingerprint_ignores_order_and_sees_changes(spark):
+    from churnlens.plans.cleaning import fingerprint
+    a = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k int, v string")
+    b = spark.createDataFrame([(2, None), (1, "x"), (2, None)], "k int, v string").repartition(3)
+    c = spark.createDataFrame([(1, "x"), (2, None), (2, "y")], "k int, v string")
+    assert fingerprint(a).first() == fingerprint(b).first()
+    assert fingerprint(a).first() != fingerprint(c).first()
+
+
+def test_cleaning_export_job_reads_back(spark, small_dir):
+    out = cleaning.quality_cleaning_export(spark, small_dir)
+    got = {r["dataset"]: r["row_count"] for r in out.collect()}
+    assert len(got) == 9
+    assert got["accounts_clean"] == got["account_analytical"] == got["account_features"]
+    # Repeated account rows multiply subscription rows, so only the two derived sets match.
+    assert got["subscription_analytical"] == got["subscription_features"] >= got["subscriptions_clean"]
