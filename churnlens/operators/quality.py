@@ -271,7 +271,7 @@ def satisfaction_audit(tickets: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("closed_at").isNotNull(), 1.0).otherwise(0.0)).alias("closed_share"),
     ).select(
         "satisfaction_score", "ticket_count", "closed_share",
-        F.coalesce(score.between(1, 5), F.lit(False)).alias("is_rated"),
+        score.between(1, 5).alias("is_rated"),
         F.coalesce(score.isNotNull() & ~score.between(0, 5), F.lit(False)).alias("out_of_range"),
     )
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lenient cleaning and the rollups built on it.
+"""Expected-result SQL (DuckDB dialect) for the lenient cleaning and the rollups built on it.
 
 Each constant computes the same result as the query of the same name, over views named
 after the raw tables (every column text).  The lenient rules are written once per column
@@ -248,7 +248,7 @@ SELECT churn_flag_num, count(*) AS account_count,
 FROM acct GROUP BY churn_flag_num
 """
 
-CLEANING_REFERENCE_SQL = {
+CLEANING_EXPECTED_SQL = {
     "clean_accounts": CLEAN_ACCOUNTS_SQL,
     "clean_subscriptions": CLEAN_SUBSCRIPTIONS_SQL,
     "clean_feature_usage": CLEAN_FEATURE_USAGE_SQL,

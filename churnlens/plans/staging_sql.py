@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staging queries, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the staging queries, used to test them.
 
 Each constant computes the same result as the staging function of the same name, over
 views named after the raw tables (every column text).  The strict typing rules are written
@@ -195,7 +195,7 @@ DUPLICATE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 FROM {t}""" for t in RAW_COLUMNS
 )
 
-STAGING_REFERENCE_SQL = {
+STAGING_EXPECTED_SQL = {
     "typed_accounts": TYPED_ACCOUNTS_SQL,
     "typed_subscriptions": TYPED_SUBSCRIPTIONS_SQL,
     "typed_feature_usage": TYPED_FEATURE_USAGE_SQL,

@@ -1,4 +1,4 @@
-"""Staging queries against their DuckDB reference SQL, row for row (as multisets)."""
+"""Staging queries against DuckDB SQL stating their expected results, row for row (as multisets)."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ import duckdb
 import pytest
 
 from churnlens.plans import cleaning, reports, staging
-from churnlens.plans.cleaning_sql import CLEANING_REFERENCE_SQL
-from churnlens.plans.staging_sql import STAGING_REFERENCE_SQL
+from churnlens.plans.cleaning_sql import CLEANING_EXPECTED_SQL
+from churnlens.plans.staging_sql import STAGING_EXPECTED_SQL
 from churnlens.schemas import TABLES
 
 QUERIES = {
@@ -45,7 +45,7 @@ QUERIES = {
     "usage_kpis": reports.usage_kpis,
     "churn_comparison": reports.churn_comparison,
 }
-REFERENCE_SQL = {**STAGING_REFERENCE_SQL, **CLEANING_REFERENCE_SQL}
+EXPECTED_SQL = {**STAGING_EXPECTED_SQL, **CLEANING_EXPECTED_SQL}
 
 
 def _norm(v):
@@ -97,10 +97,10 @@ def source(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, source, name):
+def test_matches_expected_sql(spark, source, name):
     path, con = source
     ours = QUERIES[name](spark, path)
-    theirs = con.execute(REFERENCE_SQL[name])
+    theirs = con.execute(EXPECTED_SQL[name])
     cols = [d[0] for d in theirs.description]
     expected = _sorted(theirs.fetchall())
     got = _sorted(tuple(r[c] for c in cols) for r in ours.collect())
