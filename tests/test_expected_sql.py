@@ -11,6 +11,7 @@ import pytest
 
 from churnlens.plans import cleaning, reports, staging
 from churnlens.plans.cleaning_sql import CLEANING_EXPECTED_SQL
+from churnlens.plans.reports_sql import REPORTS_EXPECTED_SQL
 from churnlens.plans.staging_sql import STAGING_EXPECTED_SQL
 from churnlens.schemas import TABLES
 
@@ -44,8 +45,30 @@ QUERIES = {
     "revenue_kpis": reports.revenue_kpis,
     "usage_kpis": reports.usage_kpis,
     "churn_comparison": reports.churn_comparison,
+    "dimension_frequencies": reports.dimension_frequencies,
+    "customer_base_kpis": reports.customer_base_kpis,
+    "revenue_by_plan": reports.revenue_by_plan,
+    "revenue_by_billing": reports.revenue_by_billing,
+    "churn_rate_by_dimension": reports.churn_rate_by_dimension,
+    "support_kpis": reports.support_kpis,
+    "support_by_priority": reports.support_by_priority,
+    "churn_kpis": reports.churn_kpis,
+    "refunds_by_reason": reports.refunds_by_reason,
+    "business_rule_counts": cleaning.business_rule_counts,
+    "zero_usage_audit": cleaning.zero_usage_audit,
+    "arr_consistency": cleaning.arr_consistency,
+    "zero_revenue_audit": cleaning.zero_revenue_audit,
+    "temporal_violations": cleaning.temporal_violations,
+    "satisfaction_audit": cleaning.satisfaction_audit,
+    "top_features": reports.top_features,
+    "feature_error_rates": reports.feature_error_rates,
+    "repeat_churners": reports.repeat_churners,
+    "support_burden_top": reports.support_burden_top,
+    "usage_by_plan": reports.usage_by_plan,
+    "plan_profile": reports.plan_profile,
+    "risk_score_top": reports.risk_score_top,
 }
-EXPECTED_SQL = {**STAGING_EXPECTED_SQL, **CLEANING_EXPECTED_SQL}
+EXPECTED_SQL = {**STAGING_EXPECTED_SQL, **CLEANING_EXPECTED_SQL, **REPORTS_EXPECTED_SQL}
 
 
 def _norm(v):
