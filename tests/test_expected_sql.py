@@ -9,8 +9,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from churnlens.plans import cleaning, reports, staging
+from churnlens.plans import cleaning, modelling, reports, staging
 from churnlens.plans.cleaning_sql import CLEANING_EXPECTED_SQL
+from churnlens.plans.modelling_sql import MODELLING_EXPECTED_SQL
 from churnlens.plans.reports_sql import REPORTS_EXPECTED_SQL
 from churnlens.plans.staging_sql import STAGING_EXPECTED_SQL
 from churnlens.schemas import TABLES
@@ -67,8 +68,15 @@ QUERIES = {
     "usage_by_plan": reports.usage_by_plan,
     "plan_profile": reports.plan_profile,
     "risk_score_top": reports.risk_score_top,
+    "account_features": modelling.account_features,
+    "subscription_table": reports.subscription_table_report,
+    "subscription_features": modelling.subscription_features,
+    "class_balance": reports.class_balance,
+    "feature_quality": modelling.feature_quality,
+    "bounded_rate_checks": modelling.bounded_rate_checks,
+    "chi_square_tests": modelling.chi_square_tests,
 }
-EXPECTED_SQL = {**STAGING_EXPECTED_SQL, **CLEANING_EXPECTED_SQL, **REPORTS_EXPECTED_SQL}
+EXPECTED_SQL = {**STAGING_EXPECTED_SQL, **CLEANING_EXPECTED_SQL, **REPORTS_EXPECTED_SQL, **MODELLING_EXPECTED_SQL}
 
 
 def _norm(v):
