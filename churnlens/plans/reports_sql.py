@@ -6,9 +6,15 @@ after the raw tables (every column text); the cleaning is the shared lenient SQL
 
 from __future__ import annotations
 
+from churnlens.operators.analytics import ADOPTION_MEASURES, CORRELATION_MEASURES, SEGMENT_SOURCES
+from churnlens.operators.quality import CATEGORICAL_COLUMNS, FLAG_COLUMNS, NUMERIC_COLUMNS
 from churnlens.plans.cleaning_sql import (
-    ACCOUNT_TABLE_SQL, SUBSCRIPTION_USAGE_ROLLUP_BODY, SUPPORT_ROLLUP_BODY, _CLEAN_CTES,
+    ACCOUNT_TABLE_SQL, SUBSCRIPTION_USAGE_ROLLUP_BODY, SUPPORT_ROLLUP_BODY, _CLEAN_CTES, _clean_column, _missing,
 )
+from churnlens.schemas import RAW_COLUMNS, kind_of
+
+_ALIAS = {"accounts": "ca", "subscriptions": "cs", "feature_usage": "cu", "support_tickets": "ct",
+          "churn_events": "cc"}
 
 
 def _with(body: str) -> str:
@@ -245,6 +251,117 @@ SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, account_id) AS INTEGER)
 FROM scored QUALIFY rank <= 15
 """
 
+def _domain(alias: str, table: str, col: str, top: int | None) -> str:
+    keep = f"WHERE rank <= {top}" if top else ""
+    return (f"SELECT * FROM (SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, "
+            f"count(*) AS row_count, CAST(row_number() OVER (ORDER BY count(*) DESC, CAST({col} AS VARCHAR)) AS INTEGER) AS rank "
+            f"FROM {alias} WHERE {col} IS NOT NULL GROUP BY {col}) {keep}")
+
+
+VALUE_DOMAINS_SQL = _with("\nUNION ALL\n".join(
+    [_domain(_ALIAS[t], t, c, 10) for t, cs_ in CATEGORICAL_COLUMNS.items() for c in cs_]
+    + [_domain(_ALIAS[t], t, c, None) for t, cs_ in FLAG_COLUMNS.items() for c in cs_]
+))
+
+
+def _describe(alias: str, table: str, col: str) -> str:
+    v = f"CAST({col} AS DOUBLE)"
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, count({v}) AS count, avg({v}) AS mean, "
+            f"stddev_samp({v}) AS std, min({v}) AS min, quantile_cont({v}, 0.25) AS p25, "
+            f"quantile_cont({v}, 0.5) AS median, quantile_cont({v}, 0.75) AS p75, max({v}) AS max FROM {alias}")
+
+
+NUMERIC_DESCRIBE_SQL = _with("\nUNION ALL\n".join(
+    _describe(_ALIAS[t], t, c) for t, cols in NUMERIC_COLUMNS.items() for c in cols
+))
+
+
+def _clean_names(table: str) -> list[str]:
+    extra = ["satisfaction_score_analytical"] if table == "support_tickets" else []
+    return list(RAW_COLUMNS[table]) + extra
+
+
+MISSING_PROFILE_SQL = _with("SELECT * FROM (" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing_count, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS missing_pct FROM {_ALIAS[t]}"
+    for t in RAW_COLUMNS for c in _clean_names(t)
+) + ") WHERE missing_count > 0")
+
+UNPARSED_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS raw_value, count(*) AS row_count FROM {t} "
+    f"WHERE NOT {_missing(c)} AND ({_clean_column(t, c)}) IS NULL GROUP BY {c}"
+    for t in RAW_COLUMNS for c in RAW_COLUMNS[t] if kind_of(t, c) != "text"
+)
+
+
+def _concentration(col: str, alias: str, n: int) -> str:
+    return f"(SELECT CAST(sum({col}) AS DECIMAL(22,2)) FROM (SELECT {col} FROM {alias} WHERE {col} IS NOT NULL ORDER BY {col} DESC LIMIT {n}))"
+
+
+REVENUE_CONCENTRATION_SQL = _with("\nUNION ALL\n".join(
+    f"""SELECT {n} AS top_n, {_concentration('mrr_amount', 'cs', n)} AS top_mrr,
+  (SELECT CAST(sum(mrr_amount) AS DECIMAL(22,2)) FROM cs) AS total_mrr,
+  CASE WHEN (SELECT sum(mrr_amount) FROM cs) <> 0
+    THEN 100.0 * CAST({_concentration('mrr_amount', 'cs', n)} AS DOUBLE) / CAST((SELECT sum(mrr_amount) FROM cs) AS DOUBLE) END AS share_pct"""
+    for n in (10, 50)
+))
+
+REFUND_CONCENTRATION_SQL = _with(f"""
+SELECT {_concentration('refund_amount_usd', 'cc', 10)} AS top_refunds,
+  (SELECT CAST(sum(refund_amount_usd) AS DECIMAL(22,2)) FROM cc) AS total_refunds,
+  CASE WHEN (SELECT sum(refund_amount_usd) FROM cc) > 0
+    THEN 100.0 * CAST({_concentration('refund_amount_usd', 'cc', 10)} AS DOUBLE)
+         / CAST((SELECT sum(refund_amount_usd) FROM cc) AS DOUBLE) END AS share_pct
+""")
+
+FEATURE_ADOPTION_SQL = _with(f"""
+, su AS ({SUBSCRIPTION_USAGE_ROLLUP_BODY}),
+long AS ({" UNION ALL ".join(f"SELECT '{m}' AS measure, CAST({m} AS DOUBLE) AS v FROM su" for m in ADOPTION_MEASURES)}
+  UNION ALL SELECT 'used_beta', CASE WHEN beta_feature_usage_rate > 0 THEN 1.0 ELSE 0.0 END FROM su)
+SELECT measure, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+  quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM long WHERE v IS NOT NULL GROUP BY measure
+""")
+
+CORRELATION_MATRIX_SQL = f"""
+WITH acct AS ({ACCOUNT_TABLE_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{x}' AS x, '{y}' AS y, corr(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)) AS correlation FROM acct"
+    for x in CORRELATION_MEASURES for y in CORRELATION_MEASURES
+)
+
+_SEGMENTED = f"""
+WITH acct AS ({ACCOUNT_TABLE_SQL}),
+numbered AS (SELECT *, count(*) OVER () AS _n,
+  {", ".join(f"row_number() OVER (ORDER BY CAST({src} AS DOUBLE), account_id) AS _r_{label}" for label, src in SEGMENT_SOURCES)}
+  FROM acct),
+segmented AS (SELECT account_id, churn_flag_num,
+  {", ".join(f"CASE greatest(1, CASE WHEN _n = 1 THEN 1 ELSE CAST(ceil(3.0 * (_r_{label} - 1) / (_n - 1)) AS INTEGER) END) WHEN 1 THEN 'Low' WHEN 2 THEN 'Medium' ELSE 'High' END AS {label}" for label, _ in SEGMENT_SOURCES)}
+  FROM numbered)
+"""
+
+CHURN_BY_SEGMENT_SQL = _SEGMENTED + "\nUNION ALL\n".join(
+    f"SELECT '{label}' AS segment, {label} AS label, count(*) AS accounts, sum(churn_flag_num) AS churned, "
+    f"sum(churn_flag_num) / count(*) AS churn_rate FROM segmented GROUP BY {label}"
+    for label, _ in SEGMENT_SOURCES
+)
+
+COHORT_CHURN_SQL = f"""
+WITH acct AS ({ACCOUNT_TABLE_SQL})
+SELECT CAST(date_trunc('month', signup_date) AS DATE) AS signup_month, count(*) AS accounts,
+  CAST(sum(churn_flag_num) AS BIGINT) AS churned_accounts, avg(churn_flag_num) AS churn_rate,
+  avg(CAST(total_mrr AS DOUBLE)) AS mean_total_mrr
+FROM acct GROUP BY 1
+"""
+
+CHURN_REASON_TREND_SQL = _with("""
+SELECT reason_code, CAST(date_trunc('quarter', churn_date) AS DATE) AS quarter_start, count(*) AS events,
+  CAST(coalesce(sum(refund_amount_usd), 0) AS DECIMAL(22,2)) AS total_refund,
+  count(*) FILTER (WHERE is_reactivation) AS reactivations, count(DISTINCT account_id) AS accounts
+FROM cc WHERE reason_code IS NOT NULL AND churn_date IS NOT NULL GROUP BY 1, 2
+""")
+
+
 REPORTS_EXPECTED_SQL = {
     "dimension_frequencies": DIMENSION_FREQUENCIES_SQL,
     "customer_base_kpis": CUSTOMER_BASE_KPIS_SQL,
@@ -268,4 +385,15 @@ REPORTS_EXPECTED_SQL = {
     "usage_by_plan": USAGE_BY_PLAN_SQL,
     "plan_profile": PLAN_PROFILE_SQL,
     "risk_score_top": RISK_SCORE_TOP_SQL,
+    "value_domains": VALUE_DOMAINS_SQL,
+    "numeric_describe": NUMERIC_DESCRIBE_SQL,
+    "missing_profile": MISSING_PROFILE_SQL,
+    "unparsed_values": UNPARSED_VALUES_SQL,
+    "revenue_concentration": REVENUE_CONCENTRATION_SQL,
+    "refund_concentration": REFUND_CONCENTRATION_SQL,
+    "feature_adoption": FEATURE_ADOPTION_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "churn_by_segment": CHURN_BY_SEGMENT_SQL,
+    "cohort_churn": COHORT_CHURN_SQL,
+    "churn_reason_trend": CHURN_REASON_TREND_SQL,
 }
