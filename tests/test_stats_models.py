@@ -3,8 +3,6 @@ brute-force computations on small data built here."""
 
 from __future__ import annotations
 
-import itertools
-import math
 import random
 
 import numpy as np
