@@ -346,6 +346,8 @@ CHURN_BY_SEGMENT_SQL = _SEGMENTED + "\nUNION ALL\n".join(
     for label, _ in SEGMENT_SOURCES
 )
 
+ACCOUNT_SEGMENTS_SQL = _SEGMENTED + f"SELECT account_id, {', '.join(label for label, _ in SEGMENT_SOURCES)} FROM segmented"
+
 COHORT_CHURN_SQL = f"""
 WITH acct AS ({ACCOUNT_TABLE_SQL})
 SELECT CAST(date_trunc('month', signup_date) AS DATE) AS signup_month, count(*) AS accounts,
@@ -394,6 +396,7 @@ REPORTS_EXPECTED_SQL = {
     "feature_adoption": FEATURE_ADOPTION_SQL,
     "correlation_matrix": CORRELATION_MATRIX_SQL,
     "churn_by_segment": CHURN_BY_SEGMENT_SQL,
+    "account_segments": ACCOUNT_SEGMENTS_SQL,
     "cohort_churn": COHORT_CHURN_SQL,
     "churn_reason_trend": CHURN_REASON_TREND_SQL,
 }
