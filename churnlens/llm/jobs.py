@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import packing, personal_data, quality, simhash, toxicity
+from churnlens.llm import bpe, packing, personal_data, quality, sharding, simhash, toxicity, urls, warc
 from churnlens.llm.frames import read_table
+from churnlens.session import new_run_dir
+
+# Hosts and paths with a fixed verdict; the longest that fits a URL decides.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 HELD_OUT = "crc32(cast(doc_id AS string)) % 3 = 1"
 
@@ -48,3 +58,38 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(_span_list(F.col("found.base")), 256).alias("base_sha256"),
         _span_list(F.col("found.spans")).alias("spans"),
     )
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of near-equal bytes that keep equal texts together."""
+    placed = sharding.shard_documents(read_table(spark, source_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive all pages as compressed WARC files and report every record as read back."""
+    folder = new_run_dir(spark, "page_archives")
+    warc.write_archives(read_table(spark, source_dir, "pages"), folder)
+    number = lambda column: F.regexp_extract(column, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+    return warc.read_archives(spark, folder).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "problem")
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's host, path and verdict, by rule or else by the terms in its URL."""
+    pages = read_table(spark, source_dir, "pages")
+    host, path = urls.url_parts(F.col("url"))
+    split = pages.select("page_id", host.alias("host"), path.alias("path"), urls.term_counts()(F.col("url")).alias("terms"))
+    ruled = split.withColumn("rule", urls.matching_rule(F.col("host"), F.col("path"), list(URL_RULES)))
+    by_rule = F.element_at(F.create_map(*[F.lit(x) for pair in URL_RULES.items() for x in pair]), F.col("rule"))
+    by_terms = F.when(urls.is_unwanted(F.col("terms")), "block").otherwise("allow")
+    return ruled.select("page_id", "host", "path", "rule", F.coalesce(by_rule, by_terms).alias("verdict"),
+                        F.col("terms.strict").alias("strict_terms"), F.col("terms.soft").alias("soft_terms"))
+
+
+def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's token count and digests of its token ids and of the text decoded from them."""
+    digests = bpe.round_trip(bpe.tokenizer_path("word_bpe_49k.json"))
+    found = read_table(spark, source_dir, "documents").select("doc_id", digests(F.col("text")).alias("found"))
+    return found.select("doc_id", "found.*")
