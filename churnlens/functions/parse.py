@@ -138,9 +138,10 @@ def lenient_flag_sql(c: str) -> str:
 
 
 def _rounded_integer_sql(v: str, type_name: str) -> str:
-    # Decimal rounding is half away from zero; try_cast turns overflow into null.
+    # Half away from zero, so only the first fraction digit matters; try_cast turns overflow into null.
+    first_digit = f"regexp_replace({v}, '([.][0-9])[0-9]+$', '$1')"
     return (f"(CASE WHEN {v} RLIKE {lit_sql(PLAIN_NUMBER)} THEN "
-            f"try_cast(round(try_cast({v} AS DECIMAL(38,10)), 0) AS {type_name}) END)")
+            f"try_cast(round(try_cast({first_digit} AS DECIMAL(38,1)), 0) AS {type_name}) END)")
 
 
 def _decimal_sql(v: str, type_name: str) -> str:

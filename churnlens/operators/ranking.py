@@ -16,9 +16,6 @@ from pyspark.sql.window import Window
 
 from churnlens.session import ensure_checkpoint_dir
 
-DEFAULT_ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 10_000
-
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their position 1..k.
@@ -30,18 +27,11 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def _range_layout(df: DataFrame, order: list[Column], rows_per_range: int | None) -> DataFrame:
-    """Rows range-partitioned on ``order`` with their partition number, checkpointed.
-
-    The number of ranges follows ``rows_per_range`` when given (one count of the input),
-    else the session's shuffle partition setting.
-    """
+def _range_layout(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows range-partitioned on ``order`` with their partition number, checkpointed."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    if rows_per_range:
-        ranges = max(1, min(MAX_RANGES, -(-df.count() // rows_per_range)))
-    else:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return (
         df.repartitionByRange(ranges, *order)
         .withColumn("_range", F.spark_partition_id())
@@ -49,15 +39,14 @@ def _range_layout(df: DataFrame, order: list[Column], rows_per_range: int | None
     )
 
 
-def global_position(df: DataFrame, order: list[Column], position_col: str = "position",
-                    rows_per_range: int | None = None) -> DataFrame:
+def global_position(df: DataFrame, order: list[Column], position_col: str = "position") -> DataFrame:
     """Add the 1-based position of each row in ``order`` over the whole DataFrame.
 
     Rows equal in every sort column are interchangeable and get consecutive positions in
     an unspecified order.
     """
     spark = df.sparkSession
-    laid_out = _range_layout(df, order, rows_per_range)
+    laid_out = _range_layout(df, order)
     sizes = laid_out.groupBy("_range").agg(F.count(F.lit(1)).alias("_size")).collect()
     offsets, running = [], 0
     for row in sorted(sizes, key=lambda r: r["_range"]):
@@ -72,8 +61,7 @@ def global_position(df: DataFrame, order: list[Column], position_col: str = "pos
     )
 
 
-def running_total(df: DataFrame, order: list[Column], weight: str, out_col: str = "before",
-                  rows_per_range: int | None = None) -> DataFrame:
+def running_total(df: DataFrame, order: list[Column], weight: str, out_col: str = "before") -> DataFrame:
     """Add the sum of ``weight`` over all rows strictly before each row in ``order``.
 
     Same layout as :func:`global_position`: range partitions checkpointed to shared
@@ -81,7 +69,7 @@ def running_total(df: DataFrame, order: list[Column], weight: str, out_col: str
     Rows must be distinct in the sort columns for "strictly before" to be well defined.
     """
     spark = df.sparkSession
-    laid_out = _range_layout(df, order, rows_per_range)
+    laid_out = _range_layout(df, order)
     sizes = laid_out.groupBy("_range").agg(F.sum(weight).alias("_size")).collect()
     offsets, running = [], 0
     for row in sorted(sizes, key=lambda r: r["_range"]):
@@ -94,3 +82,19 @@ def running_total(df: DataFrame, order: list[Column], weight: str, out_col: str
         .withColumn(out_col, F.col("_offset") + F.coalesce(F.sum(weight).over(within), F.lit(0)))
         .drop("_range", "_offset")
     )
+
+
+def medians(values: DataFrame, key: str, value: str) -> DataFrame:
+    """``(key, median)``: the exact median of the non-null ``value`` of each ``key``.
+
+    Counts per distinct value are ranked over the whole table, so no key's values have to fit
+    into one task; of an even number the two middle values are averaged.
+    """
+    counted = values.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_total(counted, [F.col(key), F.col(value)], "_n", "_before")
+    totals = ranked.groupBy(key).agg(F.sum("_n").alias("_total"), F.min("_before").alias("_start"))
+    first, last = F.col("_before") - F.col("_start") + 1, F.col("_before") - F.col("_start") + F.col("_n")
+    holds = lambda rank: (first <= rank) & (last >= rank)
+    low, high = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
+    middle = ranked.join(totals, key).where(holds(low) | holds(high))
+    return middle.groupBy(key).agg(((F.min(value) + F.max(value)) / 2).alias("median"))

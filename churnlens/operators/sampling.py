@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnlens.operators.frames import with_scalars
-from churnlens.operators.ranking import global_position
+from churnlens.operators.frames import unpivot_columns, with_scalars
+from churnlens.operators.ranking import global_position, medians
 
 
 def _unit_hash(*parts: Column) -> Column:
@@ -84,8 +84,8 @@ class MedianImputer:
 
     @classmethod
     def fit(cls, train: DataFrame, cols: list[str]) -> "MedianImputer":
-        row = train.agg(*[F.median(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-        return cls({c: row[f"m{i}"] for i, c in enumerate(cols)})
+        found = medians(unpivot_columns(train, cols, value_type="double"), "column_name", "value").collect() if cols else []
+        return cls(dict.fromkeys(cols) | {r["column_name"]: r["median"] for r in found})
 
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns({

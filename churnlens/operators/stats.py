@@ -73,7 +73,7 @@ def mann_whitney(df: DataFrame, features: list[str] | tuple[str, ...], label: st
     ok = (F.col("n0") > 0) & (F.col("n1") > 0)
     tested = sums.select(
         "feature",
-        F.when(ok, u).alias("u_statistic"),
+        F.when(ok & (variance > 0), u).alias("u_statistic"),
         F.when(ok & (variance > 0), F.try_divide(F.abs(u - F.col("n0") * F.col("n1") / 2) - 0.5, F.sqrt(variance))).alias("_z"),
     ).withColumn("p_value", F.when(F.col("_z").isNotNull(), normal_two_sided_p(F.greatest(F.col("_z"), F.lit(0.0)))))
 

@@ -101,9 +101,10 @@ def fingerprint(df: DataFrame) -> DataFrame:
     """One row: the row count and two order-independent sums of 64-bit row hashes.
 
     Two tables with the same rows (as a multiset) have the same fingerprint; comparing
-    fingerprints costs one aggregation per table instead of shuffling every row.
+    fingerprints costs one aggregation per table instead of shuffling every row.  Hashes pass
+    over nulls, so which columns are null is hashed too; otherwise shifted columns would match.
     """
-    cols = [F.col(c) for c in df.columns]
+    cols = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),

@@ -45,7 +45,7 @@ def _flag(c: str) -> str:
 
 def _int(c: str, t: str) -> str:
     v = _stripped(c)
-    return f"(CASE WHEN regexp_full_match({v}, {_NUMBER}) THEN TRY_CAST(round(TRY_CAST({v} AS DECIMAL(38,10)), 0) AS {t}) END)"
+    return f"(CASE WHEN regexp_full_match({v}, {_NUMBER}) THEN TRY_CAST(round(TRY_CAST(regexp_replace({v}, '([.][0-9])[0-9]+$', '\\1') AS DECIMAL(38,1)), 0) AS {t}) END)"
 
 
 def _dec(c: str, t: str) -> str:

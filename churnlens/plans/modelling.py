@@ -24,19 +24,28 @@ from churnlens.operators.sampling import (
     MedianImputer, class_weights as class_weights_op, random_oversample, smote, stratified_split,
 )
 from churnlens.plans.tables import account_table, subscription_table
+from churnlens.schemas import TABLES
 from churnlens.session import new_run_dir
 from churnlens.sources.sinks import publish
 
 LABEL = "target_churn"
 SUB_LABEL = "target_churn_subscription"
-_MEMO: dict[tuple, object] = {}
+_MEMO: dict[tuple, tuple[object, object]] = {}
+
+
+def _input_version(spark: SparkSession, source_dir: str) -> tuple:
+    """Path, length and modification time of every input file, from a listing without contents."""
+    paths = [f"{source_dir.rstrip('/')}/{table}.parquet" for table in TABLES]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", F.unix_micros("modificationTime"))
+    return tuple(sorted(tuple(f) for f in files.collect()))
 
 
 def _memo(spark: SparkSession, source_dir: str, name: str, build):
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), name)
-    if key not in _MEMO:
-        _MEMO[key] = build()
-    return _MEMO[key]
+    """What ``build`` returned for the input files as they are now; built anew once they change."""
+    key, version = (spark.sparkContext.applicationId, source_dir.rstrip("/"), name), _input_version(spark, source_dir)
+    if key not in _MEMO or _MEMO[key][0] != version:
+        _MEMO[key] = (version, build())
+    return _MEMO[key][1]
 
 
 # ------------------------------------------------------------------------- features
@@ -164,10 +173,11 @@ def random_oversample_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _enriched(spark, source_dir):
-    """Split frame plus enrichment of the pruned features (statistics over all rows)."""
+    """Split frame plus features derived from the pruned ones, measured on training rows."""
     def build():
-        df, feats = FE.enrich_account_features(split_frame(spark, source_dir), kept(spark, source_dir))
-        return publish(df, "account_enriched", new_run_dir(spark, "account_modelling")), feats
+        enrichment = FE.fit_enrichment(_train(spark, source_dir), kept(spark, source_dir), LABEL)
+        df = enrichment.transform(split_frame(spark, source_dir))
+        return publish(df, "account_enriched", new_run_dir(spark, "account_modelling")), enrichment.features
     return _memo(spark, source_dir, "enriched", build)
 
 

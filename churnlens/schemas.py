@@ -92,9 +92,3 @@ def raw_schema(table: str) -> T.StructType:
 
 def kind_of(table: str, column: str) -> str:
     return COLUMN_KINDS[table].get(column, "text")
-
-
-def typed_schema(table: str) -> T.StructType:
-    return T.StructType(
-        [T.StructField(c, SPARK_TYPES[kind_of(table, c)], True) for c in RAW_COLUMNS[table]]
-    )

@@ -9,57 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.schemas import TABLES, raw_schema
+from churnlens.schemas import raw_schema
 
-# A character that never occurs in the exports, so the CSV reader detects no nulls.
-_NO_NULL_TOKEN = "\u0000"
 
+def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Scan one raw table with its all-text schema.
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A raw export stored as one unsplittable file (a single Parquet row group, say) scans in
-    one task, and every row-local parsing step after it would run on one core.  Such
-    inputs are small, so a round-robin repartition is cheap; large inputs already scan in
-    many tasks and are left untouched.
+    CSV cannot tell a missing field from an empty one, and Spark reads both as null; here both
+    are empty text, which cleaning counts as missing.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
-def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Scan one raw table with its all-text schema."""
-    schema = raw_schema(table)
+    reader = spark.read.schema(raw_schema(table))
     if fmt == "parquet":
-        return spread(spark.read.schema(schema).parquet(path))
+        return reader.parquet(path)
     if fmt == "csv":
-        return spread(
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("nullValue", _NO_NULL_TOKEN)
-            .option("emptyValue", "")
-            .csv(path)
-        )
+        text = reader.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+        return text.fillna("")
     raise ValueError(f"unsupported raw format: {fmt}")
-
-
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Headered CSV scan with a given schema, or inferred types when none is given."""
-    reader = (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    )
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def load_raw_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The five raw tables found under ``source_dir`` as ``<table>.<fmt>``."""
-    base = source_dir.rstrip("/")
-    return {t: read_raw(spark, f"{base}/{t}.{fmt}", t, fmt) for t in TABLES}

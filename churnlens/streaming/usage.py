@@ -1,12 +1,11 @@
 """Usage measures kept current from usage exports arriving as files.
 
-Raw usage files landing in a folder are read as a stream with the declared all-text
-schema, cleaned row by row exactly as the batch cleaning does, and aggregated in Spark's
-fault-tolerant state store.  Each micro-batch writes the groups it changed to
-``<output>/updates/batch=<id>/attempt=<uuid>``; the current table is the newest update of
-every group.  The checkpoint under ``<output>/checkpoint`` makes a restarted query resume
-where it stopped: offsets and state are recovered, so no file is lost or counted twice, and
-a micro-batch replayed after a failure rewrites the same rows under a new attempt.
+Raw usage files are read as a stream with the declared all-text schema and cleaned row by row
+exactly as the batch cleaning does.  Each micro-batch writes its own sums, and the current
+table is the total over all batches, so a row counts however late it arrives and whatever date
+it bears, and no state has to expire.  The checkpoint makes a restarted query resume where it
+stopped.  A batch repeated after a failure is written again under a new attempt, of which one
+counts.  From time to time the batches so far are folded into one total to keep reads short.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from churnlens.functions.parse import flag_number
 from churnlens.operators.typing import clean_table
@@ -23,124 +21,105 @@ from churnlens.schemas import raw_schema
 from churnlens.session import new_run_dir
 
 _MEASURES = ("usage_count", "usage_duration_secs", "error_count")
+FOLD_AFTER = 50
 
 
-def usage_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
-                      file_glob: str = "feature_usage*.parquet") -> DataFrame:
-    """Raw usage rows from Parquet files arriving in ``landing_dir``, all columns as text."""
-    reader = spark.readStream.schema(raw_schema("feature_usage")).option("pathGlobFilter", file_glob)
+def usage_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw usage rows, all columns as text, from everything named ``feature_usage*.parquet``.
+
+    Each may be a single file or a table's folder of part files; files added later are found.
+    """
+    reader = spark.readStream.schema(raw_schema("feature_usage"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
-
-
-def subscription_usage_state(clean_usage: DataFrame) -> DataFrame:
-    """Streaming aggregate per subscription: row count, sums and non-null counts of the
-    three measures, beta rows and the set of features used (bounded by the feature
-    catalogue), from which the rollup's means and distinct count follow."""
-    return clean_usage.where(F.col("subscription_id").isNotNull()).groupBy("subscription_id").agg(
-        F.count(F.lit(1)).alias("usage_event_count"),
-        *[F.sum(m).alias(f"_sum_{m}") for m in _MEASURES],
-        *[F.count(m).alias(f"_cnt_{m}") for m in _MEASURES],
-        F.sum(flag_number("is_beta_feature")).alias("_beta"),
-        F.collect_set("feature_name").alias("_features"),
-    )
+    return reader.parquet(f"{landing_dir.rstrip('/')}/feature_usage*.parquet")
 
 
-def finish_subscription_usage(state: DataFrame) -> DataFrame:
-    """Rollup columns from the aggregated state."""
-    totals = {"usage_count": "total_usage_count", "usage_duration_secs": "total_usage_duration_secs",
-              "error_count": "total_error_count"}
-    means = {"usage_count": "avg_usage_count", "usage_duration_secs": "avg_usage_duration_secs",
-             "error_count": "avg_error_count"}
-    return state.select(
-        "subscription_id",
-        F.col("usage_event_count").cast("bigint").alias("usage_event_count"),
-        *[F.coalesce(F.col(f"_sum_{m}"), F.lit(0)).cast("bigint").alias(totals[m]) for m in _MEASURES],
-        F.size("_features").cast("bigint").alias("unique_features_used"),
-        (F.col("_beta") / F.col("usage_event_count")).alias("beta_feature_usage_rate"),
-        *[F.try_divide(F.col(f"_sum_{m}").cast("double"), F.col(f"_cnt_{m}").cast("double")).alias(means[m])
-          for m in _MEASURES],
+def partial_usage(clean_usage: DataFrame, keys: list[str]) -> DataFrame:
+    """Row counts, sums and non-null counts of the measures, and beta rows, per key."""
+    return clean_usage.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("usage_rows"),
+        *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(f"sum_{m}") for m in _MEASURES],
+        *[F.count(m).alias(f"cnt_{m}") for m in _MEASURES],
+        F.sum(flag_number("is_beta_feature")).cast("bigint").alias("beta_rows"),
     )
 
 
-def daily_feature_state(clean_usage: DataFrame, lateness: str = "400 days") -> DataFrame:
-    """Streaming aggregate per (day, feature, subscription), with an event-time watermark.
-
-    Keying by subscription as well keeps each state row small however many subscriptions
-    use a feature on a day; the per-day distinct count is a sum over these rows.  Rows
-    later than ``lateness`` behind the newest day seen are dropped and old state expires.
-    """
-    rows = clean_usage.where(F.col("usage_date").isNotNull() & F.col("feature_name").isNotNull())
-    return (
-        rows.withColumn("_event_time", F.col("usage_date").cast("timestamp"))
-        .withWatermark("_event_time", lateness)
-        .groupBy("_event_time", "usage_date", "feature_name", "subscription_id")
-        .agg(
-            F.count(F.lit(1)).alias("usage_rows"),
-            F.coalesce(F.sum("usage_count"), F.lit(0)).cast("bigint").alias("total_usage_count"),
-            F.coalesce(F.sum("error_count"), F.lit(0)).cast("bigint").alias("total_errors"),
-        )
-        .drop("_event_time")
-    )
+def _total(parts: DataFrame, keys: list[str]) -> DataFrame:
+    measures = [c for c in parts.columns if c not in (*keys, "batch", "kind", "attempt")]
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
 
 
-def finish_daily_feature_usage(state: DataFrame) -> DataFrame:
-    return state.groupBy("usage_date", "feature_name").agg(
-        F.sum("usage_rows").cast("bigint").alias("usage_rows"),
-        F.sum("total_usage_count").cast("bigint").alias("total_usage_count"),
-        F.sum("total_errors").cast("bigint").alias("total_errors"),
-        F.count("subscription_id").alias("distinct_subscriptions"),
-    )
-
-
-def _write_updates(output_dir: str):
+def _write_part(output_dir: str, keys: list[str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        path = f"{output_dir}/updates/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        batch.write.mode("errorifexists").parquet(path)
+        attempt = uuid.uuid4().hex[:12]
+        partial_usage(batch, keys).write.parquet(f"{output_dir}/updates/batch={batch_id}/kind=part/attempt={attempt}")
     return handle
 
 
-def latest_updates(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
-    """Newest written update of every group (a replayed batch wrote identical rows)."""
-    updates = spark.read.parquet(f"{output_dir}/updates")
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch"), F.asc("attempt"))
-    return updates.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch", "attempt")
+def _counted_parts(spark: SparkSession, output_dir: str) -> tuple[DataFrame, int, int]:
+    """The newest folded total with all later parts, one attempt of each; the last batch and how many."""
+    written = spark.read.option("basePath", f"{output_dir}/updates").parquet(f"{output_dir}/updates")
+    attempts = written.groupBy("batch", "kind").agg(F.min("attempt").alias("attempt")).collect()
+    folded = max((r["batch"] for r in attempts if r["kind"] == "total"), default=-1)
+    chosen = [r for r in attempts if (r["batch"], r["kind"]) == (folded, "total") or (r["kind"] == "part" and r["batch"] > folded)]
+    return written.where(F.col("attempt").isin([r["attempt"] for r in chosen])), max((r["batch"] for r in attempts), default=-1), len(chosen)
+
+
+def current_total(spark: SparkSession, output_dir: str, keys: list[str], fold_after: int = FOLD_AFTER) -> DataFrame:
+    """Sums per key over all batches; folds them first when more than ``fold_after`` are apart."""
+    parts, last, apart = _counted_parts(spark, output_dir)
+    if apart > fold_after:
+        _total(parts, keys).write.parquet(f"{output_dir}/updates/batch={last}/kind=total/attempt={uuid.uuid4().hex[:12]}")
+        parts = _counted_parts(spark, output_dir)[0]
+    return _total(parts, keys)
 
 
-def run_stream(state: DataFrame, output_dir: str, wait: bool = True):
-    """Start the stateful query with a checkpoint under ``output_dir`` and drain the input.
+def drain(stream: DataFrame, output_dir: str, keys: list[str]) -> None:
+    """Process every file present, in as many micro-batches as the source's options allow.
 
-    ``availableNow`` processes every file present at start (in as many micro-batches as
-    the source options allow) and stops; calling it again with the same ``output_dir``
-    resumes from the checkpoint and processes only files that arrived since.
+    Calling it again with the same ``output_dir`` continues from the checkpoint with files that
+    arrived since.
     """
     query = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(_write_updates(output_dir))
+        stream.writeStream.foreachBatch(_write_part(output_dir, keys))
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    if wait:
-        query.awaitTermination()
-    return query
+    query.awaitTermination()
 
 
 def usage_stream_rollup(spark: SparkSession, landing_dir: str, output_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-subscription usage measures maintained by a stream over ``landing_dir``."""
-    out = output_dir or new_run_dir(spark, "usage_stream_rollup")
+    out, keys = output_dir or new_run_dir(spark, "usage_stream_rollup"), ["subscription_id", "feature_name"]
     stream = clean_table(usage_file_stream(spark, landing_dir, max_files_per_trigger), "feature_usage")
-    run_stream(subscription_usage_state(stream), out)
-    return finish_subscription_usage(latest_updates(spark, out, ["subscription_id"]))
+    drain(stream.where(F.col("subscription_id").isNotNull()), out, keys)
+    total = current_total(spark, out, keys).groupBy("subscription_id").agg(
+        F.sum("usage_rows").alias("rows"), F.sum("beta_rows").alias("beta"), F.count("feature_name").alias("features"),
+        *[F.sum(f"{part}_{m}").alias(f"{part}_{m}") for m in _MEASURES for part in ("sum", "cnt")])
+    mean = lambda m: F.try_divide(F.col(f"sum_{m}").cast("double"), F.col(f"cnt_{m}").cast("double"))
+    return total.select(
+        "subscription_id",
+        F.col("rows").alias("usage_event_count"),
+        *[F.col(f"sum_{m}").alias(f"total_{m}") for m in _MEASURES],
+        F.col("features").alias("unique_features_used"),
+        (F.col("beta") / F.col("rows")).alias("beta_feature_usage_rate"),
+        *[mean(m).alias(f"avg_{m}") for m in _MEASURES],
+    )
 
 
 def daily_feature_usage_stream(spark: SparkSession, landing_dir: str, output_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per day and feature usage measures maintained by a stream that accepts late rows."""
+    """Per day and feature usage measures maintained by a stream that counts rows however late."""
     out = output_dir or new_run_dir(spark, "daily_feature_usage_stream")
+    keys = ["usage_date", "feature_name", "subscription_id"]
     stream = clean_table(usage_file_stream(spark, landing_dir, max_files_per_trigger), "feature_usage")
-    run_stream(daily_feature_state(stream), out)
-    state = latest_updates(spark, out, ["usage_date", "feature_name", "subscription_id"])
-    return finish_daily_feature_usage(state)
+    drain(stream.where(F.col("usage_date").isNotNull() & F.col("feature_name").isNotNull()), out, keys)
+    return current_total(spark, out, keys).groupBy("usage_date", "feature_name").agg(
+        F.sum("usage_rows").alias("usage_rows"),
+        F.sum("sum_usage_count").alias("total_usage_count"),
+        F.sum("sum_error_count").alias("total_errors"),
+        F.count("subscription_id").alias("distinct_subscriptions"),
+    )
