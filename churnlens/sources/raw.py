@@ -7,9 +7,21 @@ supported; CSV keeps quoted commas, quotes and newlines inside free text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from churnlens.schemas import raw_schema
+from churnlens.schemas import RAW_COLUMNS, raw_schema
+
+
+def _csv(reader: DataFrameReader, path: str) -> DataFrame:
+    return reader.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+
+
+def read_csv_records(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A headered CSV export as text, with ``malformed_record`` holding any record whose fields
+    do not match the columns; it is null for sound records."""
+    schema = raw_schema(table).add("malformed_record", "string")
+    reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", "malformed_record")
+    return _csv(reader, path).fillna("", subset=list(RAW_COLUMNS[table]))
 
 
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -22,6 +34,5 @@ def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        text = reader.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-        return text.fillna("")
+        return _csv(reader, path).fillna("")
     raise ValueError(f"unsupported raw format: {fmt}")

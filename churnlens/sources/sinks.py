@@ -1,33 +1,51 @@
 """Publish tables and export CSV.
 
-A published table is written as a new Parquet snapshot under the job's output folder and
-registered as a temporary view of the same name, replacing the view of any earlier run.
+A published table is written as a new Parquet snapshot under the job's output folder,
+registered as a temporary view of the same name and noted in a list of snapshots, by which
+:func:`read_published` finds the newest one from any session.
 Writers never delete: each run owns a fresh folder, so a rerun cannot remove data it did
 not write and readers of an older snapshot are never disturbed.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.session import new_run_dir
+from churnlens.session import new_run_dir, output_root
 
 CSV_DATE_FORMAT = "yyyy-MM-dd"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def publish(df: DataFrame, name: str, run_dir: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet, register view ``name`` over it and return the written table."""
+    """Write ``df`` as Parquet, make it the current table ``name`` and return the written table."""
     spark = df.sparkSession
     path = f"{run_dir.rstrip('/')}/{name}" if run_dir else new_run_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     written.createOrReplaceTempView(name)
+    note = spark.range(1).select(F.lit(name).alias("name"), F.lit(path).alias("path"), F.lit(time.time_ns()).alias("written_at"))
+    note.write.mode("append").parquet(_snapshot_list(spark))
     return written
 
 
+def _snapshot_list(spark: SparkSession) -> str:
+    return f"{output_root(spark)}/_snapshots"
+
+
+def read_published(spark: SparkSession, name: str) -> DataFrame:
+    """The newest published table ``name``, whichever session wrote it."""
+    notes = spark.read.schema("name string, path string, written_at bigint").parquet(_snapshot_list(spark))
+    newest = notes.where(F.col("name") == name).agg(F.max_by("path", "written_at").alias("path")).first()["path"]
+    if newest is None:
+        raise ValueError(f"no published table {name}")
+    return spark.read.parquet(newest)
+
+
 def _csv_ready(df: DataFrame) -> DataFrame:
     """Render dates and timestamps in the fixed export formats; other columns as they are."""
     cols = []
