@@ -242,7 +242,6 @@ def quality_rules(docs: DataFrame, tail: float = 1e-9) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`quality_rules` keeps, with their columns unchanged."""
-    rejected = quality_rules(docs).where(~F.col("kept")).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    return docs.join(rejected, same, "left_anti")
+    rejected = quality_rules(docs).where(~F.col("kept")).select("doc_id", "text_hash").distinct()
+    same = F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.xxhash64("d.text") == F.col("r.text_hash"))
+    return docs.alias("d").join(rejected.alias("r"), same, "left_anti")

@@ -148,25 +148,36 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     return together.mapInPandas(_link_cells(max_bits), "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``(doc_id, text_hash, fp, root)`` for each row of ``docs``; a group shares its ``root``."""
+    marked = saved(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash(shingle)(F.col("text")).alias("fp")))
+    distinct = marked.select("fp").distinct()
+    roots = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fp")
+    return marked.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``(doc_id, fp, component_id)``: the smallest ``doc_id`` reachable over linked fingerprints.
 
     Null and empty texts have fingerprint 0 and link like any other.  Repeated rows give
-    repeated results; other columns of ``docs`` are ignored; an empty table gives no rows.
+    repeated results; a group whose ids are all null has a null ``component_id``; other columns
+    of ``docs`` are ignored; an empty table gives no rows.
     """
-    marked = saved(docs.select("doc_id", simhash(shingle)(F.col("text")).alias("fp")))
-    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(distinct.select("fp"), max_bits))
-    placed = saved(distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-                   .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
-    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(placed.join(smallest, "root").select("fp", "component_id"), "fp")
+    rows = saved(_grouped(docs, shingle, max_bits))
+    smallest = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(smallest, "root").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The row of ``docs`` with the smallest ``doc_id`` of each group, columns unchanged.
+    """One row of each group of near-duplicates in ``docs``, columns unchanged.
 
-    Rows that repeat that ``doc_id`` are copies of one document; one of them stays.
+    It is the one with the smallest ``doc_id``, null ids last and ties broken by the text's hash.
+    Different texts that share an id are different documents; of rows with the same id and text
+    one stays.
     """
-    surplus = near_duplicates(docs, shingle, max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
+    rows = saved(_grouped(docs, shingle, max_bits))
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_hash"))
+    first = rows.groupBy("root").agg(F.min(order).alias("first"))
+    surplus = rows.join(first, "root").where(order != F.col("first")).select("doc_id", "text_hash").distinct()
+    same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.xxhash64("d.text") == F.col("s.text_hash"))
+    return docs.alias("d").join(surplus.alias("s"), same, "left_anti").dropDuplicates(["doc_id", "text"])

@@ -6,7 +6,7 @@ import xxhash
 
 from churnlens.llm import simhash
 from churnlens.llm.components import connected_components
-from tests.llm.rows import corpus, frame
+from tests.llm.rows import corpus, frame, prose
 
 
 def expected_fingerprint(text):
@@ -75,6 +75,16 @@ def test_one_of_each_group_stays(spark):
     assert simhash.drop_near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_missing_and_shared_ids_lose_no_text(spark):
+    rng = random.Random(12)
+    texts = [prose(rng, 80) for _ in range(5)]
+    ids = [None, None, 7, 7, 3]
+    rows = [(i, t, "en", "web", 0, "r", "k") for i, t in zip(ids, texts)]
+    rows += [rows[0], rows[3], (9, texts[1], "en", "web", 0, "r", "k"), (None, texts[4], None, None, None, None, None)]
+    kept = simhash.drop_near_duplicates(frame(spark, rows)).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted(zip(texts, [0, 9, 7, 7, 3]))
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001), (5, 5)], "a long, b long")
     found = {r.node: r.root for r in connected_components(edges).collect()}
