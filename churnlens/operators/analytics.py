@@ -17,7 +17,7 @@ from churnlens.operators.comoments import pairwise_correlation
 from churnlens.operators.frames import side_by_side, unpivot_columns, with_scalars
 from churnlens.operators.frames import union_all as _union
 from churnlens.operators.quality import describe_long, is_zero_revenue
-from churnlens.operators.ranking import global_position, top_k
+from churnlens.operators.ranking import column_medians, global_position, top_k
 from churnlens.session import ensure_checkpoint_dir
 
 
@@ -29,10 +29,6 @@ def _mean(c: str) -> Column:
     return F.avg(F.col(c).cast("double"))
 
 
-def _median(c: str) -> Column:
-    return F.median(F.col(c).cast("double"))
-
-
 # ---------------------------------------------------------------------------- frequencies
 
 FREQUENCY_COLUMNS = {
@@ -79,31 +75,31 @@ def customer_base_kpis(accounts: DataFrame, subscriptions: DataFrame) -> DataFra
     return side_by_side(a, s)
 
 
-def _revenue_measures(with_median: bool = True) -> list[Column]:
-    out = [
+def _revenue_measures() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("subscription_count"),
         _sum_dec("mrr_amount").alias("total_mrr"),
         _mean("mrr_amount").alias("mean_mrr"),
+        _sum_dec("arr_amount").alias("total_arr"),
+        _mean("arr_amount").alias("mean_arr"),
     ]
-    if with_median:
-        out.append(_median("mrr_amount").alias("median_mrr"))
-    out += [_sum_dec("arr_amount").alias("total_arr"), _mean("arr_amount").alias("mean_arr")]
-    if with_median:
-        out.append(_median("arr_amount").alias("median_arr"))
-    return out
+
+
+REVENUE_MEDIANS = {"median_mrr": "mrr_amount", "median_arr": "arr_amount"}
+REVENUE_COLUMNS = ("subscription_count", "total_mrr", "mean_mrr", "median_mrr", "total_arr", "mean_arr", "median_arr")
 
 
 def revenue_kpis(subscriptions: DataFrame) -> DataFrame:
-    return subscriptions.agg(
-        *_revenue_measures(),
-        F.count_if(is_zero_revenue(subscriptions)).alias("zero_revenue_count"),
-    )
+    measures = subscriptions.agg(*_revenue_measures(), F.count_if(is_zero_revenue(subscriptions)).alias("zero_revenue_count"))
+    return side_by_side(measures, column_medians(subscriptions, REVENUE_MEDIANS)).select(*REVENUE_COLUMNS, "zero_revenue_count")
 
 
 def revenue_by_plan(subscriptions: DataFrame) -> DataFrame:
+    planned = subscriptions.where(F.col("plan_tier").isNotNull())
+    measures = planned.groupBy("plan_tier").agg(*_revenue_measures())
     return (
-        subscriptions.where(F.col("plan_tier").isNotNull())
-        .groupBy("plan_tier").agg(*_revenue_measures())
+        measures.join(column_medians(planned, REVENUE_MEDIANS, ["plan_tier"]), "plan_tier", "left")
+        .select("plan_tier", *REVENUE_COLUMNS)
         .orderBy(F.desc("total_mrr"), "plan_tier")
     )
 
@@ -111,7 +107,7 @@ def revenue_by_plan(subscriptions: DataFrame) -> DataFrame:
 def revenue_by_billing(subscriptions: DataFrame) -> DataFrame:
     return (
         subscriptions.where(F.col("billing_frequency").isNotNull())
-        .groupBy("billing_frequency").agg(*_revenue_measures(with_median=False))
+        .groupBy("billing_frequency").agg(*_revenue_measures())
         .select("billing_frequency", "subscription_count", "total_mrr", "mean_mrr", "total_arr", "mean_arr")
     )
 
@@ -270,17 +266,23 @@ def support_kpis(tickets: DataFrame) -> DataFrame:
 
 
 def support_by_priority(tickets: DataFrame) -> DataFrame:
-    return tickets.where(F.col("priority").isNotNull()).groupBy("priority").agg(
+    known = tickets.where(F.col("priority").isNotNull())
+    measures = known.groupBy("priority").agg(
         F.count(F.lit(1)).alias("ticket_count"),
         F.avg(flag_number("escalation_flag")).alias("escalation_rate"),
         _mean("resolution_time_hours").alias("mean_resolution_hours"),
-        _median("resolution_time_hours").alias("median_resolution_hours"),
         _mean("first_response_time_minutes").alias("mean_first_response_minutes"),
-        _median("first_response_time_minutes").alias("median_first_response_minutes"),
         _mean("satisfaction_score_analytical").alias("mean_rated_score"),
-        _median("satisfaction_score_analytical").alias("median_rated_score"),
         F.count("satisfaction_score_analytical").alias("rated_count"),
     )
+    middle = column_medians(known, {
+        "median_resolution_hours": "resolution_time_hours",
+        "median_first_response_minutes": "first_response_time_minutes",
+        "median_rated_score": "satisfaction_score_analytical",
+    }, ["priority"])
+    return measures.join(middle, "priority", "left").select(
+        "priority", "ticket_count", "escalation_rate", "mean_resolution_hours", "median_resolution_hours",
+        "mean_first_response_minutes", "median_first_response_minutes", "mean_rated_score", "median_rated_score", "rated_count")
 
 
 def support_burden_top(support: DataFrame, k: int = 10) -> DataFrame:
@@ -440,12 +442,8 @@ def risk_score_top(account_tbl: DataFrame, k: int = 15) -> DataFrame:
     """Highest churn-risk accounts by a 0-6 score of churn flag, errors, tickets,
     satisfaction and feature breadth against their medians.  The score contains the churn
     label itself, so it describes past churn rather than predicting it."""
-    medians = account_tbl.agg(
-        _median("total_error_count").alias("_m_err"),
-        _median("ticket_count").alias("_m_tix"),
-        _median("avg_satisfaction_score").alias("_m_sat"),
-        _median("unique_features_used").alias("_m_feat"),
-    )
+    medians = column_medians(account_tbl, {
+        "_m_err": "total_error_count", "_m_tix": "ticket_count", "_m_sat": "avg_satisfaction_score", "_m_feat": "unique_features_used"})
     scored = with_scalars(account_tbl, medians).withColumn(
         "risk_score",
         (

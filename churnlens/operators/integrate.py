@@ -8,6 +8,8 @@ that owns a large share of all rows is reduced inside each input task before the
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,11 +39,11 @@ def left_join_preserving(left: DataFrame, right: DataFrame, key: str) -> DataFra
     )
 
 
-def fill_numeric_nulls(df: DataFrame, value: int = 0) -> DataFrame:
-    """Replace nulls by ``value`` in every numeric column; other columns keep their nulls."""
+def fill_numeric_nulls(df: DataFrame, value: int = 0, keep: Collection[str] = ()) -> DataFrame:
+    """Replace nulls by ``value`` in every numeric column but those in ``keep``; others keep their nulls."""
     out = []
     for field in df.schema.fields:
-        if isinstance(field.dataType, T.NumericType):
+        if isinstance(field.dataType, T.NumericType) and field.name not in keep:
             out.append(F.coalesce(F.col(field.name), F.lit(value).cast(field.dataType)).alias(field.name))
         else:
             out.append(F.col(field.name))
@@ -199,12 +201,11 @@ def account_usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataFram
     A usage row pairs with every subscription row of its id, so repeated subscription rows
     multiply it.  Instead of materialising that join (whose hottest subscription holds a
     large share of all usage), usage is first reduced to partial sums per subscription and
-    to distinct (subscription, feature) pairs; those small tables are joined to the
-    subscription-to-account multiplicities and summed with the multiplicity as weight.
-    Distinct features are counted over the whole account, not summed per subscription.
+    feature; that small table is joined to the subscription-to-account multiplicities and
+    summed with the multiplicity as weight, per account and feature and then per account.
+    So usage is read once, and distinct features are counted over the whole account.
     """
-    u = usage.where(F.col("subscription_id").isNotNull())
-    partial = u.groupBy("subscription_id").agg(
+    partial = usage.where(F.col("subscription_id").isNotNull()).groupBy("subscription_id", "feature_name").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(flag_number("is_beta_feature")).alias("_beta"),
         *[F.sum(src).alias(f"_s_{src}") for src, _, _ in _USAGE_MEASURES],
@@ -215,26 +216,17 @@ def account_usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataFram
         .groupBy("subscription_id", "account_id")
         .agg(F.count(F.lit(1)).alias("_m"))
     )
-    m = F.col("_m")
-    weighted = partial.join(owners, "subscription_id").groupBy("account_id").agg(
-        F.sum(F.col("_n") * m).alias("usage_event_count"),
-        F.sum(F.col("_beta") * m).alias("_beta"),
-        *[F.sum(F.col(f"_s_{src}") * m).alias(f"_s_{src}") for src, _, _ in _USAGE_MEASURES],
-        *[F.sum(F.col(f"_c_{src}") * m).alias(f"_c_{src}") for src, _, _ in _USAGE_MEASURES],
-    )
-    features = (
-        u.where(F.col("feature_name").isNotNull())
-        .select("subscription_id", "feature_name").distinct()
-        .join(owners.select("subscription_id", "account_id"), "subscription_id")
-        .select("account_id", "feature_name").distinct()
-        .groupBy("account_id").agg(F.count(F.lit(1)).alias("unique_features_used"))
-    )
-    out = weighted.join(features, "account_id", "left")
+    sums = ["_n", "_beta", *[f"_{part}_{src}" for part in "sc" for src, _, _ in _USAGE_MEASURES]]
+    per_feature = partial.join(owners, "subscription_id").groupBy("account_id", "feature_name").agg(
+        *[F.sum(F.col(c) * F.col("_m")).alias(c) for c in sums])
+    out = per_feature.groupBy("account_id").agg(
+        F.count("feature_name").alias("unique_features_used"), *[F.sum(c).alias(c) for c in sums]
+    ).withColumnRenamed("_n", "usage_event_count")
     return out.select(
         "account_id",
         "usage_event_count",
         *[F.coalesce(F.col(f"_s_{src}"), F.lit(0).cast("bigint")).alias(tot) for src, tot, _ in _USAGE_MEASURES],
-        F.coalesce(F.col("unique_features_used"), F.lit(0).cast("bigint")).alias("unique_features_used"),
+        "unique_features_used",
         (F.col("_beta") / F.col("usage_event_count")).alias("beta_feature_usage_rate"),
         *[
             F.try_divide(F.col(f"_s_{src}").cast("double"), F.col(f"_c_{src}").cast("double")).alias(avg)
@@ -267,8 +259,12 @@ def churn_rollup(churn: DataFrame) -> DataFrame:
     )
 
 
-def account_table(clean: dict[str, DataFrame]) -> DataFrame:
-    """One row per cleaned account row with its four rollups; numeric gaps become 0 (43 columns)."""
+def account_table(clean: dict[str, DataFrame], fill_means: bool = True) -> DataFrame:
+    """One row per cleaned account row with its four rollups; numeric gaps become 0 (43 columns).
+
+    With ``fill_means`` false, means (``avg_*``) of nothing stay null, so an account that never
+    rated a ticket does not count as satisfied 0 out of 5.
+    """
     acc = clean["accounts"].withColumns({
         "churn_flag_num": flag_number("churn_flag"),
         "is_trial_num": flag_number("is_trial"),
@@ -284,7 +280,7 @@ def account_table(clean: dict[str, DataFrame]) -> DataFrame:
     for r in rollups:
         out = out.join(r, "account_id", "left")
         cols += [c for c in r.columns if c != "account_id"]
-    return fill_numeric_nulls(out.select(cols))
+    return fill_numeric_nulls(out.select(cols), keep=() if fill_means else [c for c in cols if c.startswith("avg_")])
 
 
 SUBSCRIPTION_FLAGS = ("is_trial", "churn_flag", "upgrade_flag", "downgrade_flag", "auto_renew_flag")

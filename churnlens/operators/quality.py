@@ -18,6 +18,7 @@ from churnlens.functions.parse import col_sql, is_missing_sql
 from churnlens.schemas import FOREIGN_KEYS, PRIMARY_KEYS, RAW_COLUMNS, kind_of
 from churnlens.operators.frames import side_by_side, unpivot_columns
 from churnlens.operators.frames import union_all as _union
+from churnlens.operators.ranking import distribution, value_counts
 from churnlens.operators.typing import lenient_column_sql
 
 # ------------------------------------------------------------------ missing values, repeats
@@ -214,23 +215,12 @@ NUMERIC_COLUMNS = {
 def describe_long(long: DataFrame, group_cols: list[str], value: str = "value") -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per group of a long table.
 
-    Quartiles are exact (``percentile`` interpolates linearly between order statistics);
-    its buffer holds one entry per distinct value of the group, combined map-side.
+    Quartiles are exact and come from ranked value counts, so no group has to fit into one task.
     """
-    v = F.col(value)
-    q = F.percentile(v, [0.25, 0.5, 0.75])
-    return long.where(v.isNotNull()).groupBy(*group_cols).agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        q.alias("_q"),
-        F.max(v).alias("max"),
-    ).select(
-        *group_cols, "count", "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75"),
-        "max",
-    )
+    found = distribution(value_counts(long, group_cols, value), group_cols, value, "weight", [0.25, 0.5, 0.75])
+    q = F.col("quantiles")
+    return found.select(
+        *group_cols, "count", "mean", "std", "min", q[0].alias("p25"), q[1].alias("median"), q[2].alias("p75"), "max")
 
 
 def numeric_describe(clean: dict[str, DataFrame]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from churnlens.operators.frames import unpivot_columns
 from churnlens.session import ensure_checkpoint_dir
 
 
@@ -84,17 +85,52 @@ def running_total(df: DataFrame, order: list[Column], weight: str, out_col: str
     )
 
 
-def medians(values: DataFrame, key: str, value: str) -> DataFrame:
-    """``(key, median)``: the exact median of the non-null ``value`` of each ``key``.
+def distribution(counted: DataFrame, keys: list[str], value: str, weight: str, shares: list[float]) -> DataFrame:
+    """One row per combination of ``keys``: ``count``, ``mean``, sample ``std``, ``min``, ``max``, ``quantiles``.
 
-    Counts per distinct value are ranked over the whole table, so no key's values have to fit
-    into one task; of an even number the two middle values are averaged.
+    ``counted`` says how often (``weight``) each non-null ``value`` occurs, one row per value.  The
+    counts are ranked over the whole table, so no group's values have to fit into one task.
+    Quantiles are exact and interpolate linearly between neighbouring values.  Rows with a null
+    key are left out; ``std`` is null for a single value.
     """
-    counted = values.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = running_total(counted, [F.col(key), F.col(value)], "_n", "_before")
-    totals = ranked.groupBy(key).agg(F.sum("_n").alias("_total"), F.min("_before").alias("_start"))
-    first, last = F.col("_before") - F.col("_start") + 1, F.col("_before") - F.col("_start") + F.col("_n")
-    holds = lambda rank: (first <= rank) & (last >= rank)
-    low, high = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
-    middle = ranked.join(totals, key).where(holds(low) | holds(high))
-    return middle.groupBy(key).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+    ranked = running_total(counted, [F.col(c) for c in (*keys, value)], weight, "_before")
+    v, n = F.col(value), F.col(weight)
+    totals = ranked.groupBy(*keys).agg(
+        F.sum(n).alias("_total"), F.min("_before").alias("_start"), (F.sum(v * n) / F.sum(n)).alias("_mean"))
+    placed = ranked.join(totals, keys)
+    first = F.col("_before") - F.col("_start")
+    ranks = [F.lit(share) * (F.col("_total") - 1) for share in shares]
+    at = lambda rank: F.max(F.when((first <= rank) & (rank < first + n), v))
+    found = placed.groupBy(*keys).agg(
+        F.max("_total").alias("_total"), F.max("_mean").alias("mean"),
+        F.sum(n * (v - F.col("_mean")) * (v - F.col("_mean"))).alias("_squares"), F.min(v).alias("min"), F.max(v).alias("max"),
+        *[at(F.floor(rank)).alias(f"_low{i}") for i, rank in enumerate(ranks)],
+        *[at(F.ceil(rank)).alias(f"_high{i}") for i, rank in enumerate(ranks)],
+    )
+    part = [rank - F.floor(rank) for rank in ranks]
+    return found.select(
+        *keys, F.col("_total").cast("bigint").alias("count"), "mean",
+        F.when(F.col("_total") > 1, F.sqrt(F.try_divide(F.col("_squares"), F.col("_total") - 1))).alias("std"), "min", "max",
+        F.array(*[F.col(f"_low{i}") * (1 - p) + F.col(f"_high{i}") * p for i, p in enumerate(part)]).alias("quantiles"),
+    )
+
+
+def value_counts(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """How often (``weight``) each non-null ``value`` occurs with each combination of ``keys``."""
+    return values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("weight"))
+
+
+def medians(values: DataFrame, key: str, value: str) -> DataFrame:
+    """``(key, median)``: the exact median of the non-null ``value`` of each ``key``."""
+    found = distribution(value_counts(values, [key], value), [key], value, "weight", [0.5])
+    return found.select(key, F.col("quantiles")[0].alias("median"))
+
+
+def column_medians(df: DataFrame, columns: dict[str, str], keys: list[str] | None = None) -> DataFrame:
+    """One row per combination of ``keys`` (one in all without any) with the exact median of each
+    of ``columns``, which maps names of the result to columns of ``df``."""
+    keys = keys or []
+    long = unpivot_columns(df, list(columns.values()), keep=keys, value_type="double")
+    found = distribution(value_counts(long, [*keys, "column_name"], "value"), [*keys, "column_name"], "value", "weight", [0.5])
+    return found.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("column_name") == c, F.col("quantiles")[0])).alias(name) for name, c in columns.items()])

@@ -24,6 +24,12 @@ def _unit_hash(*parts: Column) -> Column:
     return h.cast("double") / F.lit(float(16 ** 13))
 
 
+def _hash_order(df: DataFrame, key: str, seed: int) -> list[Column]:
+    """A seeded random order of rows by ``key``.  Rows that share a key, as all with a null one do,
+    are told apart by their other columns, so they spread over ranges too."""
+    return [_unit_hash(F.lit(seed), F.col(key)).asc(), F.col(key).asc(), F.xxhash64(*df.columns).asc()]
+
+
 def holdout_quota(class_sizes: dict[int, int], test_share: float = 0.2) -> dict[int, int]:
     """Test rows per class: ``ceil(share * n)`` in total, shared by largest remainder."""
     n = sum(class_sizes.values())
@@ -45,10 +51,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     """
     sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = holdout_quota(sizes, test_share)
-    ordered = global_position(
-        df.withColumn("_h", _unit_hash(F.lit(seed), F.col(key))),
-        [F.col(label).asc(), F.col("_h").asc(), F.col(key).asc()], "_pos",
-    )
+    ordered = global_position(df, [F.col(label).asc(), *_hash_order(df, key, seed)], "_pos")
     starts, running = [], 0
     for c in sorted(sizes):
         starts.append((c, running, quota[c]))
@@ -57,7 +60,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     return (
         ordered.join(F.broadcast(start_df), label)
         .withColumn(split_col, F.when(F.col("_pos") - F.col("_start") <= F.col("_quota"), "test").otherwise("train"))
-        .drop("_h", "_pos", "_start", "_quota")
+        .drop("_pos", "_start", "_quota")
     )
 
 
@@ -112,10 +115,7 @@ def random_oversample(train: DataFrame, label: str, key: str, seed: int = 42,
     kept = majority.withColumn("copy", F.lit(1))
     if n1 == 0 or n0 == 0:
         return kept
-    indexed = global_position(
-        pool.withColumn("_h", _unit_hash(F.lit(seed), F.col(key))),
-        [F.col("_h").asc(), F.col(key).asc()], "_idx",
-    ).drop("_h")
+    indexed = global_position(pool, _hash_order(pool, key, seed), "_idx")
     draws = spark.range(n0).select(
         (F.floor(_unit_hash(F.lit(seed), F.lit("draw"), F.col("id")) * n1) + 1).cast("long").alias("_idx")
     ).groupBy("_idx").agg(F.count(F.lit(1)).alias("_times"))
@@ -171,7 +171,7 @@ def nearest_neighbours(points: DataFrame, k: int, seed: int = 42, band_block: in
         .groupBy("_idx").agg(F.max("_d").alias("_radius"))
     )
     # Pass 2: exact band join on the projection, bucket width = median radius.
-    width = radius.agg(F.median("_radius")).first()[0] or 1.0
+    width = radius.agg(F.percentile_approx("_radius", 0.5)).first()[0] or 1.0
     width = width if width > 0 else 1.0
     probes = proj.join(radius, "_idx").select(
         "_idx", "_vec", "_p", "_radius",
@@ -212,10 +212,7 @@ def smote(train: DataFrame, features: list[str], label: str, key: str, k: int =
     if needed <= 0 or n1 < 2:
         return spark.createDataFrame([], f"synthetic boolean, {label} int, " + ", ".join(f"{c} double" for c in features))
     kk = min(k, n1 - 1)
-    indexed = global_position(
-        pool.withColumn("_h", _unit_hash(F.lit(seed), F.col(key))),
-        [F.col("_h").asc(), F.col(key).asc()], "_idx",
-    ).select("_idx", F.array(*[F.col(c).cast("double") for c in features]).alias("_vec"))
+    indexed = global_position(pool, _hash_order(pool, key, seed), "_idx").select("_idx", F.array(*[F.col(c).cast("double") for c in features]).alias("_vec"))
     neighbours = nearest_neighbours(indexed, kk, seed)
     draws = spark.range(needed).select(
         (F.floor(_unit_hash(F.lit(seed), F.lit("base"), F.col("id")) * n1) + 1).cast("long").alias("_idx"),

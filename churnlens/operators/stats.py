@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.arith import chi2_one_dof_p, normal_two_sided_p
 from churnlens.operators.frames import union_all, unpivot_columns
-from churnlens.operators.ranking import running_total
+from churnlens.operators.ranking import distribution, running_total
 
 MANN_WHITNEY_FEATURES = (
     "usage_count_per_subscription", "usage_events_per_subscription",
@@ -49,14 +49,17 @@ def mann_whitney(df: DataFrame, features: list[str] | tuple[str, ...], label: st
         F.count_if(F.col(label) == 1).cast("double").alias("c1"),
     ).withColumn("t", F.col("c0") + F.col("c1"))
     ordered = running_total(per_value, [F.col("feature"), F.col("value")], "t", "before")
-    # Class means and medians come from the same per-value counts (weighted), so the
-    # input is aggregated once.
+    # Class means and medians come from the same per-value counts, so the input is aggregated once.
     summary = ordered.groupBy("feature").agg(
         F.try_divide(F.sum(F.col("value") * F.col("c0")), F.sum("c0")).alias("retained_mean"),
         F.try_divide(F.sum(F.col("value") * F.col("c1")), F.sum("c1")).alias("churned_mean"),
-        F.percentile(F.when(F.col("c0") > 0, F.col("value")), F.lit(0.5), F.col("c0").cast("long")).alias("retained_median"),
-        F.percentile(F.when(F.col("c1") > 0, F.col("value")), F.lit(0.5), F.col("c1").cast("long")).alias("churned_median"),
     )
+    by_class = ordered.select("feature", "value", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("class"), F.col(f"c{c}").alias("n")) for c in (0, 1)]))).where(F.col("n") > 0)
+    middle = distribution(by_class, ["feature", "class"], "value", "n", [0.5])
+    summary = summary.join(middle.groupBy("feature").agg(*[
+        F.max(F.when(F.col("class") == c, F.col("quantiles")[0])).alias(name)
+        for c, name in ((0, "retained_median"), (1, "churned_median"))]), "feature", "left")
     start = ordered.groupBy("feature").agg(F.min("before").alias("_start"))
     ranked = ordered.join(F.broadcast(start), "feature").withColumn(
         "mid_rank", F.col("before") - F.col("_start") + (F.col("t") + 1) / 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.operators import features as FE
 from churnlens.operators import integrate as I
 from churnlens.operators import quality as Q
 from churnlens.operators.typing import clean_table
@@ -77,26 +78,6 @@ def zero_usage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.zero_usage_audit(clean(spark, source_dir)["feature_usage"])
 
 
-def export_datasets(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The nine datasets the cleaning job exports, by export name."""
-    from churnlens.operators import features as FE
-
-    c = clean(spark, source_dir)
-    account_tbl = I.account_table(c)
-    subscription_tbl = I.subscription_table(c)
-    return {
-        "accounts_clean": c["accounts"],
-        "subscriptions_clean": c["subscriptions"],
-        "feature_usage_clean": c["feature_usage"],
-        "support_tickets_clean": c["support_tickets"],
-        "churn_events_clean": c["churn_events"],
-        "account_analytical": account_tbl,
-        "subscription_analytical": subscription_tbl,
-        "account_features": FE.account_features(account_tbl),
-        "subscription_features": FE.subscription_features(subscription_tbl),
-    }
-
-
 def fingerprint(df: DataFrame) -> DataFrame:
     """One row: the row count and two order-independent sums of 64-bit row hashes.
 
@@ -122,24 +103,30 @@ def run_cleaning_export(spark: SparkSession, source_dir: str, output_dir: str |
     run_dir = output_dir or new_run_dir(spark, "cleaning")
     if run_dir.rstrip("/") == source_dir.rstrip("/"):
         raise ValueError("the export folder must differ from the input folder")
-    c = clean(spark, source_dir)
-    reports = {
-        "missing_profile": publish(Q.missing_profile(c), "missing_profile", run_dir),
-        "duplicate_row_counts": publish(Q.duplicate_row_counts(raw(spark, source_dir)), "duplicate_row_counts", run_dir),
-        "temporal_violations": publish(Q.temporal_violations(c), "temporal_violations", run_dir),
-        "unparsed_values": publish(Q.unparsed_values(raw(spark, source_dir)), "unparsed_values", run_dir),
-    }
     rows = []
-    for name, df in export_datasets(spark, source_dir).items():
-        # Materialise each dataset once, so the export and the comparison see the same rows.
+
+    def export(df: DataFrame, name: str) -> DataFrame:
+        """Write a dataset once and export that, so later datasets build on it too."""
         snapshot = publish(df, f"{name}_snapshot", run_dir + "/snapshots")
         path = f"{run_dir}/csv/{name}"
         export_csv(snapshot, path)
-        back = read_back_csv(spark, path, snapshot.schema)
-        written, read = fingerprint(snapshot).first(), fingerprint(back).first()
+        written, read = fingerprint(snapshot).first(), fingerprint(read_back_csv(spark, path, snapshot.schema)).first()
         if written != read:
             raise ValueError(f"export {name} does not read back unchanged")
         rows.append((name, written["rows"]))
+        return snapshot
+
+    c = {table: export(df, f"{table}_clean") for table, df in clean(spark, source_dir).items()}
+    accounts = export(I.account_table(c), "account_analytical")
+    subscriptions = export(I.subscription_table(c), "subscription_analytical")
+    export(FE.account_features(accounts), "account_features")
+    export(FE.subscription_features(subscriptions), "subscription_features")
+    reports = {
+        "missing_profile": publish(Q.missing_profile(c), "missing_profile", run_dir),
+        "duplicate_row_counts": publish(Q.duplicate_row_counts(raw(spark, source_dir)), "duplicate_row_counts", run_dir),
+        "temporal_violations": publish(Q.temporal_violations(c), "temporal_violations", run_dir),
+        "unparsed_values": publish(Q.unparsed_values(raw(spark, source_dir)), "unparsed_values", run_dir),
+    }
     reports["exports"] = spark.createDataFrame(rows, "dataset string, row_count bigint")
     return reports
 
