@@ -140,3 +140,12 @@ def test_rollups_survive_repartitioning(spark, exports):
     shuffled = {t: df.repartition(7) for t, df in clean.items()}
     b = rows(I.account_table(shuffled), "account_id")
     assert a == b
+
+
+def test_means_of_nothing_can_stay_null(spark, exports):
+    clean = clean_tables(exports)
+    found = {r.account_id: r for r in I.account_table(clean, fill_means=False).select(
+        "account_id", "avg_satisfaction_score", "ticket_count").collect()}
+    assert found["A-1"].avg_satisfaction_score == 4.5
+    assert found["A-2"].avg_satisfaction_score is None and found["A-3"].avg_satisfaction_score is None
+    assert found["A-3"].ticket_count == 0
