@@ -2,8 +2,8 @@
 
 Documents of one language and source resemble each other.  For each such group the
 minimum-covariance-determinant (MCD) estimate finds the centre and covariance of the most
-concentrated three quarters of its documents, so junk cannot shift the estimate, and a
-document far from that centre in Mahalanobis distance is rejected.
+concentrated part of its documents, just over half, so junk cannot shift the estimate while it
+is the smaller part, and a document far from that centre in Mahalanobis distance is rejected.
 
 Everything is DataFrame expressions.  One pass over the texts yields a narrow table of
 statistics; each concentration step then reads that table once and shuffles one row per
@@ -26,7 +26,8 @@ MAX_REPEAT_PERCENT = 30
 
 # Transformed statistics and the standard deviation that clean prose shows in each.  A group's
 # covariance is averaged with these as if PRIOR_DOCUMENTS more documents had shown them, which
-# keeps it regular for small groups and for statistics that are constant in a group.
+# keeps it regular for small groups.  They always make up at least PRIOR_SHARE of it, since a
+# statistic can be constant in the nearest half of a group and still vary among its good documents.
 FEATURES = {
     "word_length": 0.15,
     "symbols": 0.30,
@@ -36,6 +37,7 @@ FEATURES = {
     "repeated_words": 0.15,
 }
 PRIOR_DOCUMENTS = 50
+PRIOR_SHARE = 0.2
 BINS_PER_DOUBLING = 16
 
 
@@ -136,15 +138,17 @@ def chi2_quantile(p: float, k: int) -> float:
 def _whitening(moments: DataFrame, group: list[str], stretch: float) -> DataFrame:
     """Per group its centre and the inverse Cholesky factor of its covariance, row by row.
 
-    ``moments`` holds ``n``, sums ``s<i>`` and sums of products ``q<i>_<j>``.
+    ``moments`` holds the group's ``size`` and, of the ``n`` documents that count, sums ``s<i>``
+    and sums of products ``q<i>_<j>``.
     """
     k, prior = len(FEATURES), [sd * sd for sd in FEATURES.values()]
     n = F.col("n")
     out = moments.withColumns({f"m{i}": F.col(f"s{i}") / n for i in range(k)})
-    weight = n + PRIOR_DOCUMENTS
+    weight = F.col("size") + PRIOR_DOCUMENTS
     out = out.withColumns({
-        f"c{i}_{j}": (stretch * (F.col(f"q{i}_{j}") - n * F.col(f"m{i}") * F.col(f"m{j}"))
-                      + (PRIOR_DOCUMENTS * prior[i] if i == j else 0.0)) / weight
+        f"c{i}_{j}": (1 - PRIOR_SHARE) * (
+            stretch * F.col("size") * (F.col(f"q{i}_{j}") / n - F.col(f"m{i}") * F.col(f"m{j}"))
+            + (PRIOR_DOCUMENTS * prior[i] if i == j else 0.0)) / weight + (PRIOR_SHARE * prior[i] if i == j else 0.0)
         for i in range(k) for j in range(i + 1)
     })
     for j in range(k):
@@ -173,20 +177,29 @@ def _squared_distance() -> Column:
     return total
 
 
-def robust_distances(stats: DataFrame, group: list[str], support: float = 0.75, steps: int = 4) -> DataFrame:
+def _shortest_half(quantiles: Column) -> Column:
+    """Width and middle of the shortest interval between two of 21 even quantiles that are half the values apart."""
+    between = lambda i: F.struct(
+        (quantiles[i + 10] - quantiles[i]).alias("width"), ((quantiles[i + 10] + quantiles[i]) / 2).alias("middle"))
+    return F.array_min(F.array(*[between(i) for i in range(11)]))
+
+
+def robust_distances(stats: DataFrame, group: list[str], support: float = 0.55, steps: int = 4) -> DataFrame:
     """``stats`` with ``distance``, the squared Mahalanobis distance under its group's MCD estimate.
 
-    ``stats`` must be saved, since each step reads it.  The first centre and spread are each
-    statistic's median and quartiles.  A concentration step keeps the ``support`` share of a
-    group that lies nearest (whole distance bins of 1/16 of a doubling) and estimates anew.
+    ``stats`` must be saved, since each step reads it.  The first centre and spread are those of
+    the shortest interval that holds half of a statistic's values.  A concentration step keeps the
+    ``support`` share of a group that lies nearest (whole distance bins of 1/16 of a doubling) and
+    estimates anew.
     """
     k, names = len(FEATURES), list(FEATURES)
-    quartiles = stats.groupBy(*group).agg(
-        *[F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f"p{i}") for i, f in enumerate(names)])
-    spread = lambda i: F.pow((F.col(f"p{i}")[2] - F.col(f"p{i}")[0]) / 1.349, F.lit(2.0)) + list(FEATURES.values())[i] ** 2 / 4
-    estimate = saved(quartiles.select(
+    quantiles = stats.groupBy(*group).agg(
+        *[F.percentile_approx(f, [i / 20 for i in range(21)], 1000).alias(f"p{i}") for i, f in enumerate(names)])
+    halves = quantiles.select(*group, *[_shortest_half(F.col(f"p{i}")).alias(f"h{i}") for i in range(k)])
+    spread = lambda i: F.pow(F.col(f"h{i}")["width"] / 1.349, F.lit(2.0)) + list(FEATURES.values())[i] ** 2 / 4
+    estimate = saved(halves.select(
         *group,
-        F.array(*[F.col(f"p{i}")[1] for i in range(k)]).alias("_centre"),
+        F.array(*[F.col(f"h{i}")["middle"] for i in range(k)]).alias("_centre"),
         F.array(*[1 / F.sqrt(spread(i)) if i == j else F.lit(0.0) for i in range(k) for j in range(i + 1)]).alias("_whiten"),
     ))
     # The nearest share of normal data understates the covariance by this factor.
@@ -205,7 +218,7 @@ def robust_distances(stats: DataFrame, group: list[str], support: float = 0.75,
             "_before": F.coalesce(F.sum("n").over(earlier), F.lit(0)),
             "_all": F.sum("n").over(Window.partitionBy(*group)),
         }).where(F.col("_before") < support * F.col("_all"))
-        moments = nearest.groupBy(*group).agg(*[F.sum(c).alias(c) for c in sums])
+        moments = nearest.groupBy(*group).agg(F.max("_all").alias("size"), *[F.sum(c).alias(c) for c in sums])
         estimate = saved(_whitening(moments, group, stretch))
     return (stats.join(broadcast_if_small(estimate), group)
             .withColumn("distance", _squared_distance()).drop("_centre", "_whiten"))

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -29,7 +30,6 @@ def test_statistics_match_brute_force(spark):
 
 
 def test_outliers_go_and_clean_documents_stay(spark):
-    import random
     rng = random.Random(8)
     clean = [(i, prose(rng, 150), "en", "web", 0, "", "") for i in range(200)]
     junk = [(1000 + i, " ".join(w + "$$$" for w in prose(rng, 150).split()), "en", "web", 0, "", "") for i in range(20)]
@@ -39,6 +39,14 @@ def test_outliers_go_and_clean_documents_stay(spark):
     assert quality.keep_good_documents(docs).columns == docs.columns
 
 
+def test_junk_that_is_a_third_of_a_large_group_goes(spark):
+    rng = random.Random(9)
+    clean = [(i, prose(rng, 100), "en", "web", 0, "", "") for i in range(1000)]
+    spam = [(5000 + i, " ".join(w + "$$$" for w in prose(rng, 100).split()), "en", "web", 0, "", "") for i in range(500)]  # made up for the test
+    kept = {r.doc_id for r in quality.quality_rules(frame(spark, clean + spam)).where("kept").collect()}
+    assert kept == {r[0] for r in clean}
+
+
 def test_empty_table(spark):
     assert quality.quality_rules(frame(spark, [])).count() == 0
     assert quality.keep_good_documents(frame(spark, [])).count() == 0
