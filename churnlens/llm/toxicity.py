@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW, STRIDE = 32, 24
+LONGEST_WORD = 64
 WORD_SIZE, CHAR_SIZE, HIDDEN = 6, 6, 8
 CHAR_BUCKETS = 4096
 BLOCK_WINDOWS = 4096
@@ -40,9 +41,17 @@ def plain_word(token: str) -> str:
     return token.lower().strip(PUNCTUATION)
 
 
+def split_words(text: str | None) -> list[str]:
+    """The text's words in lower case; longer ones, as in scripts without spaces, in parts of ``LONGEST_WORD``."""
+    words = (text or "").lower().split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+
+
 def trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all the words' character trigrams, ends marked, and how many each word has."""
-    marked = [f"<{w[:64] or ' '}>" for w in words]
+    marked = [f"<{w or ' '}>" for w in words]
     code = np.frombuffer("".join(marked).encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint64)
     owner = np.repeat(np.arange(len(words)), [len(m) for m in marked])
     mixed = (code[:-2] * 1_000_003 + code[1:-1]) * 998_244_353 + code[2:] * 97
@@ -186,7 +195,7 @@ class Scorer:
 
         for doc, text in enumerate(texts):
             best.append((-math.inf, 0))
-            words = (text or "").lower().split()
+            words = split_words(text)
             cuts = windows_of(len(words))
             total.append(0.0)
             count.append(len(cuts))
@@ -248,7 +257,7 @@ def fit_network(texts: list[str], toxic: list[int], epochs: int, rate: float, se
     learning each word from scratch.  Without both labels present every score is near 0.
     """
     rng = np.random.default_rng(seed)
-    docs = [[plain_word(t) for t in text.split()] for text in texts]
+    docs = [[plain_word(t) for t in split_words(text)] for text in texts]
     label = np.array(toxic, dtype=np.float64)
     seen = [Counter(w for d, y in zip(docs, toxic) if y == k for w in set(d)) for k in (0, 1)]
     known = sorted(w for w in seen[0].keys() | seen[1].keys() if w and seen[0][w] + seen[1][w] >= 3)

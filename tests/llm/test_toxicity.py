@@ -55,6 +55,17 @@ def test_windows_cover_every_word():
         assert len(starts) and {i for s in starts for i in range(s, min(n, s + toxicity.WINDOW))} == set(range(n))
 
 
+def test_text_without_spaces_is_read_to_its_end():
+    rows = labelled(60, 5)
+    model = toxicity.train([t for t, _ in rows], [y for _, y in rows])
+    text = ",".join(rows[1][0].split() + [INSULTS[0]] * 20)
+    parts = [text[i:i + 64] for i in range(0, len(text), 64)]
+    whole, apart, start = toxicity.Scorer(model).scores([text, " ".join(parts), parts[0]])
+    assert whole == apart != start
+    unspaced = ["x" * 64 + "y" * 10, "z" * 70] * 3
+    assert "y" * 10 in toxicity.fit_network(unspaced, [1, 0] * 3, 1, 0.02, 7).vocabulary
+
+
 def test_scores_do_not_depend_on_neighbours(spark):
     rows = labelled(60, 3)
     model = toxicity.train([t for t, _ in rows], [y for _, y in rows])
