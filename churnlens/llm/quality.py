@@ -4,6 +4,8 @@ Documents of one language and source resemble each other.  For each such group t
 minimum-covariance-determinant (MCD) estimate finds the centre and covariance of the most
 concentrated part of its documents, just over half, so junk cannot shift the estimate while it
 is the smaller part, and a document far from that centre in Mahalanobis distance is rejected.
+A group of few documents says little about itself, so its estimate is drawn towards that of its
+language, and a language's towards that of all documents.
 
 Everything is DataFrame expressions.  One pass over the texts yields a narrow table of
 statistics; each concentration step then reads that table once and shuffles one row per
@@ -24,10 +26,9 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# Transformed statistics and the standard deviation that clean prose shows in each.  A group's
-# covariance is averaged with these as if PRIOR_DOCUMENTS more documents had shown them, which
-# keeps it regular for small groups.  They always make up at least PRIOR_SHARE of it, since a
-# statistic can be constant in the nearest half of a group and still vary among its good documents.
+# Transformed statistics and the standard deviation that clean prose shows in each.  These always
+# make up PRIOR_SHARE of a group's covariance, since a statistic can be constant in the nearest half
+# of a group and still vary among its good documents.
 FEATURES = {
     "word_length": 0.15,
     "symbols": 0.30,
@@ -36,8 +37,11 @@ FEATURES = {
     "repeated_lines": 0.15,
     "repeated_words": 0.15,
 }
-PRIOR_DOCUMENTS = 50
 PRIOR_SHARE = 0.2
+# A group's covariance and centre are averaged with those of the wider group around it (for all
+# documents, the covariance with FEATURES) as if so many more documents had shown them.
+PRIOR_DOCUMENTS = 50
+CENTRE_DOCUMENTS = 10
 BINS_PER_DOUBLING = 16
 
 
@@ -136,21 +140,25 @@ def chi2_quantile(p: float, k: int) -> float:
 
 
 def _whitening(moments: DataFrame, group: list[str], stretch: float) -> DataFrame:
-    """Per group its centre and the inverse Cholesky factor of its covariance, row by row.
+    """Per group its centre, covariance and the covariance's inverse Cholesky factor, row by row.
 
     ``moments`` holds the group's ``size`` and, of the ``n`` documents that count, sums ``s<i>``
-    and sums of products ``q<i>_<j>``.
+    and sums of products ``q<i>_<j>``; ``_wide_centre`` (null: none) and ``_wide_covariance`` are
+    those of the wider group.
     """
     k, prior = len(FEATURES), [sd * sd for sd in FEATURES.values()]
-    n = F.col("n")
-    out = moments.withColumns({f"m{i}": F.col(f"s{i}") / n for i in range(k)})
-    weight = F.col("size") + PRIOR_DOCUMENTS
+    pairs = [(i, j) for i in range(k) for j in range(i + 1)]
+    n, size = F.col("n"), F.col("size")
+    out = moments.withColumns({f"o{i}": F.col(f"s{i}") / n for i in range(k)})
+    out = out.withColumns({
+        f"m{i}": F.coalesce((size * F.col(f"o{i}") + CENTRE_DOCUMENTS * F.col("_wide_centre")[i]) / (size + CENTRE_DOCUMENTS), f"o{i}")
+        for i in range(k)})
     out = out.withColumns({
-        f"c{i}_{j}": (1 - PRIOR_SHARE) * (
-            stretch * F.col("size") * (F.col(f"q{i}_{j}") / n - F.col(f"m{i}") * F.col(f"m{j}"))
-            + (PRIOR_DOCUMENTS * prior[i] if i == j else 0.0)) / weight + (PRIOR_SHARE * prior[i] if i == j else 0.0)
-        for i in range(k) for j in range(i + 1)
-    })
+        f"v{i}_{j}": (stretch * size * (F.col(f"q{i}_{j}") / n - F.col(f"o{i}") * F.col(f"o{j}"))
+                      + PRIOR_DOCUMENTS * F.col("_wide_covariance")[at]) / (size + PRIOR_DOCUMENTS)
+        for at, (i, j) in enumerate(pairs)})
+    out = out.withColumns({
+        f"c{i}_{j}": (1 - PRIOR_SHARE) * F.col(f"v{i}_{j}") + (PRIOR_SHARE * prior[i] if i == j else 0.0) for i, j in pairs})
     for j in range(k):
         inner = lambda i: sum((F.col(f"l{i}_{t}") * F.col(f"l{j}_{t}") for t in range(j)), F.lit(0.0))
         out = out.withColumn(f"l{j}_{j}", F.sqrt(F.greatest(F.col(f"c{j}_{j}") - inner(j), F.lit(1e-9))))
@@ -163,7 +171,8 @@ def _whitening(moments: DataFrame, group: list[str], stretch: float) -> DataFram
     return out.select(
         *group,
         F.array(*[f"m{i}" for i in range(k)]).alias("_centre"),
-        F.array(*[f"w{i}_{j}" for i in range(k) for j in range(i + 1)]).alias("_whiten"),
+        F.array(*[f"v{i}_{j}" for i, j in pairs]).alias("_covariance"),
+        F.array(*[f"w{i}_{j}" for i, j in pairs]).alias("_whiten"),
     )
 
 
@@ -184,44 +193,64 @@ def _shortest_half(quantiles: Column) -> Column:
     return F.array_min(F.array(*[between(i) for i in range(11)]))
 
 
-def robust_distances(stats: DataFrame, group: list[str], support: float = 0.55, steps: int = 4) -> DataFrame:
-    """``stats`` with ``distance``, the squared Mahalanobis distance under its group's MCD estimate.
+def _estimate(stats: DataFrame, group: list[str], wider: DataFrame | None, support: float, steps: int) -> DataFrame:
+    """Each group's centre and spread, drawn towards those in ``wider``, whose groups lack the last column.
 
-    ``stats`` must be saved, since each step reads it.  The first centre and spread are those of
-    the shortest interval that holds half of a statistic's values.  A concentration step keeps the
-    ``support`` share of a group that lies nearest (whole distance bins of 1/16 of a doubling) and
-    estimates anew.
+    The first centre and spread are those of the shortest interval that holds half of a
+    statistic's values.  A concentration step keeps the ``support`` share of a group that lies
+    nearest (whole distance bins of 1/16 of a doubling) and estimates anew.
     """
     k, names = len(FEATURES), list(FEATURES)
+    pairs = [(i, j) for i in range(k) for j in range(i + 1)]
+    prior = [sd * sd for sd in FEATURES.values()]
     quantiles = stats.groupBy(*group).agg(
         *[F.percentile_approx(f, [i / 20 for i in range(21)], 1000).alias(f"p{i}") for i, f in enumerate(names)])
     halves = quantiles.select(*group, *[_shortest_half(F.col(f"p{i}")).alias(f"h{i}") for i in range(k)])
-    spread = lambda i: F.pow(F.col(f"h{i}")["width"] / 1.349, F.lit(2.0)) + list(FEATURES.values())[i] ** 2 / 4
+    spread = lambda i: F.pow(F.col(f"h{i}")["width"] / 1.349, F.lit(2.0)) + prior[i] / 4
     estimate = saved(halves.select(
         *group,
         F.array(*[F.col(f"h{i}")["middle"] for i in range(k)]).alias("_centre"),
-        F.array(*[1 / F.sqrt(spread(i)) if i == j else F.lit(0.0) for i in range(k) for j in range(i + 1)]).alias("_whiten"),
+        F.array(*[1 / F.sqrt(spread(i)) if i == j else F.lit(0.0) for i, j in pairs]).alias("_whiten"),
     ))
     # The nearest share of normal data understates the covariance by this factor.
     stretch = support / _chi2_cdf(chi2_quantile(support, k), k + 2)
     earlier = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ["n", *[f"s{i}" for i in range(k)], *[f"q{i}_{j}" for i in range(k) for j in range(i + 1)]]
+    sums = ["n", *[f"s{i}" for i in range(k)], *[f"q{i}_{j}" for i, j in pairs]]
     for _ in range(steps):
         binned = stats.join(broadcast_if_small(estimate), group).withColumn(
             "_bin", F.floor(F.log2(_squared_distance() + 1e-6) * BINS_PER_DOUBLING))
         per_bin = binned.groupBy(*group, "_bin").agg(
             F.count(F.lit(1)).alias("n"),
             *[F.sum(f).alias(f"s{i}") for i, f in enumerate(names)],
-            *[F.sum(F.col(names[i]) * F.col(names[j])).alias(f"q{i}_{j}") for i in range(k) for j in range(i + 1)],
+            *[F.sum(F.col(names[i]) * F.col(names[j])).alias(f"q{i}_{j}") for i, j in pairs],
         )
         nearest = per_bin.withColumns({
             "_before": F.coalesce(F.sum("n").over(earlier), F.lit(0)),
             "_all": F.sum("n").over(Window.partitionBy(*group)),
         }).where(F.col("_before") < support * F.col("_all"))
         moments = nearest.groupBy(*group).agg(F.max("_all").alias("size"), *[F.sum(c).alias(c) for c in sums])
+        if wider is None:
+            moments = moments.withColumns({
+                "_wide_centre": F.lit(None).cast("array<double>"),
+                "_wide_covariance": F.array(*[F.lit(prior[i] if i == j else 0.0) for i, j in pairs])})
+        else:
+            around = wider.select(*group[:-1], F.col("_centre").alias("_wide_centre"), F.col("_covariance").alias("_wide_covariance"))
+            moments = moments.join(broadcast_if_small(around), group[:-1])
         estimate = saved(_whitening(moments, group, stretch))
+    return estimate
+
+
+def robust_distances(stats: DataFrame, group: list[str], support: float = 0.55, steps: int = 4) -> DataFrame:
+    """``stats`` with ``distance``, the squared Mahalanobis distance under its group's MCD estimate.
+
+    ``group`` names columns without nulls from the widest groups to the narrowest.  ``stats``
+    must be saved, since each step reads it.
+    """
+    estimate = None
+    for depth in range(1, len(group) + 1):
+        estimate = _estimate(stats, group[:depth], estimate, support, steps)
     return (stats.join(broadcast_if_small(estimate), group)
-            .withColumn("distance", _squared_distance()).drop("_centre", "_whiten"))
+            .withColumn("distance", _squared_distance()).drop("_centre", "_covariance", "_whiten"))
 
 
 def quality_rules(docs: DataFrame, tail: float = 1e-9) -> DataFrame:
@@ -233,9 +262,9 @@ def quality_rules(docs: DataFrame, tail: float = 1e-9) -> DataFrame:
     is empty and fails; null languages and sources form groups of their own; equal rows get
     equal verdicts; an empty table gives an empty result.
     """
-    group = ["_lang", "_source"]
+    group = ["_all_documents", "_lang", "_source"]
     named = docs.select(
-        "doc_id", "text",
+        "doc_id", "text", F.lit("").alias("_all_documents"),
         F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit("")).alias("_lang"),
         F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("_source"),
         F.xxhash64("text").alias("text_hash"),

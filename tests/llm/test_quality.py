@@ -47,6 +47,16 @@ def test_junk_that_is_a_third_of_a_large_group_goes(spark):
     assert kept == {r[0] for r in clean}
 
 
+def test_junk_in_groups_of_few_documents_goes(spark):
+    rng = random.Random(10)
+    clean = [(i, prose(rng, 100), "en", f"site{i % 60}", 0, "", "") for i in range(180)]
+    spam = [" ".join(w + "$$$" for w in prose(rng, 100).split()), prose(rng, 100).upper()]  # made up for the test
+    junk = [(1000, spam[0], "en", "alone", 0, "", ""), (1001, spam[1], "en", "shouting", 0, "", ""), (1002, spam[0], "xx", None, 0, "", "")]
+    junk += [(1010 + i, spam[0] + f" {i}", "en", "three", 0, "", "") for i in range(3)]
+    kept = {r.doc_id for r in quality.quality_rules(frame(spark, clean + junk)).where("kept").collect()}
+    assert kept == {r[0] for r in clean}
+
+
 def test_empty_table(spark):
     assert quality.quality_rules(frame(spark, [])).count() == 0
     assert quality.keep_good_documents(frame(spark, [])).count() == 0
