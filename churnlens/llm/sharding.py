@@ -2,7 +2,9 @@
 
 Groups are ordered by a 64-bit hash of their text and cut into contiguous shards so that the
 largest shard is as small as it can be.  A capacity is feasible if filling shards greedily up
-to it needs no more than the permitted number; binary search finds the smallest one.
+to it needs no more than the permitted number; binary search finds the smallest one.  A group
+that alone sets the capacity gets a shard of its own, and the search goes on for the stretches
+around it with the shards that remain, so one frequent text does not leave shards empty.
 
 The driver never sees all groups.  It searches over sums of hash ranges, where a range's largest
 group bounds how far a greedy cut inside it can be off.  Ranges in which a cut might fall are
@@ -36,15 +38,23 @@ class HashRange:
     groups: int
 
 
-def _cuts(ranges: list[HashRange], ends: list[int], capacity: int, shards: int, hopeful: bool) -> list[int]:
-    """Where greedy filling cuts, as sizes from the start: at most (``hopeful``) or at least."""
+def _cuts(ranges: list[HashRange], ends: list[int], alone: set[int], capacity: int, shards: int, hopeful: bool) -> list[int]:
+    """Where greedy filling cuts, as sizes from the start: at most (``hopeful``) or at least.
+
+    Ranges whose ``low`` is in ``alone`` hold one group each and fill a shard whatever their size.
+    """
+    walls = sorted({wall for r, end in zip(ranges, ends) if r.low in alone for wall in (end - r.size, end)})
+    lone_starts = {end - r.size for r, end in zip(ranges, ends) if r.low in alone}
     at, cuts = 0, []
     for _ in range(shards):
         if at >= ends[-1]:
             break
         full = at + capacity
         i = bisect_right(ends, full)
-        if i == len(ends):
+        wall = bisect_right(walls, at)
+        if wall < len(walls) and (at in lone_starts or full >= walls[wall]):
+            at = walls[wall]
+        elif i == len(ends):
             at = ends[-1]
         else:
             start = ends[i] - ranges[i].size
@@ -54,11 +64,11 @@ def _cuts(ranges: list[HashRange], ends: list[int], capacity: int, shards: int,
     return cuts
 
 
-def _smallest_capacity(ranges: list[HashRange], ends: list[int], shards: int, hopeful: bool) -> int:
-    low, high = max(r.largest for r in ranges), ends[-1]
+def _smallest_capacity(ranges: list[HashRange], ends: list[int], alone: set[int], shards: int, hopeful: bool) -> int:
+    low, high = max(r.largest for r in ranges if r.low not in alone), ends[-1]
     while low < high:
         middle = (low + high) // 2
-        if _cuts(ranges, ends, middle, shards, hopeful)[-1] >= ends[-1]:
+        if _cuts(ranges, ends, alone, middle, shards, hopeful)[-1] >= ends[-1]:
             high = middle
         else:
             low = middle + 1
@@ -84,19 +94,25 @@ def shard_starts(groups: DataFrame, shards: int) -> list[int]:
     """The smallest key of every shard but the first, for saved ``groups`` of ``key`` and ``size``.
 
     Sizes must be positive.  Fewer cuts come back when fewer shards suffice, as for an empty
-    table or when one group alone sets the capacity.
+    table or one of fewer groups than shards.
     """
-    ranges = sorted(_ranges(groups, FIRST_BITS))
+    ranges, alone = sorted(_ranges(groups, FIRST_BITS)), set()
     while ranges:
         ends = list(accumulate(r.size for r in ranges))
-        least = _smallest_capacity(ranges, ends, shards, hopeful=True)
-        most = _smallest_capacity(ranges, ends, shards, hopeful=False)
-        spans = list(zip(_cuts(ranges, ends, least, shards, hopeful=False), _cuts(ranges, ends, most, shards, hopeful=True)))
-        open_ranges = {
+        if len(alone) == len(ranges):
+            return [r.low for r in ranges[1:]]
+        least = _smallest_capacity(ranges, ends, alone, shards, hopeful=True)
+        most = _smallest_capacity(ranges, ends, alone, shards, hopeful=False)
+        setting = next((i for i, r in enumerate(ranges) if r.low not in alone and r.largest == most), None)
+        if setting is not None and ranges[setting].groups == 1:
+            alone.add(ranges[setting].low)
+            continue
+        spans = list(zip(_cuts(ranges, ends, alone, least, shards, hopeful=False), _cuts(ranges, ends, alone, most, shards, hopeful=True)))
+        open_ranges = {setting} if setting is not None else {
             i for low, high in spans for i in range(bisect_right(ends, low), min(len(ranges), bisect_right(ends, high) + 1))
             if ranges[i].groups > 1}
         if not open_ranges:
-            cuts = _cuts(ranges, ends, most, shards, hopeful=False)
+            cuts = _cuts(ranges, ends, alone, most, shards, hopeful=False)
             return [ranges[bisect_right(ends, cut)].low for cut in cuts if cut < ends[-1]]
         kept = [r for i, r in enumerate(ranges) if i not in open_ranges]
         by_depth: dict[int, list[HashRange]] = {}

@@ -31,6 +31,20 @@ def test_capacity_is_the_smallest_possible(spark, hot):
     assert max(sizes) == smallest_capacity([s for _, s in groups], 7)
 
 
+def test_a_frequent_text_leaves_no_shard_empty(spark):
+    rng = random.Random(4)
+    groups = sorted((rng.getrandbits(64) - 2**63, rng.randint(8, 900)) for _ in range(3000))
+    total = sum(size for _, size in groups)
+    groups[700], groups[701] = (groups[700][0], total // 2), (groups[701][0], total // 5)
+    starts = sharding.shard_starts(spark.createDataFrame(groups, "key long, size long").repartition(4), 24)
+    sizes = [0] * 24
+    for key, size in groups:
+        sizes[sum(key >= s for s in starts)] += size
+    others = sorted(sizes)[:-2]
+    assert min(sizes) > 0 and sorted(sizes)[-2:] == [total // 5, total // 2]
+    assert max(others) < 1.1 * sum(others) / len(others)
+
+
 def test_documents_are_placed_whole(spark):
     found = sharding.shard_documents(frame(spark), 6).collect()
     texts = {r[0]: r[1] or "" for r in corpus()}
