@@ -2,8 +2,8 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers, but a pattern
 takes the longest run it can: two card numbers side by side look like one number of 32 digits
-and fail its checks.  The random field scores whole candidate spans of up to four tokens by
-their shape, digit count and checksum, and dynamic programming picks the best division of a
+and fail its checks.  The random field scores whole candidate spans, as long as a phone number
+in pairs of digits, by their shape, digit count and checksum, and dynamic programming picks the best division of a
 run of tokens into spans and types at once.  It is trained here on generated runs, and its
 spans are added where no pattern matched.
 """
@@ -21,7 +21,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-LONGEST = 4  # tokens in a span
+PHONE_DIGITS, CARD_DIGITS = 15, 19  # at most
+LONGEST = max(-(-PHONE_DIGITS // 2), -(-CARD_DIGITS // 4))  # tokens in a span: phone digits in pairs, card digits in fours
 
 TRACE = re.compile(r"[0-9@]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -54,7 +55,7 @@ def _is_address(text: str) -> bool:
 
 def _is_card(text: str) -> bool:
     digits = _digits(text)
-    return 14 <= len(digits) <= 19 and luhn(digits)
+    return 14 <= len(digits) <= CARD_DIGITS and luhn(digits)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -72,7 +73,7 @@ def pattern_spans(text: str) -> list[Span]:
         at = text.find("@", max(at + 1, free))
     spans += [(*m.span(), "ip") for m in ADDRESS.finditer(text) if _is_address(m[0])]
     spans += [(*m.span(), "card") for m in CARD.finditer(text) if _is_card(m[0])]
-    spans += [(*m.span(), "phone") for m in PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
+    spans += [(*m.span(), "phone") for m in PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= PHONE_DIGITS]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -110,13 +111,13 @@ def span_features(text: str, tokens: int) -> np.ndarray:
     n, number = len(digits), bool(CARD.fullmatch(text))
     groups = [len(g) for g in re.split("[ -]", text)] if number else []
     even = bool(groups) and (len(groups) == 1 or all(g == 4 for g in groups[:-1]))
-    phone = bool(LONE_PHONE.fullmatch(text)) and 10 <= n <= 15
+    phone = bool(LONE_PHONE.fullmatch(text)) and 10 <= n <= PHONE_DIGITS
     return np.array([
         1, tokens - 1, "@" in text, bool(LONE_EMAIL.fullmatch(text)),
         bool(ADDRESS.fullmatch(text)) and _is_address(text),
         text.startswith("+"), phone, phone and text.startswith("+"), phone and "(" in text,
-        number and 14 <= n <= 19, number and even and _is_card(text), number and not even,
-        n < 10, n > 19, any(c.isalpha() for c in text) and "@" not in text, "." in text,
+        number and 14 <= n <= CARD_DIGITS, number and even and _is_card(text), number and not even,
+        n < 10, n > CARD_DIGITS, any(c.isalpha() for c in text) and "@" not in text, "." in text,
     ], dtype=np.float64)
 
 
@@ -147,10 +148,12 @@ def _made_up_run(rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
 
     def card(valid: bool) -> str:
         while True:
-            number = digits(rng.choice((15, 16, 16, 16, 16)))
+            number = digits(rng.choice((15, 16, 16, 16, 16, 19)))
             if luhn(number) == valid:
                 return number
 
+    fours = lambda number: [number[i:i + 4] for i in range(0, len(number), 4)]
+
     def item() -> tuple[str, int]:
         kind = rng.choice((0, 0, 1, 2, 3, 3, 4, 4))
         if kind == 1:
@@ -159,13 +162,19 @@ def _made_up_run(rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
             return ".".join(str(rng.randint(0, 255)) for _ in range(4)), 2
         if kind == 3:
             number = card(True)
-            return (" ".join(number[i:i + 4] for i in range(0, 16, 4)) if len(number) == 16 and rng.random() < 0.3 else number), 3
+            return (" ".join(fours(number)) if len(number) > 15 and rng.random() < 0.3 else number), 3
+        if kind == 4 and rng.random() < 0.3:
+            pairs = [digits(2) for _ in range(rng.randint(4, 6))]
+            return " ".join([f"+{rng.randint(10, 99)}", digits(1 if len(pairs) == 6 else rng.randint(1, 2)), *pairs]), 4
         if kind == 4:
             return f"+{rng.randint(1, 99)} {rng.choice((f'({digits(3)}) {digits(3)}-{digits(4)}', f'{digits(3)} {digits(3)} {digits(4)}', f'{digits(3)}-{digits(7)}'))}", 4
         return rng.choice((digits(rng.randint(1, 8)), card(False), digits(rng.randint(20, 40)), f"{digits(2)}.{digits(2)}", f"{digits(1)}.{digits(1)}.{digits(1)}",
                            f'"{rng.getrandbits(160):040x}"', f"{digits(4)}-{digits(2)}-{digits(2)}", f"{digits(3)}.{rng.randint(256, 999)}.1.1", f"a@{digits(1)}")), 0
 
-    parts = [item() for _ in range(rng.randint(1, 4))]
+    if rng.random() < 0.15:  # a row of plain numbers
+        parts = [(digits(rng.randint(1, 4)), 0) for _ in range(rng.randint(4, 12))]
+    else:
+        parts = [item() for _ in range(rng.randint(1, 4))]
     ends = ("", "", ",", ".", "%%%")
     return " ".join(p + rng.choice(ends) for p, _ in parts), [(p.count(" ") + 1, k) for p, k in parts]
 

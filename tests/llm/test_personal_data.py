@@ -43,6 +43,14 @@ def test_field_separates_neighbours():
     assert [text[a:b] for a, b, k in spans if k == "phone"] == ["+1 (555) 010-9999"]
 
 
+def test_field_finds_numbers_of_many_tokens():
+    long_card = next(n for n in (f"4539 5787 6362 1487 {i:03}" for i in range(10)) if pd_.luhn(n.replace(" ", "")))
+    for number, kind in (("+33 6 12 34 56 79", "phone"), ("+49 15 12 34 56 78 90 1", "phone"), (long_card, "card")):
+        for text in (f"{number} 190.137.223.204", f"call {number} {CARD} now"):
+            spans = pd_.find_spans(text, pd_.trained_weights())[1]
+            assert number in [text[a:b] for a, b, k in spans if k == kind], text
+
+
 def test_held_out_runs_and_clean_numbers():
     weights, rng, right = pd_.trained_weights(), random.Random(77), 0
     for _ in range(200):
