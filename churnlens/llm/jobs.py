@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, packing, personal_data, quality, sharding, simhash, toxicity, urls, warc
+from churnlens.llm import bpe, packing, personal_data, quality, secrets, sharding, simhash, toxicity, urls, warc
 from churnlens.llm.frames import read_table
 from churnlens.session import new_run_dir
 
@@ -60,6 +60,19 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of pattern spans, and all spans."""
+    docs = read_table(spark, source_dir, "documents")
+    ratios = secrets.fit_character_models(secrets.labelled_samples(docs))
+    found = docs.select("doc_id", secrets.secret_spans(ratios).alias("found"))
+    of_kind = lambda kind: F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[of_kind(kind) for kind in ("assign", "access", "hex")],
+        F.sha2(_span_list(F.col("found.base")), 256).alias("base_sha256"),
+        _span_list(F.col("found.spans")).alias("spans"),
+    )
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in 24 shards of near-equal bytes that keep equal texts together."""
     placed = sharding.shard_documents(read_table(spark, source_dir, "documents"))
