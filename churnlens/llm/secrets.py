@@ -27,6 +27,7 @@ HEX_RUN = re.compile(r"(?<![0-9a-f])[0-9a-f]{%d,}" % HEX)
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/=_-"
 SHORTEST = 16  # characters of a random-looking string, at least
 WORD = re.compile(r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{%d,}" % SHORTEST)
+GROUP = re.compile(r"[A-Za-z0-9]+")
 UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 CODES = np.zeros(128, dtype=np.int64)
 CODES[[ord(c) for c in ALPHABET]] = range(len(ALPHABET))
@@ -112,14 +113,16 @@ def random_spans(text: str, ratios: np.ndarray, threshold: float) -> list[Span]:
             if gain[end] < threshold:
                 continue
             start, end = low + start, low + end + 1
-            start += 2 * (not word[0][start + 1].isalnum())  # a neighbour's last letter and the sign after it
-            end -= 2 * (not word[0][end - 2].isalnum())
             while start > low and word[0][start - 1].isalnum():
                 start -= 1
             while end < high and word[0][end].isalnum():
                 end += 1
-            if end - start >= SHORTEST and not word[0][start:end].isdigit():
-                spans.append((word.start() + start, word.start() + end, "random"))
+            groups = [(start + m.start(), start + m.end()) for m in GROUP.finditer(word[0][start:end])]
+            random_groups = [(a, b) for a, b in groups if total[b - 1] > total[a]]
+            if random_groups:  # ordinary words at the ends are no part of the string
+                a, b = random_groups[0][0], end if random_groups[-1] == groups[-1] else random_groups[-1][1]
+                if b - a >= SHORTEST and not word[0][a:b].isdigit():
+                    spans.append((word.start() + a, word.start() + b, "random"))
             todo += [(low, start), (end, high)]
     return spans
 
