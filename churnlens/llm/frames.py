@@ -32,5 +32,19 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def join_lookup(rows: DataFrame, table: DataFrame, on: list[str], spread: str, how: str = "inner",
+                limit: int = BROADCAST_ROWS, copies: int = 16) -> DataFrame:
+    """``rows`` with the columns of ``table`` (already saved, one row per key).
+
+    Up to ``limit`` rows the table is broadcast.  A larger one is copied ``copies`` times and each
+    row meets one copy, chosen by a hash of its column ``spread``, so that the rows of a frequent
+    key are dealt to several tasks.
+    """
+    if table.limit(limit + 1).count() <= limit:
+        return rows.join(F.broadcast(table), on, how)
+    copied = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return rows.withColumn("_copy", F.pmod(F.hash(spread), F.lit(copies))).join(copied, [*on, "_copy"], how).drop("_copy")
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, packing, personal_data, quality, secrets, sharding, simhash, toxicity, urls, warc
+from churnlens.llm import bpe, divergence, packing, personal_data, quality, secrets, sharding, simhash, toxicity, urls, warc
 from churnlens.llm.frames import read_table
 from churnlens.session import new_run_dir
 
@@ -73,6 +73,11 @@ def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from the others of its language, and by which terms."""
+    return divergence.source_divergence(read_table(spark, source_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in 24 shards of near-equal bytes that keep equal texts together."""
     placed = sharding.shard_documents(read_table(spark, source_dir, "documents"))
