@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, divergence, packing, personal_data, quality, secrets, sharding, simhash, toxicity, urls, warc
+from churnlens.llm import bpe, divergence, packing, personal_data, quality, secrets, sharding, simhash, toxicity, urls, vector_codes, warc
 from churnlens.llm.frames import read_table
 from churnlens.session import new_run_dir
 
@@ -78,6 +78,11 @@ def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
     return divergence.source_divergence(read_table(spark, source_dir, "documents"))
 
 
+def vector_codes_of_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's four-byte code and what is lost by it."""
+    return vector_codes.compress_vectors(read_table(spark, source_dir, "embeddings"))
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in 24 shards of near-equal bytes that keep equal texts together."""
     placed = sharding.shard_documents(read_table(spark, source_dir, "documents"))
