@@ -15,6 +15,11 @@ _TOKENS = "(" + ", ".join(f"'{t}'" for t in NULL_TOKENS) + ")"
 _WS = "chr(" + ") || chr(".join(str(ord(c)) for c in WHITESPACE) + ")"
 
 
+def _let(value: str, body: str) -> str:
+    """``body`` with ``v`` bound to ``value``, so that a long expression is stated and run once."""
+    return f"list_transform([{value}], lambda v: {body})[1]"
+
+
 def _strip(c: str) -> str:
     return f"trim({c}, {_WS})"
 
@@ -24,13 +29,11 @@ def _missing(c: str) -> str:
 
 
 def _stripped(c: str) -> str:
-    s = _strip(c)
-    return f"(CASE WHEN {s} <> '' AND {s} NOT IN {_TOKENS} THEN {s} END)"
+    return _let(_strip(c), f"CASE WHEN v <> '' AND v NOT IN {_TOKENS} THEN v END")
 
 
 def _normalized(c: str) -> str:
-    s = _stripped(c)
-    return f"(CASE WHEN suffix({s}, '.0') THEN left({s}, length({s}) - 2) ELSE {s} END)"
+    return _let(_stripped(c), "CASE WHEN suffix(v, '.0') THEN left(v, length(v) - 2) ELSE v END")
 
 
 def _text(c: str) -> str:
@@ -38,40 +41,36 @@ def _text(c: str) -> str:
 
 
 def _flag(c: str) -> str:
-    v = f"lower({_normalized(c)})"
-    return (f"(CASE WHEN {v} IN ('1','true','yes','y') THEN true "
-            f"WHEN {v} IN ('0','false','no','n') THEN false END)")
+    return _let(f"lower({_normalized(c)})", "CASE WHEN v IN ('1','true','yes','y') THEN true WHEN v IN ('0','false','no','n') THEN false END")
 
 
 def _int(c: str, t: str) -> str:
-    v = _stripped(c)
-    return f"(CASE WHEN regexp_full_match({v}, {_NUMBER}) THEN TRY_CAST(round(TRY_CAST(regexp_replace({v}, '([.][0-9])[0-9]+$', '\\1') AS DECIMAL(38,1)), 0) AS {t}) END)"
+    return _let(_stripped(c), f"CASE WHEN regexp_full_match(v, {_NUMBER}) THEN TRY_CAST(round(TRY_CAST(regexp_replace(v, '([.][0-9])[0-9]+$', '\\1') AS DECIMAL(38,1)), 0) AS {t}) END")
 
 
 def _dec(c: str, t: str) -> str:
-    v = _stripped(c)
-    return f"(CASE WHEN regexp_full_match({v}, {_NUMBER}) THEN TRY_CAST({v} AS {t}) END)"
+    return _let(_stripped(c), f"CASE WHEN regexp_full_match(v, {_NUMBER}) THEN TRY_CAST(v AS {t}) END")
 
 
 def _timestamp(c: str) -> str:
-    v = f"regexp_replace({_normalized(c)}, '\\s+', ' ', 'g')"
-    serial = f"TRY_CAST({v} AS DECIMAL(20,10))"
+    serial = "TRY_CAST(v AS DECIMAL(20,10))"
     hm = "(:[0-9]{2})?"
-    return (
-        "(CASE "
-        f"WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_STRPTIME({v}, '%Y-%m-%d') "
-        f"WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}}{hm}') "
-        f"THEN coalesce(TRY_STRPTIME({v}, '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME({v}, '%Y-%m-%d %H:%M')) "
-        f"WHEN regexp_full_match({v}, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN TRY_STRPTIME({v}, '%Y/%m/%d') "
-        f"WHEN regexp_full_match({v}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN TRY_STRPTIME({v}, '%m/%d/%Y') "
-        f"WHEN regexp_full_match({v}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}{hm}') "
-        f"THEN coalesce(TRY_STRPTIME({v}, '%m/%d/%Y %H:%M:%S'), TRY_STRPTIME({v}, '%m/%d/%Y %H:%M')) "
-        f"WHEN regexp_full_match({v}, '[0-9]{{8}}') THEN TRY_STRPTIME({v}, '%Y%m%d') "
-        f"WHEN regexp_full_match({v}, '[0-9]{{10}}') THEN make_timestamp(CAST({v} AS BIGINT) * 1000000) "
-        f"WHEN regexp_full_match({v}, '[0-9]{{13}}') THEN make_timestamp(CAST({v} AS BIGINT) * 1000) "
-        f"WHEN regexp_full_match({v}, {_NUMBER}) AND {serial} BETWEEN 20000 AND 60000 "
+    return _let(
+        f"regexp_replace({_normalized(c)}, '\\s+', ' ', 'g')",
+        "CASE "
+        f"WHEN regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_STRPTIME(v, '%Y-%m-%d') "
+        f"WHEN regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}}{hm}') "
+        f"THEN coalesce(TRY_STRPTIME(v, '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME(v, '%Y-%m-%d %H:%M')) "
+        f"WHEN regexp_full_match(v, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN TRY_STRPTIME(v, '%Y/%m/%d') "
+        f"WHEN regexp_full_match(v, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN TRY_STRPTIME(v, '%m/%d/%Y') "
+        f"WHEN regexp_full_match(v, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}{hm}') "
+        f"THEN coalesce(TRY_STRPTIME(v, '%m/%d/%Y %H:%M:%S'), TRY_STRPTIME(v, '%m/%d/%Y %H:%M')) "
+        f"WHEN regexp_full_match(v, '[0-9]{{8}}') THEN TRY_STRPTIME(v, '%Y%m%d') "
+        f"WHEN regexp_full_match(v, '[0-9]{{10}}') THEN make_timestamp(CAST(v AS BIGINT) * 1000000) "
+        f"WHEN regexp_full_match(v, '[0-9]{{13}}') THEN make_timestamp(CAST(v AS BIGINT) * 1000) "
+        f"WHEN regexp_full_match(v, {_NUMBER}) AND {serial} BETWEEN 20000 AND 60000 "
         f"THEN TIMESTAMP '1899-12-30 00:00:00' + to_microseconds(CAST(round({serial} * 86400000000, 0) AS BIGINT)) "
-        "END)"
+        "END",
     )
 
 
