@@ -8,13 +8,12 @@ lost partition.
 from __future__ import annotations
 
 import math
-import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from churnlens.operators.frames import unpivot_columns, with_scalars
+from churnlens.operators.neighbours import nearest_neighbours
 from churnlens.operators.ranking import global_position, medians
 
 
@@ -127,75 +126,6 @@ def random_oversample(train: DataFrame, label: str, key: str, seed: int = 42,
     return kept.unionByName(drawn)
 
 
-def _distance(a: str, b: str) -> Column:
-    return F.sqrt(F.aggregate(
-        F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v
-    ))
-
-
-def nearest_neighbours(points: DataFrame, k: int, seed: int = 42, band_block: int | None = None) -> DataFrame:
-    """Exact ``k`` nearest other points (Euclidean) of every point, without all pairs.
-
-    ``points`` has ``_idx`` (unique long) and ``_vec`` (array<double>).  Every point is
-    projected on a seeded random unit direction; projected distances never exceed true
-    distances.  A first pass compares each point with its 2k neighbours in projection order
-    to bound its k-th neighbour distance r.  The exact answer then lies among the points
-    whose projection is within r, found with a bucketed band join on the projection.
-    Returns ``(_idx, _nb, _nb_rank, _nb_vec)``.
-    """
-    spark = points.sparkSession
-    dim = len(points.select("_vec").first()["_vec"])
-    rng = random.Random(seed)
-    direction = [rng.gauss(0.0, 1.0) for _ in range(dim)]
-    norm = math.sqrt(sum(v * v for v in direction)) or 1.0
-    direction = [v / norm for v in direction]
-    u = F.array(*[F.lit(v) for v in direction])
-    proj = points.withColumn("_p", F.aggregate(F.zip_with(F.col("_vec"), u, lambda x, y: x * y), F.lit(0.0), lambda a, b: a + b))
-
-    # Pass 1: neighbours in projection order bound each point's k-th distance.
-    ordered = global_position(proj, [F.col("_p").asc(), F.col("_idx").asc()], "_r")
-    block = max(2 * k, band_block or 2 * k)
-    ordered = ordered.withColumn("_b", F.floor((F.col("_r") - 1) / block))
-    near = ordered.select(
-        F.col("_idx").alias("_nb"), F.col("_r").alias("_nr"), F.col("_vec").alias("_nb_vec"),
-        F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)).alias("_b"),
-    )
-    first = (
-        ordered.join(near, "_b")
-        .where((F.col("_nb") != F.col("_idx")) & (F.abs(F.col("_nr") - F.col("_r")) <= k))
-        .withColumn("_d", _distance("_vec", "_nb_vec"))
-    )
-    w = Window.partitionBy("_idx").orderBy("_d", "_nb")
-    radius = (
-        first.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= k)
-        .groupBy("_idx").agg(F.max("_d").alias("_radius"))
-    )
-    # Pass 2: exact band join on the projection, bucket width = median radius.
-    width = radius.agg(F.percentile_approx("_radius", 0.5)).first()[0] or 1.0
-    width = width if width > 0 else 1.0
-    probes = proj.join(radius, "_idx").select(
-        "_idx", "_vec", "_p", "_radius",
-        F.explode(F.sequence(
-            F.floor((F.col("_p") - F.col("_radius")) / width).cast("long"),
-            F.floor((F.col("_p") + F.col("_radius")) / width).cast("long"),
-        )).alias("_bucket"),
-    )
-    targets = proj.select(
-        F.col("_idx").alias("_nb"), F.col("_vec").alias("_nb_vec"), F.col("_p").alias("_np"),
-        F.floor(F.col("_p") / width).cast("long").alias("_bucket"),
-    )
-    cand = (
-        probes.join(targets, "_bucket")
-        .where((F.col("_nb") != F.col("_idx")) & (F.abs(F.col("_np") - F.col("_p")) <= F.col("_radius")))
-        .withColumn("_d", _distance("_vec", "_nb_vec"))
-    )
-    return (
-        cand.withColumn("_nb_rank", F.row_number().over(w))
-        .where(F.col("_nb_rank") <= k)
-        .select("_idx", "_nb", "_nb_rank", "_nb_vec")
-    )
-
-
 def smote(train: DataFrame, features: list[str], label: str, key: str, k: int = 5,
           seed: int = 42, minority: int = 1) -> DataFrame:
     """Synthetic minority rows ``x + u (y - x)`` with y among x's k nearest minority rows.
@@ -213,7 +143,7 @@ def smote(train: DataFrame, features: list[str], label: str, key: str, k: int =
         return spark.createDataFrame([], f"synthetic boolean, {label} int, " + ", ".join(f"{c} double" for c in features))
     kk = min(k, n1 - 1)
     indexed = global_position(pool, _hash_order(pool, key, seed), "_idx").select("_idx", F.array(*[F.col(c).cast("double") for c in features]).alias("_vec"))
-    neighbours = nearest_neighbours(indexed, kk, seed)
+    neighbours = nearest_neighbours(indexed, kk)
     draws = spark.range(needed).select(
         (F.floor(_unit_hash(F.lit(seed), F.lit("base"), F.col("id")) * n1) + 1).cast("long").alias("_idx"),
         (F.floor(_unit_hash(F.lit(seed), F.lit("nb"), F.col("id")) * kk) + 1).cast("int").alias("_nb_rank"),
@@ -221,7 +151,7 @@ def smote(train: DataFrame, features: list[str], label: str, key: str, k: int =
     )
     made = (
         draws.join(indexed, "_idx")
-        .join(neighbours.select("_idx", "_nb_rank", "_nb_vec"), ["_idx", "_nb_rank"])
+        .join(neighbours, ["_vec", "_nb_rank"])
         .withColumn("_new", F.zip_with("_vec", "_nb_vec", lambda x, y: x + F.col("_u") * (y - x)))
     )
     return made.select(

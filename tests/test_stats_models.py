@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import evaluation as EV
 from churnlens.operators import stats as ST
 from churnlens.operators.sampling import (
-    nearest_neighbours, random_oversample, smote, stratified_split, holdout_quota,
+    random_oversample, smote, stratified_split, holdout_quota,
 )
 from tests.conftest import rows
 
@@ -105,23 +105,6 @@ def test_random_oversample_balances(spark):
     assert drawn <= {f"B-{i}" for i in range(88)}
 
 
-def test_exact_neighbours_match_brute_force(spark):
-    rnd = np.random.default_rng(3)
-    pts = rnd.normal(size=(120, 4))
-    pts[:10] = pts[0]  # a cluster of identical points
-    df = spark.createDataFrame([(i + 1, [float(v) for v in p]) for i, p in enumerate(pts)], "_idx long, _vec array<double>")
-    got = {}
-    for r in nearest_neighbours(df, 5).collect():
-        got.setdefault(r["_idx"], []).append((r["_nb_rank"], r["_nb"]))
-    for i in range(len(pts)):
-        d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
-        d[i] = np.inf
-        kth = np.sort(d)[4]
-        mine = [nb for _, nb in sorted(got[i + 1])]
-        assert len(mine) == 5
-        assert all(d[nb - 1] <= kth + 1e-12 for nb in mine)
-
-
 def test_smote_rows_lie_between_minority_neighbours(spark):
     rnd = random.Random(5)
     data = [(f"A-{i}", 0, rnd.random(), rnd.random()) for i in range(60)]
