@@ -215,8 +215,9 @@ def feature_adoption(sub_usage: DataFrame) -> DataFrame:
     df = sub_usage.withColumn(
         "used_beta", F.when(F.col("beta_feature_usage_rate") > 0, 1).otherwise(0)
     )
-    long = unpivot_columns(df, list(ADOPTION_MEASURES) + ["used_beta"], value_type="double")
-    return describe_long(long.withColumnRenamed("column_name", "measure"), ["measure"])
+    measures = [*ADOPTION_MEASURES, "used_beta"]
+    long = unpivot_columns(df, measures, value_type="double")
+    return describe_long(long.withColumnRenamed("column_name", "measure"), ["measure"], [(m,) for m in measures])
 
 
 def usage_by_plan(sub_usage: DataFrame, subscriptions: DataFrame) -> DataFrame:

@@ -212,12 +212,12 @@ NUMERIC_COLUMNS = {
 }
 
 
-def describe_long(long: DataFrame, group_cols: list[str], value: str = "value") -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per group of a long table.
+def describe_long(long: DataFrame, group_cols: list[str], groups: list[tuple], value: str = "value") -> DataFrame:
+    """count, mean, sample std, min, interpolated quartiles and max of each of ``groups`` of a long table.
 
-    Quartiles are exact and come from ranked value counts, so no group has to fit into one task.
+    Quartiles are exact.  A group without values has a count of 0 and no statistics.
     """
-    found = distribution(value_counts(long, group_cols, value), group_cols, value, "weight", [0.25, 0.5, 0.75])
+    found = distribution(value_counts(long, group_cols, value), group_cols, value, "weight", [0.25, 0.5, 0.75], groups)
     q = F.col("quantiles")
     return found.select(
         *group_cols, "count", "mean", "std", "min", q[0].alias("p25"), q[1].alias("median"), q[2].alias("p75"), "max")
@@ -229,7 +229,7 @@ def numeric_describe(clean: dict[str, DataFrame]) -> DataFrame:
     for name, cols in NUMERIC_COLUMNS.items():
         long = unpivot_columns(clean[name], list(cols), value_type="double")
         frames.append(long.select(F.lit(name).alias("table_name"), "column_name", "value"))
-    return describe_long(_union(frames), ["table_name", "column_name"])
+    return describe_long(_union(frames), ["table_name", "column_name"], [(t, c) for t, cols in NUMERIC_COLUMNS.items() for c in cols])
 
 
 # --------------------------------------------------------------------- business rules

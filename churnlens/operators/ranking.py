@@ -6,10 +6,17 @@ positions are instead computed in three steps: range-partition the rows on the s
 sees the same partitions even if an executor is lost and work is recomputed, then number
 rows inside each partition and add the row counts of all earlier partitions.  Only one
 count per partition reaches the driver, a list bounded by the partition count.
+
+Medians and other quantiles need no order at all: they are found by counting values in ever
+narrower intervals.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -85,34 +92,70 @@ def running_total(df: DataFrame, order: list[Column], weight: str, out_col: str
     )
 
 
-def distribution(counted: DataFrame, keys: list[str], value: str, weight: str, shares: list[float]) -> DataFrame:
+BUCKETS = 4_096
+
+
+def _pick_ranks(counts: DataFrame, keys: list[str], wanted: dict[tuple, tuple[float, float, set[int]]]) -> dict[tuple, dict[int, float]]:
+    """The values at the ``wanted`` ranks (from 0) of each group, found without sorting.
+
+    ``wanted`` gives each group's smallest and largest value and its ranks.  Every pass counts the
+    values of each open interval in equal buckets and goes on with the buckets that hold a wanted
+    rank, from their smallest to their largest value, until those are equal.  One row per wanted
+    rank leaves a pass.
+    """
+    spark = counts.sparkSession
+    found: dict[tuple, dict[int, float]] = {group: {} for group in wanted}
+    open_ = [(group, low, high, 0, sorted(ranks)) for group, (low, high, ranks) in wanted.items()]
+    fields = ", ".join(f"{k} {counts.schema[k].dataType.simpleString()}" for k in keys)
+    while True:
+        for group, low, _, _, ranks in (i for i in open_ if i[1] == i[2]):
+            found[group] |= dict.fromkeys(ranks, low)
+        open_ = [i for i in open_ if i[1] != i[2]]
+        if not open_:
+            return found
+        intervals = spark.createDataFrame([(*group, *rest) for group, *rest in open_], f"{fields}, _low double, _high double, _below long, _ranks array<long>")
+        share = (F.col("_v") - F.col("_low")) / (F.col("_high") - F.col("_low"))
+        bucket = F.when(F.col("_v") == F.col("_low"), -1).when(F.col("_v") == F.col("_high"), BUCKETS).otherwise(F.floor(share * BUCKETS))
+        order = Window.partitionBy(*keys, "_low").orderBy("_bucket")
+        hits = (counts.join(F.broadcast(intervals), keys).where("_v BETWEEN _low AND _high").withColumn("_bucket", bucket)
+                .groupBy(*keys, "_low", "_below", "_ranks", "_bucket").agg(F.sum("_n").alias("_n"), F.min("_v").alias("_first"), F.max("_v").alias("_last"))
+                .withColumn("_before", F.col("_below") + F.sum("_n").over(order) - F.col("_n"))
+                .withColumn("_ranks", F.expr("filter(_ranks, r -> r >= _before AND r < _before + _n)")).where("size(_ranks) > 0"))
+        open_ = [(tuple(r[k] for k in keys), r["_first"], r["_last"], r["_before"], r["_ranks"]) for r in hits.collect()]
+
+
+def distribution(counted: DataFrame, keys: list[str], value: str, weight: str, shares: list[float],
+                 expected: Iterable[tuple] = ()) -> DataFrame:
     """One row per combination of ``keys``: ``count``, ``mean``, sample ``std``, ``min``, ``max``, ``quantiles``.
 
-    ``counted`` says how often (``weight``) each non-null ``value`` occurs, one row per value.  The
-    counts are ranked over the whole table, so no group's values have to fit into one task.
-    Quantiles are exact and interpolate linearly between neighbouring values.  Rows with a null
-    key are left out; ``std`` is null for a single value.
+    ``counted`` says how often (``weight``) each non-null ``value`` occurs, one row per value.  It is
+    kept in memory or on local disk during the search and computed again where an executor is lost.
+    Quantiles are exact and interpolate linearly between neighbouring values.  Rows with a null key
+    are left out; ``std`` is null for a single value.  Combinations in ``expected`` always have a
+    row, with a count of 0 where they have no values.  Groups are those of a report: one row of
+    each is held by the driver.
     """
-    ranked = running_total(counted, [F.col(c) for c in (*keys, value)], weight, "_before")
-    v, n = F.col(value), F.col(weight)
-    totals = ranked.groupBy(*keys).agg(
-        F.sum(n).alias("_total"), F.min("_before").alias("_start"), (F.sum(v * n) / F.sum(n)).alias("_mean"))
-    placed = ranked.join(totals, keys)
-    first = F.col("_before") - F.col("_start")
-    ranks = [F.lit(share) * (F.col("_total") - 1) for share in shares]
-    at = lambda rank: F.max(F.when((first <= rank) & (rank < first + n), v))
-    found = placed.groupBy(*keys).agg(
-        F.max("_total").alias("_total"), F.max("_mean").alias("mean"),
-        F.sum(n * (v - F.col("_mean")) * (v - F.col("_mean"))).alias("_squares"), F.min(v).alias("min"), F.max(v).alias("max"),
-        *[at(F.floor(rank)).alias(f"_low{i}") for i, rank in enumerate(ranks)],
-        *[at(F.ceil(rank)).alias(f"_high{i}") for i, rank in enumerate(ranks)],
-    )
-    part = [rank - F.floor(rank) for rank in ranks]
-    return found.select(
-        *keys, F.col("_total").cast("bigint").alias("count"), "mean",
-        F.when(F.col("_total") > 1, F.sqrt(F.try_divide(F.col("_squares"), F.col("_total") - 1))).alias("std"), "min", "max",
-        F.array(*[F.col(f"_low{i}") * (1 - p) + F.col(f"_high{i}") * p for i, p in enumerate(part)]).alias("quantiles"),
-    )
+    named = counted.dropna(subset=keys).select(*keys, F.col(value).cast("double").alias("_v"), F.col(weight).cast("long").alias("_n"))
+    counts = named.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"), (F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("_mean"),
+                                           F.min("_v").alias("_min"), F.max("_v").alias("_max")).collect()
+        rows = {tuple(r[k] for k in keys): r for r in totals}
+        fields = ", ".join(f"{k} {counts.schema[k].dataType.simpleString()}" for k in keys)
+        means = counts.sparkSession.createDataFrame([(*group, r["_mean"]) for group, r in rows.items()], f"{fields}, _mean double")
+        apart = F.col("_v") - F.col("_mean")
+        squares = {tuple(r[k] for k in keys): r["_squares"] for r in counts.join(F.broadcast(means), keys)
+                   .groupBy(*keys).agg(F.sum(F.col("_n") * apart * apart).alias("_squares")).collect()} if rows else {}
+        places = {group: [share * (r["_total"] - 1) for share in shares] for group, r in rows.items()}
+        values = _pick_ranks(counts, keys, {group: (r["_min"], r["_max"], {f(p) for p in places[group] for f in (math.floor, math.ceil)}) for group, r in rows.items()})
+    finally:
+        counts.unpersist()
+    out = [(*group, 0, None, None, None, None, [None] * len(shares)) for group in expected if tuple(group) not in rows]
+    for group, r in rows.items():
+        std = math.sqrt(squares[group] / (r["_total"] - 1)) if r["_total"] > 1 else None
+        between = lambda p: values[group][math.floor(p)] * (1 - p % 1) + values[group][math.ceil(p)] * (p % 1)
+        out.append((*group, r["_total"], r["_mean"], std, r["_min"], r["_max"], [between(p) for p in places[group]]))
+    return counted.sparkSession.createDataFrame(out, f"{fields}, count long, mean double, std double, min double, max double, quantiles array<double>")
 
 
 def value_counts(values: DataFrame, keys: list[str], value: str) -> DataFrame:
