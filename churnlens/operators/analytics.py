@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from churnlens.functions.arith import as_int_flag
 from churnlens.functions.parse import flag_number
 from churnlens.operators.comoments import pairwise_correlation
-from churnlens.operators.frames import side_by_side, unpivot_columns, with_scalars
+from churnlens.operators.frames import distinct_counts, side_by_side, unpivot_columns, with_scalars
 from churnlens.operators.frames import union_all as _union
 from churnlens.operators.quality import describe_long, is_zero_revenue
 from churnlens.operators.ranking import column_medians, global_position, top_k
@@ -164,11 +164,8 @@ def refund_concentration(churn: DataFrame, k: int = 10) -> DataFrame:
 
 
 def usage_kpis(usage: DataFrame) -> DataFrame:
-    return usage.agg(
+    measures = usage.agg(
         F.count(F.lit(1)).alias("usage_rows"),
-        F.count_distinct("usage_id").alias("distinct_usage_ids"),
-        F.count_distinct("subscription_id").alias("distinct_subscriptions"),
-        F.count_distinct("feature_name").alias("distinct_features"),
         F.sum("usage_count").alias("total_usage_count"),
         _mean("usage_count").alias("mean_usage_count"),
         F.sum("usage_duration_secs").alias("total_duration_secs"),
@@ -176,6 +173,8 @@ def usage_kpis(usage: DataFrame) -> DataFrame:
         F.sum("error_count").alias("total_errors"),
         _mean("error_count").alias("mean_errors"),
     )
+    distinct = distinct_counts(usage, {"distinct_usage_ids": "usage_id", "distinct_subscriptions": "subscription_id", "distinct_features": "feature_name"})
+    return side_by_side(measures, distinct).select("usage_rows", *distinct.columns, *measures.columns[1:])
 
 
 def _ranked_within(long: DataFrame, group: str, order: list[Column], k: int) -> DataFrame:
@@ -250,16 +249,15 @@ def feature_error_rates(usage: DataFrame, k: int = 10) -> DataFrame:
 
 
 def support_kpis(tickets: DataFrame) -> DataFrame:
-    return tickets.agg(
+    measures = tickets.agg(
         F.count(F.lit(1)).alias("ticket_rows"),
-        F.count_distinct("ticket_id").alias("distinct_tickets"),
-        F.count_distinct("account_id").alias("distinct_accounts"),
         F.count_if(F.col("escalation_flag")).alias("escalated"),
         F.count("satisfaction_score_analytical").alias("rated"),
         F.count_if(F.col("satisfaction_score") == 0).alias("unrated"),
         _mean("satisfaction_score_analytical").alias("mean_rated_score"),
-    ).withColumn(
-        "escalated_pct", F.lit(100.0) * F.col("escalated") / F.col("ticket_rows")
+    )
+    return side_by_side(measures, distinct_counts(tickets, {"distinct_tickets": "ticket_id", "distinct_accounts": "account_id"})).withColumn(
+        "escalated_pct", F.try_divide(F.lit(100.0) * F.col("escalated"), F.col("ticket_rows"))
     ).select(
         "ticket_rows", "distinct_tickets", "distinct_accounts", "escalated", "escalated_pct",
         "rated", "unrated", "mean_rated_score",
@@ -306,18 +304,17 @@ def churn_kpis(churn: DataFrame) -> DataFrame:
         "prior_upgrade": "preceding_upgrade_flag",
         "prior_downgrade": "preceding_downgrade_flag",
     }
-    out = churn.agg(
+    measures = churn.agg(
         F.count(F.lit(1)).alias("event_rows"),
-        F.count_distinct("churn_event_id").alias("distinct_events"),
-        F.count_distinct("account_id").alias("distinct_accounts"),
         _sum_dec("refund_amount_usd").alias("total_refund"),
         _mean("refund_amount_usd").alias("mean_refund"),
         F.count_if(F.col("refund_amount_usd") > 0).alias("refunded_events"),
         *[F.count_if(F.col(src)).alias(name) for name, src in counts.items()],
     )
+    out = side_by_side(measures, distinct_counts(churn, {"distinct_events": "churn_event_id", "distinct_accounts": "account_id"}))
     cols = ["event_rows", "distinct_events", "distinct_accounts", "total_refund", "mean_refund", "refunded_events"]
     for name in counts:
-        cols += [name, (F.lit(100.0) * F.col(name) / F.col("event_rows")).alias(f"{name}_pct")]
+        cols += [name, F.try_divide(F.lit(100.0) * F.col(name), F.col("event_rows")).alias(f"{name}_pct")]
     return out.select(*cols)
 
 

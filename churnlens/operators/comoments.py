@@ -98,7 +98,5 @@ def pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
     scored = merged.select(
         "i", "j", F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("correlation")
     )
-    lookup = spark.createDataFrame(list(enumerate(cols)), "k int, name string")
-    out = scored.join(F.broadcast(lookup.withColumnRenamed("k", "i").withColumnRenamed("name", "x")), "i")
-    out = out.join(F.broadcast(lookup.withColumnRenamed("k", "j").withColumnRenamed("name", "y")), "j")
-    return out.select("x", "y", "correlation")
+    pairs = spark.createDataFrame([(i, j, x, y) for i, x in enumerate(cols) for j, y in enumerate(cols)], "i int, j int, x string, y string")
+    return pairs.join(scored, ["i", "j"], "left").select("x", "y", "correlation")

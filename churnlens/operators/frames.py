@@ -19,6 +19,15 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.join(b, "_one"), keyed).drop("_one")
 
 
+def distinct_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """One row with the number of distinct non-null values of each of ``columns`` (name in the result to column).
+
+    Each column is counted by itself, and a scan reads only that column.  Several distinct counts
+    in one aggregation would copy every row once for each of them.
+    """
+    return side_by_side(*[df.agg(F.count_distinct(c).alias(name)) for name, c in columns.items()])
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a single-row DataFrame to every row of ``df``.
 

@@ -8,6 +8,7 @@ lost partition.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,21 +42,19 @@ def holdout_quota(class_sizes: dict[int, int], test_share: float = 0.2) -> dict[
     return quota
 
 
-def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.2,
-                     seed: int = 42, split_col: str = "split") -> DataFrame:
-    """Exact stratified holdout: each row gets ``split`` 'train' or 'test'.
+def split_by_quota(df: DataFrame, label: str, quota: dict, key: str, seed: int, split_col: str) -> DataFrame:
+    """Send ``quota[label]`` rows of each ``label`` value to 'test' and the rest to 'train'.
 
-    Within a class, rows are ordered by a seeded hash of the key (ties by key) and the
-    first quota rows go to test.
+    Rows of a label are ordered by a seeded hash of the key (ties by key) and the first go to test.
     """
     sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quota = holdout_quota(sizes, test_share)
     ordered = global_position(df, [F.col(label).asc(), *_hash_order(df, key, seed)], "_pos")
     starts, running = [], 0
     for c in sorted(sizes):
         starts.append((c, running, quota[c]))
         running += sizes[c]
-    start_df = df.sparkSession.createDataFrame(starts, f"{label} int, _start long, _quota long")
+    kind = df.schema[label].dataType.simpleString()
+    start_df = df.sparkSession.createDataFrame(starts, f"{label} {kind}, _start long, _quota long")
     return (
         ordered.join(F.broadcast(start_df), label)
         .withColumn(split_col, F.when(F.col("_pos") - F.col("_start") <= F.col("_quota"), "test").otherwise("train"))
@@ -63,6 +62,70 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     )
 
 
+def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.2,
+                     seed: int = 42, split_col: str = "split") -> DataFrame:
+    """Exact stratified holdout: each row gets ``split`` 'train' or 'test', class shares kept."""
+    sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    return split_by_quota(df, label, holdout_quota(sizes, test_share), key, seed, split_col)
+
+
+def balanced_quota(groups: dict[tuple[int, int], int], test_share: Fraction) -> dict[tuple[int, int], int]:
+    """How many groups of each kind go to test.  ``groups`` counts the groups with (a, b) rows of two classes.
+
+    Every kind gives its share, rounded down, and for some kinds one group more.  These are chosen so
+    that the test rows of each class miss the exact share by no more than one group's rows: while
+    three kinds are undecided, their shares can be shifted against each other without changing
+    either class's total until one is decided; of the last two, one is rounded up and one down.
+    """
+    quota = {kind: math.floor(n * test_share) for kind, n in groups.items()}
+    undecided: list[list] = []
+    for kind, n in sorted(groups.items()):
+        if part := n * test_share - quota[kind]:
+            undecided.append([kind, part])
+        if len(undecided) < 3:
+            continue
+        (a, b), (c, d), (e, f) = (k for k, _ in undecided)
+        shift = (c * f - d * e, b * e - a * f, a * d - b * c)
+        if shift == (0, 0, 0):  # all have the same proportions
+            shift = (c + d, -a - b, 0)
+        step = min((Fraction(1 if s > 0 else 0) - x) / s for (_, x), s in zip(undecided, shift) if s)
+        undecided = [[k, x + s * step] for (k, x), s in zip(undecided, shift)]
+        for k, x in undecided:
+            quota[k] += x == 1
+        undecided = [u for u in undecided if 0 < u[1] < 1]
+    undecided.sort(key=lambda u: -u[1])
+    if undecided and (len(undecided) == 2 or undecided[0][1] >= Fraction(1, 2)):
+        quota[undecided[0][0]] += 1
+    return quota
+
+
+def group_disjoint_split(df: DataFrame, label: str, group: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """A holdout for judging a model on groups that it has never seen: adds ``split``, 'train' or 'test'.
+
+    All rows of a ``group`` value are on the same side, and each row without one is a group of its
+    own.  ``label`` is 0 or 1; each class's test rows miss the exact share by at most the rows of the
+    largest group.  The choice depends on ``seed`` alone, not on the order of rows.  Driver and
+    broadcast hold one number for each combination of class counts, however many groups have it.
+    """
+    own = lambda c: F.count_if(F.col(label) == c)
+    kind = lambda a, b: F.concat_ws(":", a.cast("string"), b.cast("string"))
+    known = df.where(F.col(group).isNotNull()).groupBy(group).agg(kind(own(0), own(1)).alias("_kind"))
+    alone = df.where(F.col(group).isNull()).withColumn("_kind", F.concat(F.lit("-"), kind((F.col(label) == 0).cast("int"), (F.col(label) == 1).cast("int"))))
+    sizes = {r["_kind"]: r["n"] for r in known.select("_kind").unionByName(alone.select("_kind")).groupBy("_kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows_of = lambda k: tuple(map(int, k.lstrip("-").split(":")))
+    together: dict[tuple[int, int], int] = {}
+    for k, n in sizes.items():
+        together[rows_of(k)] = together.get(rows_of(k), 0) + n
+    left = balanced_quota(together, Fraction(test_share).limit_denominator(10_000))
+    quota = {}
+    for k in sorted(sizes):  # rows without a group take what they can of their kind's quota
+        quota[k] = min(sizes[k], left[rows_of(k)])
+        left[rows_of(k)] -= quota[k]
+    placed = split_by_quota(known, "_kind", quota, group, seed, "split").select(group, "split")
+    single = split_by_quota(alone, "_kind", quota, label, seed, "split").select(*df.columns, "split")
+    return df.join(placed, group).select(*df.columns, "split").unionByName(single)
+
+
 def class_weights(train: DataFrame, label: str) -> DataFrame:
     """Rows per class and the balanced weight ``n / (2 * class rows)``."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("train_rows"))

@@ -80,7 +80,8 @@ def mann_whitney(df: DataFrame, features: list[str] | tuple[str, ...], label: st
         F.when(ok & (variance > 0), F.try_divide(F.abs(u - F.col("n0") * F.col("n1") / 2) - 0.5, F.sqrt(variance))).alias("_z"),
     ).withColumn("p_value", F.when(F.col("_z").isNotNull(), normal_two_sided_p(F.greatest(F.col("_z"), F.lit(0.0)))))
 
-    return summary.join(tested, "feature", "left").select(
+    named = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return named.join(summary, "feature", "left").join(tested, "feature", "left").select(
         "feature", "retained_mean", "churned_mean", "retained_median", "churned_median",
         (F.col("churned_mean") - F.col("retained_mean")).alias("mean_difference"),
         "u_statistic", "p_value",

@@ -21,7 +21,7 @@ from churnlens.operators import stats as ST
 from churnlens.operators.frames import union_all
 from churnlens.operators.models import fit_forest, fit_logistic
 from churnlens.operators.sampling import (
-    MedianImputer, class_weights as class_weights_op, random_oversample, smote, stratified_split,
+    MedianImputer, class_weights as class_weights_op, group_disjoint_split, random_oversample, smote, stratified_split,
 )
 from churnlens.plans.tables import account_table, subscription_table
 from churnlens.schemas import TABLES
@@ -159,6 +159,20 @@ def stratified_split_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return split_frame(spark, source_dir).select("account_id", LABEL, "split")
 
 
+def account_disjoint_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriptions split for training and testing with no account on both sides."""
+    table = subscription_table(spark, source_dir).select("subscription_id", "account_id", SUB_LABEL)
+    return group_disjoint_split(table, SUB_LABEL, "account_id")
+
+
+def log_transform_skewness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strongly skewed account features before and after their logarithm, interactions included."""
+    chosen = kept(spark, source_dir)
+    frame = SEL.as_numeric(modelling_frame(spark, source_dir), candidates(modelling_frame(spark, source_dir)))
+    made = FE.interaction_ratios(chosen)
+    return FE.log_skewness(frame.withColumns(made), [*chosen, *made])
+
+
 def class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     return class_weights_op(_train(spark, source_dir), LABEL)
 
