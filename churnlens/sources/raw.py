@@ -16,6 +16,11 @@ def _csv(reader: DataFrameReader, path: str) -> DataFrame:
     return reader.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
 
 
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Any CSV file with a header, all columns text and named by the header."""
+    return _csv(spark.read.option("inferSchema", False).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False), path)
+
+
 def read_csv_records(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A headered CSV export as text, with ``malformed_record`` holding any record whose fields
     do not match the columns; it is null for sound records."""

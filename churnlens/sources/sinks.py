@@ -1,8 +1,11 @@
 """Publish tables and export CSV.
 
-A published table is written as a new Parquet snapshot under the job's output folder,
-registered as a temporary view of the same name and noted in a list of snapshots, by which
-:func:`read_published` finds the newest one from any session.
+A published table is written as a new Parquet snapshot under the job's output folder.  Only then
+is the view of that name replaced, which the catalog does in one step: readers see the old version
+or the new one, and a failed run changes nothing.  Sessions that share a catalog read the table by
+its name.  A note beside the snapshots tells other sessions which version is current
+(:func:`read_published`); each table has its own list of notes, so its length does not depend on
+other tables.
 Writers never delete: each run owns a fresh folder, so a rerun cannot remove data it did
 not write and readers of an older snapshot are never disturbed.
 """
@@ -11,6 +14,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,23 +31,26 @@ def publish(df: DataFrame, name: str, run_dir: str | None = None) -> DataFrame:
     path = f"{run_dir.rstrip('/')}/{name}" if run_dir else new_run_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
-    written.createOrReplaceTempView(name)
-    note = spark.range(1).select(F.lit(name).alias("name"), F.lit(path).alias("path"), F.lit(time.time_ns()).alias("written_at"))
-    note.write.mode("append").parquet(_snapshot_list(spark))
+    quoted = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{quoted}`")
+    note = spark.range(1).select(F.lit(path).alias("path"), F.lit(time.time_ns()).alias("written_at"))
+    note.coalesce(1).write.mode("append").parquet(_snapshot_list(spark, name))
     return written
 
 
-def _snapshot_list(spark: SparkSession) -> str:
-    return f"{output_root(spark)}/_snapshots"
+def _snapshot_list(spark: SparkSession, name: str) -> str:
+    return f"{output_root(spark)}/_snapshots/{name}"
 
 
 def read_published(spark: SparkSession, name: str) -> DataFrame:
     """The newest published table ``name``, whichever session wrote it."""
-    notes = spark.read.schema("name string, path string, written_at bigint").parquet(_snapshot_list(spark))
-    newest = notes.where(F.col("name") == name).agg(F.max_by("path", "written_at").alias("path")).first()["path"]
-    if newest is None:
-        raise ValueError(f"no published table {name}")
-    return spark.read.parquet(newest)
+    try:
+        notes = spark.read.schema("path string, written_at bigint").parquet(_snapshot_list(spark, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise ValueError(f"no published table {name}") from None
+    return spark.read.parquet(notes.agg(F.max_by("path", "written_at").alias("path")).first()["path"])
 
 
 def _csv_ready(df: DataFrame) -> DataFrame:
