@@ -27,8 +27,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 CACHED_PIECES = 500_000
 SHORT = 200
@@ -94,8 +94,13 @@ class Codec:
         self.last_symbol = [vocabulary[s + self.suffix] for s in symbols]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.any_pieces, self.latin_pieces = regex.compile(pattern).findall, latin_pattern(pattern).findall
+        # Beyond Latin, which characters are letters and what their lower case is depends on the Unicode
+        # version, so the library's own tables decide there.
+        split = spec["pre_tokenizer"]["pretokenizers"][0]
+        pattern = split["pattern"]["Regex"]
+        self.latin_pieces = latin_pattern(pattern).findall
+        self.splitter = pre_tokenizers.Split(Regex(pattern), split["behavior"].lower(), split["invert"])
+        self.lowered = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
         self.length = {i: size[t] for t, i in vocabulary.items()}
         names = {i: t for t, i in (vocabulary | self.special).items()}
         self.spelled = [names.get(i, "") for i in range(max(names) + 1)]
@@ -179,10 +184,8 @@ class Codec:
                 yield self.special[part].to_bytes(4, "little")
                 continue
             for own in self._slices(part):
-                if not own.isascii():
-                    own = unicodedata.normalize("NFC", own).replace("Σ", "σ")  # no special form at a word's end
-                own = own.lower()
-                pieces = self.any_pieces(own) if BEYOND_LATIN.search(own) else self.latin_pieces(own)
+                own = self.lowered(own) if BEYOND_LATIN.search(own) else unicodedata.normalize("NFC", own).lower()
+                pieces = [p for p, _ in self.splitter.pre_tokenize_str(own)] if BEYOND_LATIN.search(own) else self.latin_pieces(own)
                 known, piece = self.known.get, self._piece
                 yield b"".join([known(p) or piece(p) for p in pieces])
 

@@ -29,6 +29,14 @@ def test_ids_and_text_match_the_library(library):
     assert ids(None) == ids("") == []
 
 
+def test_every_character(library):
+    """Each code point beside a letter and a digit, so that it joins the piece of its class."""
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(points), 1 << 16):
+        text = " ".join(f"a{chr(c)}b {chr(c)}1" for c in points[start:start + (1 << 16)])
+        assert ids(text) == library.encode(text, add_special_tokens=False).ids, hex(points[start])
+
+
 def test_short_buffer_gives_the_same_tokens(library):
     codec, rng = bpe.codec(PATH), random.Random(1)
     for _ in range(30):
