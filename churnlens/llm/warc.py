@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.frames import broadcast_if_small, saved
+from churnlens.llm.frames import join_lookup, saved
 
 DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
 EMPTY_FRAME = "\x50\x2a\x4d\x18\x00\x00\x00\x00"
@@ -29,6 +29,7 @@ SMALLEST_REVISIT = 100
 SAMPLE_BYTES, DICTIONARY_BYTES = 4_000_000, 32_768
 CHUNK = 1 << 16
 BATCH_BYTES = 8_000_000
+ARCHIVE_BYTES = 64_000_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
@@ -57,51 +58,50 @@ def train_dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | No
         return None
 
 
-def _frames(date: str):
-    """Each partition's archive: its dictionary, learnt from its first pages, then its records."""
+def _archives(date: str, archive_bytes: int):
+    """Whole archives of about ``archive_bytes``: a dictionary, learnt from a task's first pages, then records."""
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        compressor = None
+        compressor, lead, done, size = None, b"", [], 0
         for frame in frames:
             if compressor is None:
-                samples, size = [], 0
+                samples, seen = [], 0
                 for html in frame["html"]:
                     samples.append((html or "").encode()[:SAMPLE_BYTES // 100])
-                    size += len(samples[-1])
-                    if size > SAMPLE_BYTES:
+                    seen += len(samples[-1])
+                    if seen > SAMPLE_BYTES:
                         break
                 learnt = train_dictionary(samples)
                 compressor = zstandard.ZstdCompressor(level=3, dict_data=learnt, write_content_size=True)
                 if learnt:
                     data = learnt.as_bytes()
-                    yield pd.DataFrame({"frame": [DICTIONARY_MAGIC + len(data).to_bytes(4, "little") + data]})
-            done, size = [], 0
+                    lead = DICTIONARY_MAGIC + len(data).to_bytes(4, "little") + data
             for page_id, url, html, digest, refers in zip(*(frame[c] for c in ("page_id", "url", "html", "digest", "refers_to"))):
-                own = compressor.compress(_record(page_id, url, (html or "").encode(), digest, None if pd.isna(refers) else int(refers), date))
-                done.append(own)
-                size += len(own)
-                if size > BATCH_BYTES:
-                    yield pd.DataFrame({"frame": done})
+                done.append(compressor.compress(_record(page_id, url, (html or "").encode(), digest, None if pd.isna(refers) else int(refers), date)))
+                size += len(done[-1])
+                if size >= archive_bytes:
+                    yield pd.DataFrame({"archive": [lead + b"".join(done)]})
                     done, size = [], 0
-            if done:
-                yield pd.DataFrame({"frame": done})
+        if done:
+            yield pd.DataFrame({"archive": [lead + b"".join(done)]})
 
     return write
 
 
-def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> None:
+def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) to new archives in ``folder``.
 
     Of equal payloads of at least 100 bytes the one with the smallest ``page_id`` is stored as a
     response and the others refer to it.  A null ``html`` is an empty payload.  Rows that repeat
     the smallest id are responses each; other columns are ignored.  ``date`` stands in every record.
+    A new archive begins once one has ``archive_bytes``, so only a single larger record exceeds that.
     """
     marked = pages.select("page_id", "url", "html", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
     repeated = saved(marked.where(F.octet_length("html") >= SMALLEST_REVISIT).groupBy("digest")
                      .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    rows = marked.join(broadcast_if_small(repeated), "digest", "left").select(
+    rows = join_lookup(marked, repeated, ["digest"], "page_id", "left").select(
         "page_id", "url", "html", "digest", F.when(F.col("page_id") != F.col("first_id"), F.col("first_id")).alias("refers_to"))
-    archived = rows.mapInPandas(_frames(date), "frame binary").select(F.col("frame").cast("string"))
-    archived.write.option("lineSep", EMPTY_FRAME).option("compression", "none").text(folder)
+    archived = rows.mapInPandas(_archives(date, archive_bytes), "archive binary").select(F.col("archive").cast("string"))
+    archived.write.option("lineSep", EMPTY_FRAME).option("compression", "none").option("maxRecordsPerFile", 1).text(folder)
 
 
 def _parse(data: bytes) -> dict[str, object]:
@@ -165,7 +165,7 @@ def records(archive: bytes) -> Iterator[dict[str, object]]:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the archives in ``folder``, with ``problem`` null for valid ones.
 
-    A task holds one archive at a time, compressed; archives may have up to 2 GB.
+    A task holds one archive at a time, compressed.  Archives from elsewhere may have up to 2 GB.
     """
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in RECORD.split(", ")]

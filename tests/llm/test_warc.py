@@ -28,6 +28,15 @@ def test_round_trip(spark, tmp_path):
             assert (r.record_type, r.refers_to, bytes(r.payload)) == ("response", None, text[page])
 
 
+def test_archives_stay_small(spark, tmp_path):
+    rows, df = pages(spark)
+    warc.write_archives(df.coalesce(1), str(tmp_path / "small"), archive_bytes=2_000)
+    files = list((tmp_path / "small").glob("part-*"))
+    assert len(files) > 3 and all(f.read_bytes()[:4] in (warc.DICTIONARY_MAGIC, zstandard.FRAME_HEADER) for f in files)
+    found = warc.read_archives(spark, str(tmp_path / "small")).collect()
+    assert len(found) == len(rows) and not any(r.problem for r in found)
+
+
 def test_dictionary_is_loaded_from_the_first_frame():
     samples = [f"record {i} of many alike, with header lines and a body {i * 7}".encode() * 5 for i in range(500)]
     learnt = warc.train_dictionary(samples)
