@@ -37,11 +37,14 @@ def build_session(app_name: str = "churnlens", master: str | None = None,
 def _shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data.
 
-    ``spark.checkpoint.dir`` names it.  When a session leaves it unset, the warehouse
-    folder (``spark.sql.warehouse.dir``) stands in, since it too is shared storage.
+    ``spark.checkpoint.dir`` names it.  When a local session leaves it unset, the warehouse folder
+    (``spark.sql.warehouse.dir``) stands in.  On a cluster that folder may exist on one machine
+    only, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse"
         root = root.rstrip("/") + "/_churnlens"
     return root.rstrip("/")

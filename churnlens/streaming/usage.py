@@ -6,11 +6,15 @@ table is the total over all batches, so a row counts however late it arrives and
 it bears, and no state has to expire.  The checkpoint makes a restarted query resume where it
 stopped.  A batch repeated after a failure is written again under a new attempt, of which one
 counts.  From time to time the batches so far are folded into one total to keep reads short.
+
+Each batch also writes the rows of the current table that it changed, in full, under ``changes``,
+for readers that follow the table instead of reading it whole.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +54,14 @@ def _total(parts: DataFrame, keys: list[str]) -> DataFrame:
     return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
 
 
-def _write_part(output_dir: str, keys: list[str]):
+def _write_part(output_dir: str, keys: list[str], entity: list[str], report: Callable[[DataFrame], DataFrame]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex[:12]
-        partial_usage(batch, keys).write.parquet(f"{output_dir}/updates/batch={batch_id}/kind=part/attempt={attempt}")
+        spark, attempt = batch.sparkSession, uuid.uuid4().hex[:12]
+        part = f"{output_dir}/updates/batch={batch_id}/kind=part/attempt={attempt}"
+        partial_usage(batch, keys).write.parquet(part)
+        touched = spark.read.parquet(part).select(*entity).distinct()
+        total = _total(_counted_parts(spark, output_dir)[0].join(touched, entity, "left_semi"), keys)
+        report(total).write.parquet(f"{output_dir}/changes/batch={batch_id}/attempt={attempt}")
     return handle
 
 
@@ -75,14 +83,15 @@ def current_total(spark: SparkSession, output_dir: str, keys: list[str], fold_af
     return _total(parts, keys)
 
 
-def drain(stream: DataFrame, output_dir: str, keys: list[str]) -> None:
+def drain(stream: DataFrame, output_dir: str, keys: list[str], entity: list[str], report: Callable[[DataFrame], DataFrame]) -> None:
     """Process every file present, in as many micro-batches as the source's options allow.
 
+    Sums are kept per ``keys``.  ``report`` makes the current table of them, with one row per ``entity``.
     Calling it again with the same ``output_dir`` continues from the checkpoint with files that
     arrived since.
     """
     query = (
-        stream.writeStream.foreachBatch(_write_part(output_dir, keys))
+        stream.writeStream.foreachBatch(_write_part(output_dir, keys, entity, report))
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -90,13 +99,9 @@ def drain(stream: DataFrame, output_dir: str, keys: list[str]) -> None:
     query.awaitTermination()
 
 
-def usage_stream_rollup(spark: SparkSession, landing_dir: str, output_dir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-subscription usage measures maintained by a stream over ``landing_dir``."""
-    out, keys = output_dir or new_run_dir(spark, "usage_stream_rollup"), ["subscription_id", "feature_name"]
-    stream = clean_table(usage_file_stream(spark, landing_dir, max_files_per_trigger), "feature_usage")
-    drain(stream.where(F.col("subscription_id").isNotNull()), out, keys)
-    total = current_total(spark, out, keys).groupBy("subscription_id").agg(
+def subscription_measures(sums: DataFrame) -> DataFrame:
+    """Usage measures per subscription from sums per subscription and feature."""
+    total = sums.groupBy("subscription_id").agg(
         F.sum("usage_rows").alias("rows"), F.sum("beta_rows").alias("beta"), F.count("feature_name").alias("features"),
         *[F.sum(f"{part}_{m}").alias(f"{part}_{m}") for m in _MEASURES for part in ("sum", "cnt")])
     mean = lambda m: F.try_divide(F.col(f"sum_{m}").cast("double"), F.col(f"cnt_{m}").cast("double"))
@@ -110,16 +115,30 @@ def usage_stream_rollup(spark: SparkSession, landing_dir: str, output_dir: str |
     )
 
 
-def daily_feature_usage_stream(spark: SparkSession, landing_dir: str, output_dir: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per day and feature usage measures maintained by a stream that counts rows however late."""
-    out = output_dir or new_run_dir(spark, "daily_feature_usage_stream")
-    keys = ["usage_date", "feature_name", "subscription_id"]
+def usage_stream_rollup(spark: SparkSession, landing_dir: str, output_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-subscription usage measures maintained by a stream over ``landing_dir``."""
+    out, keys = output_dir or new_run_dir(spark, "usage_stream_rollup"), ["subscription_id", "feature_name"]
     stream = clean_table(usage_file_stream(spark, landing_dir, max_files_per_trigger), "feature_usage")
-    drain(stream.where(F.col("usage_date").isNotNull() & F.col("feature_name").isNotNull()), out, keys)
-    return current_total(spark, out, keys).groupBy("usage_date", "feature_name").agg(
+    drain(stream.where(F.col("subscription_id").isNotNull()), out, keys, ["subscription_id"], subscription_measures)
+    return subscription_measures(current_total(spark, out, keys))
+
+
+def daily_measures(sums: DataFrame) -> DataFrame:
+    """Usage per day and feature from sums per day, feature and subscription."""
+    return sums.groupBy("usage_date", "feature_name").agg(
         F.sum("usage_rows").alias("usage_rows"),
         F.sum("sum_usage_count").alias("total_usage_count"),
         F.sum("sum_error_count").alias("total_errors"),
         F.count("subscription_id").alias("distinct_subscriptions"),
     )
+
+
+def daily_feature_usage_stream(spark: SparkSession, landing_dir: str, output_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per day and feature usage measures maintained by a stream that counts rows however late."""
+    out = output_dir or new_run_dir(spark, "daily_feature_usage_stream")
+    keys = ["usage_date", "feature_name", "subscription_id"]
+    stream = clean_table(usage_file_stream(spark, landing_dir, max_files_per_trigger), "feature_usage")
+    drain(stream.where(F.col("usage_date").isNotNull() & F.col("feature_name").isNotNull()), out, keys, keys[:2], daily_measures)
+    return daily_measures(current_total(spark, out, keys))

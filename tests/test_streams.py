@@ -38,6 +38,8 @@ def test_folding_and_repeated_attempts_change_nothing(spark, tmp_path):
         rollup = usage.usage_stream_rollup(spark, str(landing), out)
     before = sorted(rollup.collect())
     assert {r.subscription_id: (r.usage_event_count, r.unique_features_used) for r in before} == {"S1": (3, 3), "S2": (3, 1)}
+    changes = {(r.batch, r.subscription_id): r.usage_event_count for r in spark.read.parquet(f"{out}/changes").collect()}
+    assert changes == {(batch, s): batch + 1 for batch in range(3) for s in ("S1", "S2")}
     parts = spark.read.parquet(f"{out}/updates")
     repeated = parts.where("batch = 1").drop("batch", "kind", "attempt")
     repeated.write.parquet(f"{out}/updates/batch=1/kind=part/attempt=zz")  # as after a failure between write and commit
