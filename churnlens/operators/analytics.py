@@ -216,7 +216,7 @@ def feature_adoption(sub_usage: DataFrame) -> DataFrame:
     )
     measures = [*ADOPTION_MEASURES, "used_beta"]
     long = unpivot_columns(df, measures, value_type="double")
-    return describe_long(long.withColumnRenamed("column_name", "measure"), ["measure"], [(m,) for m in measures])
+    return describe_long(long.withColumnRenamed("column_name", "measure"), ["measure"], groups=[(m,) for m in measures])
 
 
 def usage_by_plan(sub_usage: DataFrame, subscriptions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ shuffled row by row.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -217,10 +218,10 @@ NUMERIC_COLUMNS = {
 }
 
 
-def describe_long(long: DataFrame, group_cols: list[str], groups: list[tuple], value: str = "value") -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max of each of ``groups`` of a long table.
+def describe_long(long: DataFrame, group_cols: list[str], value: str = "value", groups: Iterable[tuple] = ()) -> DataFrame:
+    """count, mean, sample std, min, interpolated quartiles and max per group of a long table.
 
-    Quartiles are exact.  A group without values has a count of 0 and no statistics.
+    Quartiles are exact.  Each of ``groups`` has a row even without values: a count of 0 and no statistics.
     """
     found = distribution(value_counts(long, group_cols, value), group_cols, value, "weight", [0.25, 0.5, 0.75], groups)
     q = F.col("quantiles")
@@ -234,7 +235,7 @@ def numeric_describe(clean: dict[str, DataFrame]) -> DataFrame:
     for name, cols in NUMERIC_COLUMNS.items():
         long = unpivot_columns(clean[name], list(cols), value_type="double")
         frames.append(long.select(F.lit(name).alias("table_name"), "column_name", "value"))
-    return describe_long(_union(frames), ["table_name", "column_name"], [(t, c) for t, cols in NUMERIC_COLUMNS.items() for c in cols])
+    return describe_long(_union(frames), ["table_name", "column_name"], groups=[(t, c) for t, cols in NUMERIC_COLUMNS.items() for c in cols])
 
 
 # --------------------------------------------------------------------- business rules
