@@ -127,15 +127,6 @@ def select_features(frame: DataFrame, candidates: list[str], leakage: tuple[str,
     return out
 
 
-def feature_selection_report(frame: DataFrame, candidates: list[str]) -> DataFrame:
-    rows = select_features(frame, candidates)
-    return frame.sparkSession.createDataFrame(rows, "column_name string, position int, status string")
-
-
-def kept_features(frame: DataFrame, candidates: list[str]) -> list[str]:
-    return [c for c, _, status in select_features(frame, candidates) if status == "kept"]
-
-
 def leakage_free(candidates: list[str]) -> list[str]:
     return [c for c in candidates if c not in LEAKAGE_COLUMNS]
 
