@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnlens.llm.frames import SPACE_CLASS, SPACES, broadcast_if_small, saved, text_or_empty
+from churnlens.llm.frames import SPACE_CLASS, SPACES, broadcast_if_small, join_lookup, saved, text_or_empty
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -217,7 +217,7 @@ def _estimate(stats: DataFrame, group: list[str], wider: DataFrame | None, suppo
     earlier = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     sums = ["n", *[f"s{i}" for i in range(k)], *[f"q{i}_{j}" for i, j in pairs]]
     for _ in range(steps):
-        binned = stats.join(broadcast_if_small(estimate), group).withColumn(
+        binned = join_lookup(stats, estimate, group, stats.columns[0]).withColumn(
             "_bin", F.floor(F.log2(_squared_distance() + 1e-6) * BINS_PER_DOUBLING))
         per_bin = binned.groupBy(*group, "_bin").agg(
             F.count(F.lit(1)).alias("n"),
@@ -249,7 +249,7 @@ def robust_distances(stats: DataFrame, group: list[str], support: float = 0.55,
     estimate = None
     for depth in range(1, len(group) + 1):
         estimate = _estimate(stats, group[:depth], estimate, support, steps)
-    return (stats.join(broadcast_if_small(estimate), group)
+    return (join_lookup(stats, estimate, group, stats.columns[0])
             .withColumn("distance", _squared_distance()).drop("_centre", "_covariance", "_whiten"))
 
 

@@ -1,9 +1,11 @@
 import random
 import re
+from functools import partial
 
 import pytest
 
 from churnlens.llm import quality
+from churnlens.llm.frames import join_lookup, saved
 from tests.llm.rows import corpus, frame, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -65,3 +67,15 @@ def test_empty_table(spark):
 @pytest.mark.parametrize("p, k, value", [(0.5, 2, 1.3863), (0.95, 1, 3.8415), (0.99, 6, 16.8119)])
 def test_chi_square_quantiles(p, k, value):
     assert quality.chi2_quantile(p, k) == pytest.approx(value, abs=1e-3)
+
+
+def test_many_groups_give_the_same_distances(spark, monkeypatch):
+    """Estimates too many to broadcast are spread over copies instead."""
+    rng = random.Random(4)
+    rows = [(i, "en", f"s{i % 3}", *(rng.gauss(0, 1) for _ in quality.FEATURES)) for i in range(300)]
+    stats = saved(spark.createDataFrame(rows, "doc_id long, lang string, source string, " + ", ".join(f"{f} double" for f in quality.FEATURES)))
+    found = []
+    for limit in (100, 1):
+        monkeypatch.setattr(quality, "join_lookup", partial(join_lookup, limit=limit))
+        found.append({r.doc_id: r.distance for r in quality.robust_distances(stats, ["lang", "source"], steps=1).collect()})
+    assert len(found[0]) == 300 and found[0] == pytest.approx(found[1])
