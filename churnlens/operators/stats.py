@@ -122,6 +122,26 @@ def chi_square(df: DataFrame, flags: list[str] | tuple[str, ...], label: str) ->
     ).orderBy(F.asc_nulls_last("p_value"), "feature")
 
 
+def adjusted_odds(df: DataFrame, flags: list[str] | tuple[str, ...], label: str, alike: list[str]) -> DataFrame:
+    """How strongly each 0/1 flag goes with the label: over all rows, and among rows that agree in ``alike``.
+
+    The adjusted odds ratio is the Mantel-Haenszel estimate.  Both are null where their divisor is 0.
+    Rows are counted once per group; the sums over groups read those counts only.
+    """
+    cell = lambda f, x, y: F.count_if((F.col(f) == x) & (F.col(label) == y)).cast("double").alias(f"{f}_{x}{y}")
+    groups = df.groupBy(*alike).agg(
+        F.count(F.lit(1)).cast("double").alias("_n"), *[cell(f, x, y) for f in flags for x in (1, 0) for y in (1, 0)])
+    long = groups.select("_n", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), *[F.col(f"{f}_{xy}").alias(name) for name, xy in zip("abcd", ("11", "10", "01", "00"))])
+        for f in flags])))
+    a, b, c, d, n = (F.col(x) for x in ("a", "b", "c", "d", "_n"))
+    sums = long.groupBy("feature").agg(
+        *[F.sum(x).alias(x) for x in "abcd"], F.sum(a * d / n).alias("_with"), F.sum(b * c / n).alias("_against"))
+    named = df.sparkSession.createDataFrame([(f,) for f in flags], "feature string")
+    return named.join(sums, "feature", "left").select(
+        "feature", F.try_divide(a * d, b * c).alias("crude_odds_ratio"), F.try_divide(F.col("_with"), F.col("_against")).alias("adjusted_odds_ratio"))
+
+
 def significance_summary(mann_whitney_result: DataFrame, chi_square_result: DataFrame,
                          alpha: float = 0.05) -> DataFrame:
     """Tests with p below ``alpha`` (uncorrected) and the direction of the difference."""

@@ -68,29 +68,50 @@ def typed_table(raw: DataFrame, table: str) -> DataFrame:
     return raw.selectExpr(*[f"{strict_column_sql(table, c)} AS {P.col_sql(c)}" for c in RAW_COLUMNS[table]])
 
 
-def clean_table(raw: DataFrame, table: str) -> DataFrame:
-    """Leniently cleaned analysis form of a raw table, one row per input row.
-
-    Support tickets also get ``satisfaction_score_analytical``, the score with 0
-    ("not rated") turned into null, so means can skip unrated tickets.
-    """
+def _lenient_inputs(raw: DataFrame, table: str) -> tuple[DataFrame, dict[str, str]]:
+    """``raw`` with date and time text prepared once, before the format ladder, and each column's parse."""
     cols = RAW_COLUMNS[table]
     timed = [c for c in cols if kind_of(table, c) in ("date", "timestamp")]
-    # Prepare date and time text once, in its own projection, before the format ladder.
     staged = raw.selectExpr(
         *[P.col_sql(c) for c in cols],
         *[f"{P.prepared_datetime_sql(P.col_sql(c))} AS `_prep_{c}`" for c in timed],
     )
-    exprs = [
-        f"{lenient_column_sql(table, c, f'_prep_{c}' if c in timed else None)} AS {P.col_sql(c)}"
-        for c in cols
-    ]
-    out = staged.selectExpr(*exprs)
+    return staged, {c: lenient_column_sql(table, c, f"_prep_{c}" if c in timed else None) for c in cols}
+
+
+def clean_table(raw: DataFrame, table: str) -> DataFrame:
+    """Leniently cleaned analysis form of a raw table, one row per input row.
+
+    Support tickets also get ``satisfaction_score_analytical``, the score with 0
+    ("not rated") turned into null, so means can skip unrated tickets.
+    """
+    staged, parses = _lenient_inputs(raw, table)
+    out = staged.selectExpr(*[f"{parse} AS {P.col_sql(c)}" for c, parse in parses.items()])
     if table == "support_tickets":
         out = out.selectExpr("*", "nullif(satisfaction_score, CAST(0 AS TINYINT)) AS satisfaction_score_analytical")
     return out
 
 
+TYPING_OUTCOMES = ("same_rows", "strict_only_rows", "lenient_only_rows", "different_rows")
+
+
+def typing_differences(raw: DataFrame, table: str) -> DataFrame:
+    """Per column of a raw table, on how many rows strict typing and lenient cleaning agree.
+
+    Every row is typed both ways side by side, so nothing has to be matched up again and the table
+    is read once.  A value counts as the same when both are null or equal, as only strict or only
+    lenient when one of them is null, and else as different.
+    """
+    staged, parses = _lenient_inputs(raw, table)
+    both = staged.selectExpr(*[x for i, (c, lenient) in enumerate(parses.items())
+                               for x in (f"{strict_column_sql(table, c)} AS s{i}", f"{lenient} AS l{i}")])
+    judged = both.selectExpr(*[
+        f"CASE WHEN s{i} <=> l{i} THEN 0 WHEN l{i} IS NULL THEN 1 WHEN s{i} IS NULL THEN 2 ELSE 3 END AS o{i}" for i in range(len(parses))])
+    counts = judged.selectExpr(*[f"count_if(o{i} = {o}) AS n{i}_{o}" for i in range(len(parses)) for o in range(4)])
+    rows = ", ".join(f"'{table}', '{c}', " + ", ".join(f"n{i}_{o}" for o in range(4)) for i, c in enumerate(parses))
+    return counts.selectExpr(f"stack({len(parses)}, {rows}) AS (table_name, column_name, {', '.join(TYPING_OUTCOMES)})")
+
+
 def typed_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {t: typed_table(df, t) for t, df in raw.items()}
 

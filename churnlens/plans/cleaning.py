@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from churnlens.operators import features as FE
 from churnlens.operators import integrate as I
 from churnlens.operators import quality as Q
+from churnlens.operators.frames import union_all
 from churnlens.operators.typing import clean_table
+from churnlens.operators.typing import typing_differences as differences_of
 from churnlens.plans.tables import clean, raw
 from churnlens.session import new_run_dir
 from churnlens.sources.sinks import export_csv, publish, read_back_csv
@@ -78,6 +80,11 @@ def zero_usage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.zero_usage_audit(clean(spark, source_dir)["feature_usage"])
 
 
+def typing_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the staging tables and the cleaned tables would give a report different values."""
+    return union_all([differences_of(df, table) for table, df in raw(spark, source_dir).items()])
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
     """One row: the row count and two order-independent sums of 64-bit row hashes.
 

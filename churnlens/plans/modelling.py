@@ -100,6 +100,12 @@ def significance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def adjusted_churn_odds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account flag's odds ratio for churn, crude and among accounts of the same kind."""
+    alike = ["industry", "country", "referral_source", "plan_tier"]
+    return ST.adjusted_odds(_account_feature_frame(spark, source_dir), ST.CHI_SQUARE_FLAGS, LABEL, alike)
+
+
 # ------------------------------------------------------------------------- account frame
 
 

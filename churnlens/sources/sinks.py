@@ -30,6 +30,11 @@ def publish(df: DataFrame, name: str, run_dir: str | None = None) -> DataFrame:
     spark = df.sparkSession
     path = f"{run_dir.rstrip('/')}/{name}" if run_dir else new_run_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    return make_current(spark, path, name)
+
+
+def make_current(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Make the Parquet table at ``path`` the current table ``name`` and return it."""
     written = spark.read.parquet(path)
     quoted = path.replace("`", "``")
     spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{quoted}`")

@@ -54,14 +54,15 @@ def _total(parts: DataFrame, keys: list[str]) -> DataFrame:
     return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
 
 
-def _write_part(output_dir: str, keys: list[str], entity: list[str], report: Callable[[DataFrame], DataFrame]):
+def _write_part(output_dir: str, keys: list[str], entity: list[str], report: Callable[[DataFrame, DataFrame], DataFrame],
+                summarise: Callable[[DataFrame, list[str]], DataFrame]):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark, attempt = batch.sparkSession, uuid.uuid4().hex[:12]
         part = f"{output_dir}/updates/batch={batch_id}/kind=part/attempt={attempt}"
-        partial_usage(batch, keys).write.parquet(part)
+        summarise(batch, keys).write.parquet(part)
         touched = spark.read.parquet(part).select(*entity).distinct()
-        total = _total(_counted_parts(spark, output_dir)[0].join(touched, entity, "left_semi"), keys)
-        report(total).write.parquet(f"{output_dir}/changes/batch={batch_id}/attempt={attempt}")
+        parts = _counted_parts(spark, output_dir)[0].join(touched, entity, "left_semi")
+        report(_total(parts, keys), _total(parts.where(F.col("batch") < batch_id), keys)).write.parquet(f"{output_dir}/changes/batch={batch_id}/attempt={attempt}")
     return handle
 
 
@@ -83,15 +84,17 @@ def current_total(spark: SparkSession, output_dir: str, keys: list[str], fold_af
     return _total(parts, keys)
 
 
-def drain(stream: DataFrame, output_dir: str, keys: list[str], entity: list[str], report: Callable[[DataFrame], DataFrame]) -> None:
+def drain(stream: DataFrame, output_dir: str, keys: list[str], entity: list[str], report: Callable[[DataFrame, DataFrame], DataFrame],
+          summarise: Callable[[DataFrame, list[str]], DataFrame] = partial_usage) -> None:
     """Process every file present, in as many micro-batches as the source's options allow.
 
-    Sums are kept per ``keys``.  ``report`` makes the current table of them, with one row per ``entity``.
+    ``summarise`` reduces a batch to sums per ``keys``.  Of every ``entity`` in the batch, ``report`` gets
+    the sums with and without this batch and makes the rows of ``changes`` from them.
     Calling it again with the same ``output_dir`` continues from the checkpoint with files that
     arrived since.
     """
     query = (
-        stream.writeStream.foreachBatch(_write_part(output_dir, keys, entity, report))
+        stream.writeStream.foreachBatch(_write_part(output_dir, keys, entity, report, summarise))
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -120,7 +123,7 @@ def usage_stream_rollup(spark: SparkSession, landing_dir: str, output_dir: str |
     """Per-subscription usage measures maintained by a stream over ``landing_dir``."""
     out, keys = output_dir or new_run_dir(spark, "usage_stream_rollup"), ["subscription_id", "feature_name"]
     stream = clean_table(usage_file_stream(spark, landing_dir, max_files_per_trigger), "feature_usage")
-    drain(stream.where(F.col("subscription_id").isNotNull()), out, keys, ["subscription_id"], subscription_measures)
+    drain(stream.where(F.col("subscription_id").isNotNull()), out, keys, ["subscription_id"], lambda now, _: subscription_measures(now))
     return subscription_measures(current_total(spark, out, keys))
 
 
@@ -140,5 +143,5 @@ def daily_feature_usage_stream(spark: SparkSession, landing_dir: str, output_dir
     out = output_dir or new_run_dir(spark, "daily_feature_usage_stream")
     keys = ["usage_date", "feature_name", "subscription_id"]
     stream = clean_table(usage_file_stream(spark, landing_dir, max_files_per_trigger), "feature_usage")
-    drain(stream.where(F.col("usage_date").isNotNull() & F.col("feature_name").isNotNull()), out, keys, keys[:2], daily_measures)
+    drain(stream.where(F.col("usage_date").isNotNull() & F.col("feature_name").isNotNull()), out, keys, keys[:2], lambda now, _: daily_measures(now))
     return daily_measures(current_total(spark, out, keys))

@@ -9,12 +9,14 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from churnlens.plans import cleaning, modelling, reports, staging
+from churnlens.plans import cleaning, dashboards, modelling, reports, staging
 from churnlens.plans.cleaning_sql import CLEANING_EXPECTED_SQL
+from churnlens.plans.lifetime_sql import LIFETIME_EXPECTED_SQL
 from churnlens.plans.modelling_sql import MODELLING_EXPECTED_SQL
 from churnlens.plans.reports_sql import REPORTS_EXPECTED_SQL
 from churnlens.plans.staging_sql import STAGING_EXPECTED_SQL
 from churnlens.schemas import TABLES
+from churnlens.streaming import alerts
 
 QUERIES = {
     "typed_accounts": staging.typed_accounts,
@@ -87,8 +89,14 @@ QUERIES = {
     "account_segments": reports.account_segments,
     "cohort_churn": reports.cohort_churn,
     "churn_reason_trend": reports.churn_reason_trend,
+    "lifetime_revenue_by_source": dashboards.lifetime_revenue_by_source,
+    "early_features_and_churn": dashboards.early_features_and_churn,
+    "dashboard_monthly_mart": dashboards.dashboard_monthly_mart,
+    "usage_drop_alerts": alerts.usage_drop_alerts,
+    "adjusted_churn_odds": modelling.adjusted_churn_odds,
+    "typing_differences": cleaning.typing_differences,
 }
-EXPECTED_SQL = {**STAGING_EXPECTED_SQL, **CLEANING_EXPECTED_SQL, **REPORTS_EXPECTED_SQL, **MODELLING_EXPECTED_SQL}
+EXPECTED_SQL = {**LIFETIME_EXPECTED_SQL, **STAGING_EXPECTED_SQL, **CLEANING_EXPECTED_SQL, **REPORTS_EXPECTED_SQL, **MODELLING_EXPECTED_SQL}
 
 
 def _norm(v):
