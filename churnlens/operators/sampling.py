@@ -69,6 +69,12 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     return split_by_quota(df, label, holdout_quota(sizes, test_share), key, seed, split_col)
 
 
+def with_folds(df: DataFrame, label: str, key: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Deal rows to ``fold`` 0 to ``folds`` - 1; the folds' sizes in each class differ by one at most."""
+    ordered = global_position(df, [F.col(label).asc(), *_hash_order(df, key, seed)], "_pos")
+    return ordered.withColumn("fold", (F.col("_pos") % folds).cast("int")).drop("_pos")
+
+
 def balanced_quota(groups: dict[tuple[int, int], int], test_share: Fraction) -> dict[tuple[int, int], int]:
     """How many groups of each kind go to test.  ``groups`` counts the groups with (a, b) rows of two classes.
 

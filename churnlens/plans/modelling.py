@@ -23,6 +23,7 @@ from churnlens.operators.models import fit_forest, fit_logistic
 from churnlens.operators.sampling import (
     MedianImputer, class_weights as class_weights_op, group_disjoint_split, random_oversample, smote, stratified_split,
 )
+from churnlens.operators.tuning import choose_model
 from churnlens.plans.tables import account_table, subscription_table
 from churnlens.schemas import TABLES
 from churnlens.session import new_run_dir
@@ -279,12 +280,23 @@ def coefficient_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
                             [("magnitude", 15, "abs_desc"), ("highest", 10, "desc"), ("lowest", 10, "asc")])
 
 
+def churn_risk_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account's churn probability with the three measures that raise it most."""
+    return _logistic(spark, source_dir).reasons(split_frame(spark, source_dir), ["account_id"])
+
+
 def importance_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     pairs = _forest(spark, source_dir).importances()
     return EV.ranking_frame(spark, pairs, "importance", [("importance", 15, "desc")]).select(
         "rank", "feature", "importance")
 
 
+def tuned_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Choose a churn model and its cut-off on the training accounts and judge it once on the others."""
+    return choose_model(_train(spark, source_dir), _test(spark, source_dir), kept(spark, source_dir), LABEL, "account_id",
+                        new_run_dir(spark, "tuned_churn_model"))
+
+
 def _comparison_scores(spark, source_dir) -> DataFrame:
     """Scores of the five resampling experiments on the shared untouched test rows."""
     def build():

@@ -22,7 +22,8 @@ FIRST_QUARTER, LAST_QUARTER = "2023-01-01", "2024-10-01"
 
 def drop_alerts(sums: DataFrame) -> DataFrame:
     """Quarters in which an account used less than half as much as in the quarter before, from sums per account and quarter."""
-    both = sums.select("account_id", F.inline(F.array(
+    covered = F.col("quarter").between(F.lit(FIRST_QUARTER).cast("date"), F.lit(LAST_QUARTER).cast("date"))
+    both = sums.where(covered).select("account_id", F.inline(F.array(
         F.struct("quarter", "usage_count", F.lit(0).cast("bigint").alias("previous_usage_count")),
         F.struct(F.add_months("quarter", 3).alias("quarter"), F.lit(0).cast("bigint").alias("usage_count"), F.col("usage_count").alias("previous_usage_count")))))
     quarters = both.where(F.col("quarter") <= F.lit(LAST_QUARTER).cast("date")).groupBy(*KEYS).agg(
@@ -55,6 +56,5 @@ def usage_drop_alerts(spark: SparkSession, source_dir: str, output_dir: str | No
 
     stream = clean_table(usage_file_stream(spark, source_dir, max_files_per_trigger), "feature_usage").withColumn(
         "quarter", F.trunc("usage_date", "quarter"))
-    covered = F.col("quarter").between(F.lit(FIRST_QUARTER).cast("date"), F.lit(LAST_QUARTER).cast("date"))
-    drain(stream.where(covered & F.col("subscription_id").isNotNull()), out, KEYS, ["account_id"], alert_changes, per_account)
+    drain(stream.where(F.col("subscription_id").isNotNull()), out, KEYS, ["account_id"], alert_changes, per_account)
     return drop_alerts(current_total(spark, out, KEYS))

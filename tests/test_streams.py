@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from churnlens.schemas import raw_schema
-from churnlens.streaming import usage
+from churnlens.streaming import alerts, usage
+from tests.helpers import raw_frame
 
 COLUMNS = {"usage_count": "2", "usage_duration_secs": "10", "error_count": "1", "is_beta_feature": "no"}
 
@@ -47,6 +48,32 @@ def test_folding_and_repeated_attempts_change_nothing(spark, tmp_path):
     assert sorted(usage.usage_stream_rollup(spark, str(landing), out).collect()) == before
 
 
+def test_late_rows_raise_and_withdraw_alerts(spark, tmp_path):
+    landing, out = tmp_path / "in", str(tmp_path / "out")
+    owned = [{"subscription_id": s, "account_id": a} for s, a in (("S1", "A"), ("S2", "A"), ("S3", "B"), ("S3", "B"))]
+    raw_frame(spark, "subscriptions", owned).write.parquet(f"{landing}/subscriptions.parquet")
+    first, second, third = "2024-01-05", "2024-04-05", "2024-07-05"
+    batches = [
+        [("S1", first, "a")] * 5 + [("S1", second, "a")] * 2 + [("S3", second, "a")],
+        [("S2", second, "a"), ("S9", second, "a")],  # late for A, whose alert no longer holds; S9 belongs to nobody
+        [("S3", first, "a")] * 3 + [("S2", third, "a")],  # raises one for B
+    ]
+    found = []
+    for i, rows in enumerate(batches):
+        write(spark, landing / f"feature_usage_{i}.parquet", rows)
+        found.append({(r.account_id, str(r.quarter)): (r.usage_count, r.previous_usage_count) for r in alerts.usage_drop_alerts(spark, str(landing), out).collect()})
+    ended = {("A", "2024-07-01"): (0, 4), ("B", "2024-07-01"): (0, 4)}
+    assert found[0] == {("A", "2024-04-01"): (4, 10), **ended}
+    assert found[1] == {("A", "2024-07-01"): (0, 6), ("B", "2024-07-01"): (0, 4)}
+    assert found[2] == {("A", "2024-07-01"): (2, 6), ("A", "2024-10-01"): (0, 2), ("B", "2024-04-01"): (4, 12), ("B", "2024-07-01"): (0, 4)}
+    log = {(r.batch, r.account_id, str(r.quarter)): r.change for r in spark.read.parquet(f"{out}/changes").collect()}
+    assert log == {
+        (0, "A", "2024-04-01"): "raised", (0, "A", "2024-07-01"): "raised", (0, "B", "2024-07-01"): "raised",
+        (1, "A", "2024-04-01"): "withdrawn", (1, "A", "2024-07-01"): "updated",
+        (2, "A", "2024-07-01"): "updated", (2, "A", "2024-10-01"): "raised", (2, "B", "2024-04-01"): "raised",
+    }
+
+
 def test_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(Exception):
         usage.usage_stream_rollup(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
