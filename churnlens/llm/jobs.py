@@ -103,12 +103,12 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page's host, path and verdict, by rule or else by the terms in its URL."""
     pages = read_table(spark, source_dir, "pages")
     host, path = urls.url_parts(F.col("url"))
-    split = pages.select("page_id", host.alias("host"), path.alias("path"), urls.term_counts()(F.col("url")).alias("terms"))
+    split = pages.select("page_id", host.alias("host"), path.alias("path"), urls.term_hits()(F.col("url")).alias("terms"))
     ruled = split.withColumn("rule", urls.matching_rule(F.col("host"), F.col("path"), list(URL_RULES)))
     by_rule = F.element_at(F.create_map(*[F.lit(x) for pair in URL_RULES.items() for x in pair]), F.col("rule"))
     by_terms = F.when(urls.is_unwanted(F.col("terms")), "block").otherwise("allow")
     return ruled.select("page_id", "host", "path", "rule", F.coalesce(by_rule, by_terms).alias("verdict"),
-                        F.col("terms.strict").alias("strict_terms"), F.col("terms.soft").alias("soft_terms"))
+                        F.col("terms.strict").alias("strict_terms"), F.col("terms.soft").alias("soft_terms"), F.col("terms.weight").alias("term_weight"))
 
 
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
