@@ -85,8 +85,10 @@ def cell_sums(slices: pd.DataFrame) -> pd.DataFrame:
     """Divergences of the pairs of one cell over its block of terms.
 
     Each slice holds a group's probabilities of the terms that occur in it, by position in the
-    block, and ``absent``, that of all others.  A cell on the diagonal has each of its pairs once.
+    block, and ``absent``, that of all others.  A cell on the diagonal has each of its pairs once, the
+    smaller source first, so that a pair has the same name in every block of terms.
     """
+    slices = slices.sort_values("source")
     first, second, width = slices["first"].iat[0], slices["second"].iat[0], slices["width"].iat[0]
     dense = np.repeat(slices["absent"].to_numpy(np.int64)[:, None], width, axis=1)
     for row, places, shares in zip(dense, slices["places"], slices["shares"]):
@@ -98,6 +100,8 @@ def cell_sums(slices: pd.DataFrame) -> pd.DataFrame:
     for i in np.flatnonzero(block == first):
         others = right if first != second else right[right > i]
         out.append(pd.DataFrame({"a": sources[i], "b": sources[others], "value": distances(dense[i], dense[others]).sum(axis=1)}))
+    if not out:  # no source fell into the first block
+        return pd.DataFrame()
     return pd.concat(out).assign(lang=slices["lang"].iat[0])[["lang", "a", "b", "value"]]
 
 

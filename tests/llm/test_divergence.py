@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
 from churnlens.llm import divergence
@@ -46,6 +47,18 @@ def test_against_whole_vocabularies(spark, blocks):
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == expected(rows, 10, 3)
 
 
+def test_pairs_have_one_name_in_whatever_order_sources_arrive():
+    cell = pd.DataFrame({"lang": "en", "source": ["a", "b", "c"], "absent": [5, 6, 7], "block": 0, "first": 0, "second": 0,
+                         "width": 2, "places": [[0], None, [1]], "shares": [[90], None, [40]]})
+    names = lambda slices: {(r.a, r.b): r.value for r in divergence.cell_sums(slices).itertuples()}
+    assert names(cell) == names(cell[::-1]) == names(cell.iloc[[1, 2, 0]]) and set(names(cell)) == {("a", "b"), ("a", "c"), ("b", "c")}
+
+
+def test_block_without_sources():
+    cell = pd.DataFrame({"lang": "en", "source": ["a"], "absent": [5], "block": 1, "first": 0, "second": 1, "width": 1, "places": [None], "shares": [None]})
+    assert divergence.cell_sums(cell).empty
+
+
 def test_empty_table(spark):
     assert divergence.source_divergence(frame(spark, [])).count() == 0
 
