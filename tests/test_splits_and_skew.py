@@ -7,10 +7,13 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from churnlens.operators.features import interaction_ratios, log_skewness
 from churnlens.operators.recovery import recover_serial_dates
-from churnlens.operators.sampling import balanced_quota, group_disjoint_split
+from churnlens.operators import sampling
+from churnlens.operators.sampling import balanced_quota, group_disjoint_split, stratified_split
 from tests.helpers import raw_tables
 
 
@@ -46,6 +49,18 @@ def test_no_account_is_on_both_sides(spark, accounts):
     assert group_disjoint_split(df.limit(0), "y", "account_id").count() == 0
 
 
+@pytest.mark.parametrize("keyless", [0, 300])
+def test_first_rows_of_each_class_in_hash_order_go_to_test(spark, monkeypatch, keyless):
+    rows = [(None if i < keyless else f"A-{i}", i, int(i % 7 == 0)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "account_id string, i int, y int").repartition(4)
+    order = Window.partitionBy("y").orderBy(*sampling._hash_order(df, "account_id", 42))
+    expected = {r.i for r in df.withColumn("at", F.row_number().over(order)).where("at <= if(y = 1, 29, 171)").collect()}
+    if not keyless:  # rows with keys of their own are never put in order
+        monkeypatch.setattr(sampling, "global_position", None)
+    split = stratified_split(df, "y", "account_id").collect()
+    assert len(split) == 1000 and {r.i for r in split if r.split == "test"} == expected
+
+
 def test_skewness_before_and_after(spark):
     rng = np.random.default_rng(2)
     columns = {"wide": np.exp(rng.normal(size=400)), "even": rng.uniform(size=400), "negative": -np.exp(rng.normal(size=400)) + 90, "same": np.ones(400)}
