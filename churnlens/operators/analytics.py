@@ -374,7 +374,8 @@ def account_segments(account_tbl: DataFrame, keep: list[str] | None = None) -> D
     Position r (1..n) orders by value then account id; the bucket is
     ``max(1, ceil(3(r-1)/(n-1)))``, so n tied rows split as evenly as the formula allows.
     The four measures are ranked in one distributed pass over their long form
-    (measure, value, account id), then pivoted back to one row per account row.
+    (measure, value, account id).  The last Low and the last Medium row of each measure then tell
+    every account row its labels, so the whole rows are neither shuffled nor joined.
     """
     sources = [src for _, src in SEGMENT_SOURCES]
     keep = [c for c in (keep or []) if c not in sources and c != "account_id"]
@@ -390,16 +391,17 @@ def account_segments(account_tbl: DataFrame, keep: list[str] | None = None) -> D
         for label, src in SEGMENT_SOURCES
     ])
     long = base.select("_row", "account_id", F.inline(measures))
-    ranked = global_position(long, [F.col("_segment"), F.col("_value"), F.col("account_id")], "_pos")
-    start = ranked.groupBy("_segment").agg(F.min("_pos").alias("_start"))
-    r = F.col("_pos") - F.col("_start") + 1
-    bucket = F.lit(1) if n <= 1 else F.greatest(F.lit(1), F.ceil(F.lit(3) * (r - 1) / F.lit(n - 1)))
-    labelled = ranked.join(F.broadcast(start), "_segment").select(
-        "_row", "_segment",
-        F.when(bucket == 1, "Low").when(bucket == 2, "Medium").otherwise("High").alias("_label"),
-    )
-    wide = labelled.groupBy("_row").pivot("_segment", [c for c, _ in SEGMENT_SOURCES]).agg(F.first("_label"))
-    return base.join(wide, "_row").select("account_id", *[c for c, _ in SEGMENT_SOURCES], *keep, *sources)
+    ranked = global_position(long, [F.col("_segment"), F.col("_value"), F.col("account_id"), F.col("_row")], "_pos")
+    lasts = {(label, bucket): place * n + bucket * (n - 1) // 3 + 1 for place, label in enumerate(sorted(c for c, _ in SEGMENT_SOURCES)) for bucket in (1, 2)}
+    rows = {r["_pos"]: r for r in ranked.where(F.col("_pos").isin(list(lasts.values()))).collect()} if n > 1 else {}  # two a measure
+
+    def labelled(label: str, source: str) -> Column:
+        here = F.struct(F.col(source).cast("double").alias("_value"), "account_id", "_row")
+        up_to = lambda bucket: here <= F.struct(*[F.lit(rows[lasts[label, bucket]][c]).cast(long.schema[c].dataType).alias(c) for c in ("_value", "account_id", "_row")])
+        named = F.when(up_to(1), SEGMENT_LABELS[0]).when(up_to(2), SEGMENT_LABELS[1]).otherwise(SEGMENT_LABELS[2]) if rows else F.lit(SEGMENT_LABELS[0])
+        return named.alias(label)
+
+    return base.select("account_id", *[labelled(*s) for s in SEGMENT_SOURCES], *keep, *sources)
 
 
 def churn_by_segment(segmented: DataFrame) -> DataFrame:

@@ -82,6 +82,21 @@ def test_segments_of_tied_rows(spark):
     assert lows == [f"A-{i:03d}" for i in range(167)]
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 50])
+def test_segments_of_rows_without_id_or_value(spark, n):
+    data = [(None if i % 3 else f"A-{i % 4}", i % 5, None if i % 2 else 7, i, 1, i) for i in range(n)]
+    df = spark.createDataFrame(data, "account_id string, unique_features_used int, total_usage_count int, ticket_count int, total_mrr int, i int")
+    seg = A.account_segments(df.repartition(3), keep=["i"])
+    assert "Join" not in seg._jdf.queryExecution().optimizedPlan().toString()
+    found = {r["i"]: r for r in seg.collect()}
+    assert len(found) == n
+    first = lambda x: (x is not None, x or 0)
+    for label, source in A.SEGMENT_SOURCES:
+        ordered = sorted(found.values(), key=lambda r: (first(r[source]), (r["account_id"] is not None, r["account_id"] or ""), ("Low", "Medium", "High").index(r[label])))
+        buckets = [max(1, -(-3 * at // (n - 1))) if n > 1 else 1 for at in range(n)]
+        assert [r[label] for r in ordered] == [A.SEGMENT_LABELS[b - 1] for b in buckets]
+
+
 def test_correlation_with_constant_column_is_null(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.1, 5.0), (3.0, 5.9, 5.0), (None, 1.0, 5.0)], "a double, b double, c double")
     corr = {(r["x"], r["y"]): r["correlation"] for r in A.correlation_matrix(df, ["a", "b", "c"]).collect()}
