@@ -40,8 +40,12 @@ def usage_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
 
 
 def partial_usage(clean_usage: DataFrame, keys: list[str]) -> DataFrame:
-    """Row counts, sums and non-null counts of the measures, and beta rows, per key."""
-    return clean_usage.groupBy(*keys).agg(
+    """Row counts, sums and non-null counts of the measures, and beta rows, per key.
+
+    Keys seldom repeat within a task, so rows are dealt by key before they are added up; a task then
+    holds its share of the keys instead of one entry for nearly every row that it reads.
+    """
+    return clean_usage.select(*keys, *_MEASURES, "is_beta_feature").repartition(*keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("usage_rows"),
         *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(f"sum_{m}") for m in _MEASURES],
         *[F.count(m).alias(f"cnt_{m}") for m in _MEASURES],

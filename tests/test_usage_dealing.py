@@ -3,6 +3,7 @@
 from churnlens.operators.integrate import subscription_usage_rollup, usage_summary
 from churnlens.operators.typing import clean_table, typed_table
 from churnlens.schemas import RAW_COLUMNS, raw_schema
+from churnlens.streaming.usage import partial_usage
 
 ROWS = [("U-1", "S-1", "2024-01-01", "search", "2", "10", "0", "True"), ("U-2", "S-1", "2024-01-02", "search", "3", None, "1", "False"),
         ("U-3", "S-1", "2024-01-02", None, "1", "20", "0", None), ("U-4", None, "2024-01-02", "export", "7", "5", "0", "no")]
@@ -25,3 +26,9 @@ def test_rollups_deal_rows_first(spark):
     assert (row.usage_event_count, row.total_usage_count, row.unique_features_used, row.avg_usage_duration_secs) == (3, 6, 1, 15.0)
     found = {r.subscription_id: r for r in strict.collect()}
     assert (found["S-1"].usage_event_count, found["S-1"].avg_usage_duration_secs, found[None].total_feature_usage) == (3, 15.0, 7)
+
+
+def test_streamed_batches_deal_rows_first(spark):
+    sums = partial_usage(clean_table(raw_usage(spark), "feature_usage"), ["usage_date", "feature_name", "subscription_id"])
+    assert dealt_first(sums)
+    assert sorted(r.sum_usage_count for r in sums.collect()) == [1, 2, 3, 7]
