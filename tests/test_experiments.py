@@ -52,3 +52,12 @@ def test_staging_job_publishes_its_tables(spark, small_dir):
     wide = staging.staging_build(spark, small_dir)
     assert len(wide.columns) == 42 and spark.table("analytical_customer_base").count() == wide.count()
     assert spark.table("typed_accounts").count() == staging.typed_accounts(spark, small_dir).count()
+
+
+def test_resampled_rows_are_made_once(spark, small_dir, monkeypatch):
+    """Every fit reads its rows several times, so it must not search for neighbours or draw rows again."""
+    seen, fit = [], modelling.fit_forest
+    monkeypatch.setattr(modelling, "fit_forest", lambda train, *args, **known: seen.append(train) or fit(train, *args, **known))
+    monkeypatch.setattr(modelling, "_MEMO", {k: v for k, v in modelling._MEMO.items() if k[2] != "comparison"})
+    assert modelling.model_comparison(spark, small_dir).count() == 5
+    assert len(seen) == 2 and not any("Join" in train._jdf.queryExecution().analyzed().toString() for train in seen)
