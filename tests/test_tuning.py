@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators.models import ChurnModel, fit_logistic
-from churnlens.operators.sampling import with_folds
+from churnlens.operators.sampling import MedianImputer, with_folds
 from churnlens.operators.tuning import _logistic, choose_model
 
 
@@ -54,3 +54,10 @@ def test_reasons_add_up(rows):
         assert all(r.value == data[key][r.feature] for r in reasons)
         log_odds = model.model.intercept + sum(r.contribution for r in reasons)
         assert reasons[0].probability == pytest.approx(1 / (1 + 2.718281828459045 ** -log_odds))
+
+
+def test_medians_are_found_once_a_fold(rows, tmp_path, monkeypatch):
+    fitted, fit = [], MedianImputer.fit
+    monkeypatch.setattr(MedianImputer, "fit", lambda train, cols: fitted.append(cols) or fit(train, cols))
+    found = choose_model(rows, rows, ["signal", "noise"], "y", "id", str(tmp_path), {"a": _logistic(0.1), "b": _logistic(1.0)}, folds=2)
+    assert found.where("chosen").count() == 1 and len(fitted) == 3  # two folds, and all rows for the chosen model
