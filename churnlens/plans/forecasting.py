@@ -33,10 +33,10 @@ def snapshot_features(tables: dict[str, DataFrame], snapshots: tuple[str, ...] =
         return df.withColumn("snapshot_date", F.explode(F.filter(dates, lambda s: s > F.to_date(day))))
 
     recent = lambda day, value: F.sum(F.when(F.datediff(snap, day) <= HORIZON_DAYS, value))
-    usage = tables["feature_usage"].where("subscription_id IS NOT NULL").groupBy("subscription_id", "usage_date").agg(
-        F.sum("usage_count").alias("u"), F.sum("error_count").alias("e"))
-    used = known(usage, "usage_date").groupBy("subscription_id", "snapshot_date").agg(
-        F.sum("u").alias("u"), recent("usage_date", F.col("u")).alias("u90"), recent("usage_date", F.col("e")).alias("e90"))
+    # Adding up before the shuffle would keep nearly all keys of a task in memory, so rows are dealt first; the day spreads busy subscriptions.
+    usage = tables["feature_usage"].where("subscription_id IS NOT NULL").select("subscription_id", "usage_date", "usage_count", "error_count")
+    used = known(usage.repartition("subscription_id", "usage_date"), "usage_date").groupBy("subscription_id", "snapshot_date").agg(
+        F.sum("usage_count").alias("u"), recent("usage_date", F.col("usage_count")).alias("u90"), recent("usage_date", F.col("error_count")).alias("e90"))
     started = known(tables["subscriptions"].where("account_id IS NOT NULL"), "start_date")
     owners = started.where("subscription_id IS NOT NULL").select("subscription_id", *KEY).distinct()
     by_usage = used.join(owners, ["subscription_id", "snapshot_date"]).groupBy(*KEY).agg(

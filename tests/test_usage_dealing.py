@@ -1,8 +1,10 @@
 """Usage rows are dealt by key before they are added up, so a task holds its share of the keys only."""
 
+from churnlens.operators.gating import judge_rows
 from churnlens.operators.integrate import subscription_usage_rollup, usage_summary
 from churnlens.operators.typing import clean_table, typed_table
-from churnlens.schemas import RAW_COLUMNS, raw_schema
+from churnlens.plans.forecasting import snapshot_features
+from churnlens.schemas import RAW_COLUMNS, TABLES, raw_schema
 from churnlens.streaming.usage import partial_usage
 
 ROWS = [("U-1", "S-1", "2024-01-01", "search", "2", "10", "0", "True"), ("U-2", "S-1", "2024-01-02", "search", "3", None, "1", "False"),
@@ -32,3 +34,15 @@ def test_streamed_batches_deal_rows_first(spark):
     sums = partial_usage(clean_table(raw_usage(spark), "feature_usage"), ["usage_date", "feature_name", "subscription_id"])
     assert dealt_first(sums)
     assert sorted(r.sum_usage_count for r in sums.collect()) == [1, 2, 3, 7]
+
+
+def test_rows_are_dealt_before_copies_are_counted(spark):
+    judged = judge_rows(clean_table(raw_usage(spark).union(raw_usage(spark).limit(1)), "feature_usage"), "feature_usage", spark.createDataFrame([("S-1",)], "subscription_id string"))
+    assert dealt_first(judged)
+    assert sorted((r.usage_id, r.copies, r.outcome) for r in judged.collect()) == [
+        ("U-1", 2, "accepted"), ("U-2", 1, "accepted"), ("U-3", 1, "accepted"), ("U-4", 1, "orphan")]
+
+
+def test_snapshots_deal_usage_first(spark):
+    empty = {t: clean_table(spark.createDataFrame([], raw_schema(t)), t) for t in TABLES}
+    assert dealt_first(snapshot_features(empty | {"feature_usage": clean_table(raw_usage(spark), "feature_usage")}))
