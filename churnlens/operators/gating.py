@@ -20,8 +20,11 @@ def judge_rows(df: DataFrame, table: str, parent_keys: DataFrame | None = None)
     share the key), ``orphan``, ``ends_before_start`` and ``accepted``.  It holds for one copy, or
     for all where the key is missing; the other copies are duplicates (see :func:`split_copies`).
     ``parent_keys`` holds the key of every accepted parent row, once.
+
+    Few rows have a copy, so counting before the shuffle would keep nearly all rows of a task in
+    memory.  They are dealt by value first.
     """
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     outcome = F.lit(None).cast("string")
     key = PRIMARY_KEYS[table]
     if table not in NOT_UNIQUE:
