@@ -109,3 +109,12 @@ def test_parsing_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_plain_digits_skip_the_longer_parse(spark):
+    texts = ["7", "007", "123456789", "2147483648", "300", "5\n", "5 ", " 5", "5.0", "4.5", "-1", "+3", "", "٥", "x", "1e3", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for kind in ("INT", "TINYINT"):
+        whole = P._rounded_integer_sql(P._stripped_sql("t"), kind)
+        assert "ELSE" in P.lenient_int_sql("t", kind)
+        assert [r for r in df.selectExpr(f"{P.lenient_int_sql('t', kind)} AS a", f"{whole} AS b").collect() if r.a != r.b] == []
